@@ -1,0 +1,75 @@
+-- Typed events of the default contract (watched contract 1) on chain 421614.
+WITH contract AS (
+    SELECT lower(trim(address)) AS a FROM watched_contracts WHERE contract_id = 1
+),
+event_catalog(topic0, type, words) AS (
+    VALUES
+    ('0x1370d6672cb4a1914b5298673259e17877c7ebf58dc47c47efccb757187c1f4d', 'wrap_as_public_handle', 3),
+    ('0x39e9fe4ef5775b41f10d058c793455cec69e7f83b0f806228a43907cc9791839', 'add', 3),
+    ('0x07fac87f278e536872057346d5204a1ee81edcb56a4eab88f027bc354ba12342', 'sub', 3),
+    ('0xf58aa3915d4aa885128394d9f7f9c798291e8bb2120e5bffab9119dd8c7a38b6', 'mul', 3),
+    ('0x11ca51c9cc5c2666d096fe216bc8ced70b95b29de7e023fe93b9e246d4f5bd57', 'div', 3),
+    ('0xa3f1e3dc067c6ea13ee29fa088eacd4be5fdf42a000e0ce06b084117479fbf82', 'safe_add', 4),
+    ('0x68ed827646a45b3b79650d59a3d988a3ca57d8c7d551bae8e93e114e9bc6be21', 'safe_sub', 4),
+    ('0x67db0d27549a04974c93723c0f1ade3480d305a8d3ed91b83d09b817bc27c2b9', 'safe_mul', 4),
+    ('0x2dabc4b37169e7fc65814699f7849bfdd0391ec641e4f53efbf2077428928ec5', 'safe_div', 4),
+    ('0x6ee26563b43387f86c354e34301f94a23571ab1ace56b10d0f7d3ab64c5eafcd', 'eq', 3),
+    ('0x0f33343f234cd09065311262990a6019fa0c421f5242f60bc414e4583f012749', 'ne', 3),
+    ('0xae2be09df15121983b1d41a2a7247643f0a0d25b3906e50827bfa10295e25b01', 'ge', 3),
+    ('0x914e0104956a1f6e65c562db56add7f3735e2badc127756e0531c0992ca57b09', 'gt', 3),
+    ('0x46314c01be675ae168daf399eade5ec333ca96cd392fef4e77a2fbc7ca07a935', 'le', 3),
+    ('0x60e29c31d5acaf9537691eea9f08f22168cad76d3b854c099af8c840d13b19b1', 'lt', 3),
+    ('0xa452dd2476c4fc88c32a757db9ee8a8c320b13c923775830798e75ff9e652b53', 'select', 4),
+    ('0xdd42b3f1048c79e541c02a9d330faae62f281c8d1230ff82bc9bcea240d318a3', 'transfer', 6),
+    ('0x8ba8689392554435fc74f26295740e476b61a8ccc3932ab0a7ae20618336e3ce', 'mint', 6),
+    ('0xeb9e2cc624056c52e83ec40b1f663837d10a4b19b2ff6903313d317204b4e641', 'burn', 6)
+),
+candidate AS (
+    SELECT
+        l.chain_id, l.block_number, l.log_index, l.transaction_hash,
+        lower(l.data) AS d, lower(l.topics[2]) AS t1, len(l.topics) AS n_topics,
+        k.type, k.words
+    FROM chain_logs l
+    JOIN event_catalog k ON lower(l.topics[1]) = k.topic0
+    WHERE l.chain_id = 421614
+      AND lower(l.address) = (SELECT a FROM contract)
+),
+accepted AS (
+    SELECT *,
+        '0x' || substr(d, 3, 64) AS w1,
+        '0x' || substr(d, 67, 64) AS w2,
+        '0x' || substr(d, 131, 64) AS w3,
+        '0x' || substr(d, 195, 64) AS w4,
+        '0x' || substr(d, 259, 64) AS w5,
+        '0x' || substr(d, 323, 64) AS w6
+    FROM candidate
+    WHERE n_topics >= 2
+      AND regexp_full_match(t1, '0x[0-9a-f]{64}')
+      AND regexp_full_match(d, '0x([0-9a-f]{2})*')
+      AND length(d) - 2 >= 64 * words
+      AND transaction_hash IS NOT NULL AND block_number IS NOT NULL AND log_index IS NOT NULL
+)
+SELECT
+    chain_id, block_number, log_index, lower(transaction_hash) AS transaction_hash,
+    '0x' || right(t1, 40) AS caller,
+    type,
+    CASE WHEN type = 'wrap_as_public_handle' THEN w1 END AS value,
+    CASE WHEN type = 'wrap_as_public_handle' THEN CAST(('0x' || substr(w2, 65, 2))::INTEGER AS SMALLINT) END AS tee_type,
+    CASE WHEN type = 'wrap_as_public_handle' THEN w3 END AS handle,
+    CASE WHEN type IN ('add','sub','mul','div','safe_add','safe_sub','safe_mul','safe_div','eq','ne','ge','gt','le','lt') THEN w1 END AS left_hand_operand,
+    CASE WHEN type IN ('add','sub','mul','div','safe_add','safe_sub','safe_mul','safe_div','eq','ne','ge','gt','le','lt') THEN w2 END AS right_hand_operand,
+    CASE WHEN type = 'select' THEN w1 END AS condition,
+    CASE WHEN type = 'select' THEN w2 END AS if_true,
+    CASE WHEN type = 'select' THEN w3 END AS if_false,
+    CASE WHEN type IN ('transfer','burn') THEN w1 END AS balance_from,
+    CASE WHEN type = 'transfer' THEN w2 WHEN type = 'mint' THEN w1 END AS balance_to,
+    CASE WHEN type = 'transfer' THEN w3 WHEN type IN ('mint','burn') THEN w2 END AS amount,
+    CASE WHEN type IN ('mint','burn') THEN w3 END AS total_supply,
+    CASE WHEN type IN ('safe_add','safe_sub','safe_mul','safe_div') THEN w3
+         WHEN type IN ('transfer','mint','burn') THEN w4 END AS success,
+    CASE WHEN type IN ('add','sub','mul','div','eq','ne','ge','gt','le','lt') THEN w3
+         WHEN type IN ('safe_add','safe_sub','safe_mul','safe_div','select') THEN w4 END AS result,
+    CASE WHEN type IN ('transfer','burn') THEN w5 END AS new_balance_from,
+    CASE WHEN type = 'transfer' THEN w6 WHEN type = 'mint' THEN w5 END AS new_balance_to,
+    CASE WHEN type IN ('mint','burn') THEN w6 END AS new_total_supply
+FROM accepted
