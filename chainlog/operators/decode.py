@@ -22,17 +22,18 @@ from pyspark.sql import functions as F
 from chainlog import catalog
 from chainlog.functions import hexcols
 from chainlog.operators.filters import normalized_address
+from chainlog.session import bounded_broadcast
 
-_TYPE_BY_TOPIC0 = F.create_map(
-    *[x for e in catalog.EVENT_TYPES for x in (F.lit(e.topic0), F.lit(e.name))]
-)
-_WORDS_BY_TYPE = F.create_map(
-    *[x for e in catalog.EVENT_TYPES for x in (F.lit(e.name), F.lit(e.words))]
-)
+def _type_by_topic0() -> Column:
+    return F.create_map(*[x for e in catalog.EVENT_TYPES for x in (F.lit(e.topic0), F.lit(e.name))])
+
+
+def _words_by_type() -> Column:
+    return F.create_map(*[x for e in catalog.EVENT_TYPES for x in (F.lit(e.name), F.lit(e.words))])
 
 
 def _event_type(topics: Column) -> Column:
-    return F.try_element_at(_TYPE_BY_TOPIC0, F.lower(F.get(topics, 0)))
+    return F.try_element_at(_type_by_topic0(), F.lower(F.get(topics, 0)))
 
 
 def reject_reason(contract: Column) -> Column:
@@ -45,7 +46,7 @@ def reject_reason(contract: Column) -> Column:
     etype = _event_type(topics)
     topic1 = F.lower(F.get(topics, 1))
     data = F.lower(F.col("data"))
-    words = F.try_element_at(_WORDS_BY_TYPE, etype)
+    words = F.try_element_at(_words_by_type(), etype)
     return (
         F.when(F.lower(F.col("address")) != contract, F.lit("foreign_address"))
         .when(F.size(topics) == 0, F.lit("no_topics"))
@@ -139,8 +140,6 @@ def watched_logs(logs: DataFrame, watched: DataFrame, with_contract: bool = Fals
     ``with_contract`` repeated configuration rows are collapsed so that a log
     is counted once.
     """
-    from chainlog.session import bounded_broadcast
-
     keys = watched.select(
         F.col("chain_id").alias("_w_chain_id"),
         normalized_address(F.col("address")).alias("_w_address"),

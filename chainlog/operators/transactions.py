@@ -69,7 +69,9 @@ def order_events(events: DataFrame) -> DataFrame:
     global sort. The window is partitioned by block, which bounds each window
     partition by the size of one block.
     """
-    w = Window.partitionBy("chain_id", "block_number").orderBy("log_index", "transaction_hash")
+    w = Window.partitionBy("chain_id", "block_number").orderBy(
+        "log_index", "transaction_hash", "caller", "type", *catalog.PAYLOAD_COLUMNS
+    )
     return events.withColumn("position", F.row_number().over(w).cast("bigint"))
 
 
