@@ -157,10 +157,15 @@ def watched_logs(logs: DataFrame, watched: DataFrame, with_contract: bool = Fals
     )
 
 
-def watched_events(logs: DataFrame, watched: DataFrame, with_contract: bool = False) -> DataFrame:
-    """Typed events of every watched contract (optionally tagged with ``contract_id``)."""
+def watched_events(
+    logs: DataFrame, watched: DataFrame, with_contract: bool = False, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Typed events of every watched contract (optionally tagged with ``contract_id``).
+
+    ``extra`` names log columns (such as ``ingested_at``) carried in front of the event columns.
+    """
     return decode_classified(
-        watched_logs(logs, watched, with_contract), ("contract_id",) if with_contract else ()
+        watched_logs(logs, watched, with_contract), (("contract_id",) if with_contract else ()) + extra
     )
 
 

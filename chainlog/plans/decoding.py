@@ -106,8 +106,10 @@ def burn_events(spark: SparkSession, folder: str) -> DataFrame:
     return decode.burn_events(decoded_events(spark, folder))
 
 
-def watched_events(spark: SparkSession, folder: str, with_contract: bool = False) -> DataFrame:
+def watched_events(
+    spark: SparkSession, folder: str, with_contract: bool = False, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed events of every watched contract."""
     return decode.watched_events(
-        _logs(spark, folder), read_table(spark, folder, "watched_contracts"), with_contract
+        _logs(spark, folder), read_table(spark, folder, "watched_contracts"), with_contract, extra
     )

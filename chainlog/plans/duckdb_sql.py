@@ -592,3 +592,55 @@ SELECT chain_id, hour, count(*) AS messages, count(latency_ms) AS acked,
        max(latency_ms) FILTER (WHERE latency_ms IS NOT NULL AND rk = (n * 95 + 99) // 100) AS p95_ms
 FROM r GROUP BY 1, 2
 """
+
+_RPC_LINES = """
+r AS (
+    SELECT *,
+        CASE
+            WHEN NOT json_valid(log_json) THEN 'invalid_json'
+            WHEN json_type(log_json) <> 'OBJECT' THEN 'not_an_object'
+            WHEN coalesce(json_type(log_json, '$.address'), '') <> 'VARCHAR' THEN 'bad_address'
+            WHEN coalesce(json_type(log_json, '$.topics'), '') <> 'ARRAY' THEN 'bad_topics'
+            WHEN NOT coalesce(list_bool_and(list_transform(json_extract(log_json, '$.topics[*]'),
+                                                           lambda t: json_type(t) = 'VARCHAR')), true)
+                THEN 'bad_topics'
+            WHEN coalesce(json_type(log_json, '$.data'), '') <> 'VARCHAR' THEN 'bad_data'
+        END AS reason
+    FROM (SELECT * FROM rpc_log_json WHERE json_valid(log_json)
+          UNION ALL
+          SELECT * FROM rpc_log_json WHERE NOT json_valid(log_json))
+),
+p AS (
+    SELECT r.*, CASE WHEN reason IS NULL THEN log_json END AS ok_json FROM r
+),
+q AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(lower(json_extract_string(ok_json, '$.blockNumber')), '0x[0-9a-f]+')
+             THEN try_cast(lower(json_extract_string(ok_json, '$.blockNumber')) AS BIGINT) END AS block_number,
+        CASE WHEN regexp_full_match(lower(json_extract_string(ok_json, '$.logIndex')), '0x[0-9a-f]+')
+             THEN try_cast(lower(json_extract_string(ok_json, '$.logIndex')) AS BIGINT) END AS log_index,
+        CASE WHEN json_type(ok_json, '$.removed') = 'BOOLEAN'
+             THEN json_extract(ok_json, '$.removed')::VARCHAR = 'true' ELSE false END AS removed
+    FROM p
+)"""
+
+BACKFILL_RPC_JSON = "WITH " + _RPC_LINES + """
+SELECT line_id, chain_id,
+    lower(json_extract_string(ok_json, '$.address')) AS address,
+    list_transform(json_extract_string(ok_json, '$.topics[*]'), lambda t: lower(t)) AS topics,
+    lower(json_extract_string(ok_json, '$.data')) AS data,
+    block_number, log_index,
+    lower(json_extract_string(ok_json, '$.transactionHash')) AS transaction_hash
+FROM q WHERE reason IS NULL
+"""
+
+RPC_BACKFILL_REPORT = "WITH " + _RPC_LINES + """
+SELECT response_id, max(chain_id) AS chain_id, count(*) AS lines,
+    count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+    count(*) FILTER (WHERE reason IS NULL AND removed) AS removed,
+    count(*) - count(DISTINCT log_json) AS repeated,
+    min(block_number) AS min_block,
+    max(block_number) AS max_block,
+    min(fetched_at) AS fetched_at
+FROM q GROUP BY response_id
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chainlog.plans import decoding, delivery, duckdb_sql as sql, reports, transactions
+from chainlog.plans import decoding, delivery, duckdb_sql as sql, reports, sources, transactions
 from compare import assert_same_rows, duck_rows
 
 CASES = {
@@ -56,6 +56,8 @@ CASES = {
     "chain_lag": (delivery.chain_lag, sql.CHAIN_LAG),
     "reader_progress": (delivery.reader_progress, sql.READER_PROGRESS),
     "ack_latency_by_hour": (delivery.ack_latency_by_hour, sql.ACK_LATENCY_BY_HOUR),
+    "backfill_rpc_json": (sources.backfill_rpc_json, sql.BACKFILL_RPC_JSON),
+    "rpc_backfill_report": (sources.rpc_backfill_report, sql.RPC_BACKFILL_REPORT),
 }
 
 
