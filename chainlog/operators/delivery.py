@@ -235,3 +235,102 @@ def ack_latency_by_hour(attempts: DataFrame, acks: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_rank") == p50_rank, F.col("_latency_ms"))).alias("p50_ms"),
         F.max(F.when(F.col("_rank") == p95_rank, F.col("_latency_ms"))).alias("p95_ms"),
     )
+
+
+_STATE_OUTPUT = [
+    "chain_id",
+    "transaction_hash",
+    "block_number",
+    "first_log_index",
+    "attempts",
+    "first_attempt_at",
+    "last_attempt_at",
+    "ack_count",
+    "first_ack_at",
+    "acked",
+]
+
+
+def _state_delta(attempts: DataFrame, acks: DataFrame) -> DataFrame:
+    per_attempt = attempts.groupBy(*MESSAGE_KEY).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min(F.struct("published_at", "attempt_id", "block_number", "first_log_index")).alias("first"),
+        F.max("published_at").alias("last_attempt_at"),
+    )
+    per_ack = acks.groupBy(*MESSAGE_KEY).agg(
+        F.count(F.lit(1)).alias("ack_count"), F.min("acked_at").alias("first_ack_at")
+    )
+    return per_attempt.join(per_ack, MESSAGE_KEY, "full")
+
+
+def merge_delivery_state(state_path: str, attempts: DataFrame, acks: DataFrame) -> DataFrame:
+    """Upsert per-message delivery state from send attempts and acknowledgements.
+
+    The state table is versioned: each merge writes a new version holding the
+    merged state and the ids of the attempts and acknowledgements it absorbed,
+    and commits it last. Inputs whose ids an earlier version absorbed are
+    skipped, so merging the same rows again changes nothing, and merging new
+    rows updates counts and times of existing messages instead of adding rows.
+    Acknowledgements that arrive before any attempt of their message are kept
+    in the state and counted once the attempt arrives; until then the
+    message is not reported.
+    """
+    from chainlog.sources.tables import commit_version, committed_versions, version_path
+
+    spark = attempts.sparkSession
+    versions = committed_versions(spark, state_path)
+    old = None
+    if versions:
+        paths = [version_path(state_path, v) for v in versions]
+        old = spark.read.parquet(f"{paths[-1]}/state")
+        seen_attempts = spark.read.parquet(*[f"{p}/attempt_ids" for p in paths])
+        seen_acks = spark.read.parquet(*[f"{p}/ack_ids" for p in paths])
+        attempts = attempts.join(seen_attempts, "attempt_id", "left_anti")
+        acks = acks.join(seen_acks, "ack_id", "left_anti")
+    new_attempt_ids = attempts.select("attempt_id")
+    new_ack_ids = acks.select("ack_id")
+    if old is not None and new_attempt_ids.limit(1).count() == 0 and new_ack_ids.limit(1).count() == 0:
+        merged = old
+    else:
+        delta = _state_delta(attempts, acks)
+        if old is None:
+            merged = delta.select(
+                *MESSAGE_KEY,
+                F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+                "first",
+                "last_attempt_at",
+                F.coalesce("ack_count", F.lit(0)).cast("bigint").alias("ack_count"),
+                "first_ack_at",
+            )
+        else:
+            d = delta.select(
+                *MESSAGE_KEY,
+                *[F.col(c).alias(f"d_{c}") for c in ("attempts", "first", "last_attempt_at", "ack_count", "first_ack_at")],
+            )
+            j = old.join(d, MESSAGE_KEY, "full")
+            merged = j.select(
+                *MESSAGE_KEY,
+                (F.coalesce("attempts", F.lit(0)) + F.coalesce("d_attempts", F.lit(0))).cast("bigint").alias("attempts"),
+                F.least("first", "d_first").alias("first"),
+                F.greatest("last_attempt_at", "d_last_attempt_at").alias("last_attempt_at"),
+                (F.coalesce("ack_count", F.lit(0)) + F.coalesce("d_ack_count", F.lit(0))).cast("bigint").alias("ack_count"),
+                F.least("first_ack_at", "d_first_ack_at").alias("first_ack_at"),
+            )
+        version = (versions[-1] + 1) if versions else 1
+        target = version_path(state_path, version)
+        merged.write.mode("overwrite").parquet(f"{target}/state")
+        new_attempt_ids.write.mode("overwrite").parquet(f"{target}/attempt_ids")
+        new_ack_ids.write.mode("overwrite").parquet(f"{target}/ack_ids")
+        commit_version(spark, state_path, version)
+        merged = spark.read.parquet(f"{target}/state")
+    return merged.where(F.col("attempts") > 0).select(
+        *MESSAGE_KEY,
+        F.col("first.block_number").alias("block_number"),
+        F.col("first.first_log_index").alias("first_log_index"),
+        "attempts",
+        F.col("first.published_at").alias("first_attempt_at"),
+        "last_attempt_at",
+        "ack_count",
+        "first_ack_at",
+        (F.col("ack_count") > 0).alias("acked"),
+    )

@@ -644,3 +644,19 @@ SELECT response_id, max(chain_id) AS chain_id, count(*) AS lines,
     min(fetched_at) AS fetched_at
 FROM q GROUP BY response_id
 """
+
+MERGE_DELIVERY_STATE = """
+WITH a AS (
+    SELECT chain_id, transaction_hash, count(*) AS attempts, min(published_at) AS first_attempt_at,
+           max(published_at) AS last_attempt_at,
+           arg_min(block_number, (published_at, attempt_id)) AS block_number,
+           arg_min(first_log_index, (published_at, attempt_id)) AS first_log_index
+    FROM publish_attempts GROUP BY 1, 2
+),
+k AS (SELECT chain_id, transaction_hash, count(*) AS ack_count, min(acked_at) AS first_ack_at
+      FROM delivery_acks GROUP BY 1, 2)
+SELECT a.chain_id, a.transaction_hash, a.block_number, a.first_log_index, a.attempts, a.first_attempt_at,
+       a.last_attempt_at, coalesce(k.ack_count, 0) AS ack_count, k.first_ack_at,
+       coalesce(k.ack_count, 0) > 0 AS acked
+FROM a LEFT JOIN k USING (chain_id, transaction_hash)
+"""

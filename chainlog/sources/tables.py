@@ -23,3 +23,45 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     filters applied later reach the scan (column pruning, pushed predicates).
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any filesystem Spark can reach."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the committed versions of a versioned table folder (``v=N`` sub-folders).
+
+    A version counts only once its commit marker exists, so a run that died
+    while writing leaves no visible trace and its number is reused.
+    """
+    fs, p = _fs_path(spark, table_path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(st.getPath().suffix("/" + COMMIT_MARKER)):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(table_path: str, version: int) -> str:
+    return f"{table_path.rstrip('/')}/v={version:09d}"
+
+
+def commit_version(spark: SparkSession, table_path: str, version: int) -> None:
+    """Mark a fully written version as committed (the last step of a write)."""
+    fs, p = _fs_path(spark, version_path(table_path, version) + "/" + COMMIT_MARKER)
+    fs.create(p, True).close()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chainlog.plans import decoding, delivery, duckdb_sql as sql, reports, sources, transactions
+from chainlog.plans import decoding, delivery, duckdb_sql as sql, ingest, reports, sources, transactions
 from compare import assert_same_rows, duck_rows
 
 CASES = {
@@ -58,6 +58,7 @@ CASES = {
     "ack_latency_by_hour": (delivery.ack_latency_by_hour, sql.ACK_LATENCY_BY_HOUR),
     "backfill_rpc_json": (sources.backfill_rpc_json, sql.BACKFILL_RPC_JSON),
     "rpc_backfill_report": (sources.rpc_backfill_report, sql.RPC_BACKFILL_REPORT),
+    "merge_delivery_state": (ingest.merge_delivery_state, sql.MERGE_DELIVERY_STATE),
 }
 
 
