@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chainlog import catalog
 from chainlog.functions.ranking import chain_positions
 from chainlog.functions.timecols import utc_hour
+from chainlog.session import ship_package
 
 MESSAGE_KEY = ["chain_id", "transaction_hash"]
 ATTEMPT_COLUMNS = [
@@ -99,6 +100,7 @@ def dedup_messages(attempts: DataFrame, window: str = catalog.DEFAULT_DUPLICATE_
     message's attempts are gathered in memory, so a message sent very often
     costs a longer scan, not a larger buffer.
     """
+    ship_package(attempts.sparkSession)
     window_us = interval_micros(window)
     rows = attempts.select(
         *ATTEMPT_COLUMNS,

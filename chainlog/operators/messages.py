@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from chainlog import catalog
 from chainlog.functions.keccak import keccak256_series
+from chainlog.session import ship_package
 
 
 @F.pandas_udf(T.StringType())
@@ -76,6 +77,7 @@ def message_ids(transactions: DataFrame) -> DataFrame:
     Keys are made distinct before hashing, so the Python step sees each
     (chain, hash) once however the input repeats it.
     """
+    ship_package(transactions.sparkSession)
     keys = transactions.select("chain_id", "transaction_hash").distinct()
     return keys.select(
         "chain_id",
@@ -86,6 +88,7 @@ def message_ids(transactions: DataFrame) -> DataFrame:
 
 def to_messages(transactions: DataFrame, prefix: str = catalog.DEFAULT_SUBJECT_PREFIX) -> DataFrame:
     """Full envelopes: header, subject, id and payload of each transaction record."""
+    ship_package(transactions.sparkSession)
     return transactions.select(
         "chain_id",
         "block_number",

@@ -660,3 +660,42 @@ SELECT a.chain_id, a.transaction_hash, a.block_number, a.first_log_index, a.atte
        coalesce(k.ack_count, 0) > 0 AS acked
 FROM a LEFT JOIN k USING (chain_id, transaction_hash)
 """
+
+# Final results of the streaming jobs over a whole stored table.
+
+STREAM_DECODE_EVENTS = DECODE_EVENTS
+
+STREAM_REJECT_QUARANTINE = REJECTED_LOGS
+
+DEDUP_STREAM = DEDUP_MESSAGES
+
+STREAM_PENDING_BACKLOG = "WITH " + _PENDING + """
+SELECT chain_id, transaction_hash, block_number, first_log_index, first_attempt_at FROM pending
+"""
+
+STREAM_LOGS = """
+WITH heads AS (
+    SELECT chain_id, arg_max(head_block, (observed_at, head_block)) AS head_block
+    FROM chain_heads GROUP BY chain_id
+)
+SELECT l.chain_id, lower(l.address) AS address, list_transform(l.topics, lambda t: lower(t)) AS topics,
+       lower(l.data) AS data, l.block_number, l.log_index, lower(l.transaction_hash) AS transaction_hash
+FROM chain_logs l JOIN heads h ON l.chain_id = h.chain_id
+WHERE l.block_number <= h.head_block
+"""
+
+STREAM_EVENT_TYPE_COUNTS = _WATCHED_ONCE + """
+SELECT chain_id, type, count(*) AS events, count(DISTINCT lower(transaction_hash)) AS transactions
+FROM events GROUP BY chain_id, type
+"""
+
+STREAM_LOGS_PER_WINDOW = """
+SELECT chain_id,
+       make_timestamp(CAST(floor(epoch_us(ingested_at) / 600000000) AS BIGINT) * 600000000) AS window_start,
+       count(*) AS logs,
+       count(*) FILTER (WHERE block_number IS NULL OR log_index IS NULL OR transaction_hash IS NULL)
+           AS null_metadata,
+       count(DISTINCT block_number) AS blocks
+FROM chain_logs
+GROUP BY 1, 2
+"""

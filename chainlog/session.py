@@ -10,6 +10,7 @@ that names none.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -68,3 +69,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Jobs that run Python on executors (the Keccak pandas UDF, the delivery
+    folds) unpickle functions that live in this package. When the package is
+    not installed on the cluster nodes, it is zipped once per application into
+    the work folder and added with ``addPyFile``, the programmatic form of
+    ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_chainlog_shipped", False):
+        return
+    import chainlog
+
+    package_dir = os.path.dirname(os.path.abspath(chainlog.__file__))
+    target = new_run_dir(spark, "pyfiles")
+    local = target.removeprefix("file:")
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="chainlog-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(local, "chainlog"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    sc._chainlog_shipped = True

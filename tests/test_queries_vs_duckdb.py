@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chainlog.plans import decoding, delivery, duckdb_sql as sql, ingest, reports, sources, transactions
+from chainlog.plans import decoding, delivery, duckdb_sql as sql, ingest, reports, sources, streams, transactions
 from compare import assert_same_rows, duck_rows
 
 CASES = {
@@ -59,6 +59,13 @@ CASES = {
     "backfill_rpc_json": (sources.backfill_rpc_json, sql.BACKFILL_RPC_JSON),
     "rpc_backfill_report": (sources.rpc_backfill_report, sql.RPC_BACKFILL_REPORT),
     "merge_delivery_state": (ingest.merge_delivery_state, sql.MERGE_DELIVERY_STATE),
+    "stream_decode_events": (streams.stream_decode_events, sql.STREAM_DECODE_EVENTS),
+    "stream_reject_quarantine": (streams.stream_reject_quarantine, sql.STREAM_REJECT_QUARANTINE),
+    "stream_logs": (streams.stream_logs, sql.STREAM_LOGS),
+    "stream_event_type_counts": (streams.stream_event_type_counts, sql.STREAM_EVENT_TYPE_COUNTS),
+    "stream_logs_per_window": (streams.stream_logs_per_window, sql.STREAM_LOGS_PER_WINDOW),
+    "dedup_stream": (streams.dedup_stream, sql.DEDUP_STREAM),
+    "stream_pending_backlog": (streams.stream_pending_backlog, sql.STREAM_PENDING_BACKLOG),
 }
 
 
