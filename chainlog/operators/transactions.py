@@ -20,26 +20,29 @@ from chainlog.functions.ranking import chain_positions
 # log_index come first so that sorting the array puts it in chain order; the
 # remaining fields only break ties between repeated logs deterministically.
 EVENT_ELEMENT_FIELDS = ("block_number", "log_index", "caller", "type") + catalog.PAYLOAD_COLUMNS
+# Fields of an element of the record as stored: the block is the record's, so
+# after sorting it is dropped from each element, as on the wire.
+RECORD_EVENT_FIELDS = EVENT_ELEMENT_FIELDS[1:]
 
 
 def group_transactions(events: DataFrame) -> DataFrame:
     """One record per (chain_id, transaction_hash) with its events in chain order.
 
     Columns: chain_id, transaction_hash, block_number, first_log_index, caller,
-    events (array of structs in ``EVENT_ELEMENT_FIELDS`` order).
+    events (array of structs in ``RECORD_EVENT_FIELDS`` order).
     """
     element = F.struct(*[F.col(c) for c in EVENT_ELEMENT_FIELDS])
     grouped = events.groupBy("chain_id", "transaction_hash").agg(
-        F.array_sort(F.collect_list(element)).alias("events")
+        F.array_sort(F.collect_list(element)).alias("_sorted")
     )
-    first = F.col("events")[0]
+    first = F.col("_sorted")[0]
     return grouped.select(
         "chain_id",
         "transaction_hash",
         first["block_number"].alias("block_number"),
         first["log_index"].alias("first_log_index"),
         first["caller"].alias("caller"),
-        "events",
+        F.transform("_sorted", lambda e: F.struct(*[e[c].alias(c) for c in RECORD_EVENT_FIELDS])).alias("events"),
     )
 
 
