@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlog.session import ensure_checkpoint_dir
+from chainlog.session import materialize
 
 
 def _canonical(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -47,16 +47,19 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """(node, root) for every node with an edge; root is the least node of its component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = _canonical(edges, src, dst).checkpoint()
+    """(node, root) for every node with an edge; root is the least node of its component.
+
+    The rounds stop when a round leaves the edge set unchanged: same number of
+    edges and no edge that was not there before.
+    """
+    e = materialize(_canonical(edges, src, dst), "components-edges")
+    size = e.count()
     while True:
-        new = _small_star(_large_star(e)).checkpoint()
-        same_size = new.count() == e.count()
-        if same_size and new.subtract(e).limit(1).count() == 0:
+        new = materialize(_small_star(_large_star(e)), "components-edges")
+        new_size = new.count()
+        if new_size == size and new.exceptAll(e).isEmpty():
             break
-        e = new
+        e, size = new, new_size
     nodes = e.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
         e.select(F.col("v").alias("node"), F.col("v").alias("root"))
     )

@@ -108,7 +108,7 @@ def dedup_stream(
     run = new_run_dir(spark, "stream-dedup")
     source = stored_table_stream(spark, folder, "publish_attempts", max_files_per_trigger)
     _finish(delivery.dedup_stream(source, f"{run}/accepted", f"{run}/_checkpoint", window, trigger=ONCE))
-    return spark.read.parquet(f"{run}/accepted")
+    return delivery.accepted_attempts(spark, f"{run}/accepted")
 
 
 def stream_pending_backlog(

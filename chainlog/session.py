@@ -95,3 +95,17 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     sc._chainlog_shipped = True
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh table in the work folder and return that table.
+
+    This cuts lineage like ``checkpoint()`` but computes the frame a single
+    time (a reliable RDD checkpoint runs its job twice unless the data is also
+    cached), and the table lives on the shared storage named by
+    ``spark.checkpoint.dir``, so a lost executor costs no recomputation of
+    earlier rounds of an iterative job.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

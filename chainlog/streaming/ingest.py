@@ -35,7 +35,7 @@ from chainlog.operators import decode, transactions
 from chainlog.operators.messages import to_messages
 from chainlog.sources.tables import path_exists
 
-HASH_BUCKETS = 256
+HASH_BUCKETS = 64
 KEY = ["chain_id", "transaction_hash"]
 
 
@@ -66,7 +66,8 @@ def process_batch(
             "*", _bucket().alias("_bucket"), F.lit(batch_id).alias("_batch")
         )
         store_schema = events.schema
-        _write_batch(events, f"{workspace}/events", ["_bucket", "_batch"])
+        # One file per bucket and batch: the batch's events are routed to their bucket first.
+        _write_batch(events.repartition("_bucket"), f"{workspace}/events", ["_bucket", "_batch"])
     finally:
         classified.unpersist()
 

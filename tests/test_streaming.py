@@ -133,7 +133,7 @@ def test_dedup_stream_over_many_batches_equals_batch_rule(spark, folder, tmp_pat
         source = table_stream(spark, live, max_files_per_trigger=1, schema=schema)
         _run(sdelivery.dedup_stream(source, str(tmp_path / "out"), str(tmp_path / "ck"), trigger=ONCE))
     expected = delivery.dedup_messages(read_table(spark, folder, "publish_attempts"))
-    assert _rows(spark.read.parquet(str(tmp_path / "out")).select(*expected.columns)) == _rows(expected)
+    assert _rows(sdelivery.accepted_attempts(spark, str(tmp_path / "out"))) == _rows(expected)
 
 
 def test_backlog_stream_equals_pending_messages(spark, folder, tmp_path):
