@@ -90,15 +90,19 @@ def commit_cursor(ranges: DataFrame, pending: DataFrame, cursors: DataFrame) ->
     )
 
 
-def resume_start(cursors: DataFrame, chain_id: int, initial_block: int | None) -> int:
+def resume_start(
+    cursors: DataFrame, chain_id: int, initial_block: int | None, foreign_cursors_fail: bool = True
+) -> int:
     """The first unprocessed block of a chain, validating the (tiny) cursor table first.
 
-    Fails when the table has cursors but none for the chain (it belongs to
-    another deployment), or when there is no cursor and no usable initial block.
+    Fails when there is no cursor for the chain and no usable initial block.
+    When the table holds cursors of other chains only (it may belong to
+    another deployment) it fails too, unless ``foreign_cursors_fail`` is off,
+    in which case a given initial block is used.
     """
-    rows = cursors.select("chain_id", "last_block").collect()
-    mine = [r.last_block for r in rows if r.chain_id == chain_id]
-    if rows and not mine:
+    rows = cursors.where(F.col("chain_id") == F.lit(chain_id)).select("last_block").collect()
+    mine = [r.last_block for r in rows]
+    if not mine and (foreign_cursors_fail or not initial_block) and not cursors.isEmpty():
         raise ValueError(f"the cursor table has cursors only for other chains than {chain_id}")
     if mine:
         return max(mine) + 1

@@ -699,3 +699,42 @@ SELECT chain_id,
 FROM chain_logs
 GROUP BY 1, 2
 """
+
+# Published messages. The id column calls keccak256(text), which DuckDB lacks; a caller that
+# wants these statements registers it as a function first, so they are not offered for plain DuckDB.
+
+_MESSAGE_SELECT = """
+SELECT r.chain_id, r.block_number, r.first_log_index, r.transaction_hash,
+       'confidential.tx.' || r.transaction_hash AS subject,
+       keccak256(CAST(r.chain_id AS VARCHAR) || ':' || r.transaction_hash) AS message_id, e.payload
+FROM records r JOIN encoded e USING (chain_id, transaction_hash), span
+WHERE r.block_number BETWEEN span.s AND span.e
+  AND NOT EXISTS (SELECT 1 FROM publish_attempts p
+                  WHERE p.chain_id = r.chain_id AND p.transaction_hash = r.transaction_hash
+                    AND p.block_number BETWEEN span.s AND span.e)
+"""
+
+# New messages of the default contract's records over the records' block span.
+PUBLISH_MESSAGES_WITH_IDS = _ENCODED + """,
+span AS (SELECT min(block_number) AS s, max(block_number) AS e FROM records)""" + _MESSAGE_SELECT
+
+# Batch ingest over the whole block span of chain 421614.
+INGEST_LOGS_BATCH_WITH_IDS = _ENCODED + """,
+span AS (SELECT min(block_number) AS s, max(block_number) AS e FROM chain_logs WHERE chain_id = 421614)
+""" + _MESSAGE_SELECT
+
+# Start-up ingest: from the stored cursor plus one (else the contract's start block) to the latest head;
+# only logs of those blocks are grouped.
+_RESUME_SOURCE = """
+span AS (
+    SELECT coalesce((SELECT max(last_block) + 1 FROM reader_cursors WHERE chain_id = 421614),
+                    (SELECT start_block FROM watched_contracts WHERE contract_id = 1)) AS s,
+           (SELECT arg_max(head_block, (observed_at, head_block)) FROM chain_heads WHERE chain_id = 421614) AS e
+),
+src AS (
+    SELECT l.*, (SELECT lower(trim(address)) FROM watched_contracts WHERE contract_id = 1) AS w_address,
+           CAST(NULL AS BIGINT) AS contract_id
+    FROM chain_logs l, span
+    WHERE l.chain_id = 421614 AND l.block_number BETWEEN span.s AND span.e
+)"""
+RESUME_INGEST_WITH_IDS = _ENCODED.replace(_DEFAULT_SOURCE, _RESUME_SOURCE) + _MESSAGE_SELECT

@@ -175,7 +175,7 @@ def resume_ingest(
     )
     initial = row[0] if row else None
     cursors = read_table(spark, folder, "reader_cursors")
-    start = cursor_ops.resume_start(cursors, chain_id, initial)
+    start = cursor_ops.resume_start(cursors, chain_id, initial, foreign_cursors_fail=False)
     head = latest_head(spark, folder, chain_id)
     if head is None:
         raise ValueError(f"no chain head observed for chain {chain_id}")
