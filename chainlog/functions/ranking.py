@@ -19,29 +19,34 @@ DEFAULT_CHUNK_BLOCKS = 100_000
 
 def chain_positions(
     df: DataFrame,
-    chain_col: str,
+    chain_col: str | list[str],
     block_col: str,
     tiebreak: list[str],
     block_position: str | None,
     chain_position: str,
     chunk_blocks: int = DEFAULT_CHUNK_BLOCKS,
 ) -> DataFrame:
-    """Add 1-based ranks by (block, *tiebreak): within the block and within the chain."""
-    in_block = Window.partitionBy(chain_col, block_col).orderBy(*tiebreak)
+    """Add 1-based ranks by (block, *tiebreak): within the block and within the chain.
+
+    ``chain_col`` may name several columns, which together form the group
+    ranked over; ``block_col`` is any integer column the order starts with.
+    """
+    group = [chain_col] if isinstance(chain_col, str) else list(chain_col)
+    in_block = Window.partitionBy(*group, block_col).orderBy(*tiebreak)
     ranked = df.withColumn("_pos_in_block", F.row_number().over(in_block).cast("bigint"))
 
     per_block = (
-        ranked.groupBy(chain_col, block_col)
+        df.groupBy(*group, block_col)
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_chunk", F.floor(F.col(block_col) / F.lit(chunk_blocks)))
     )
-    per_chunk = per_block.groupBy(chain_col, "_chunk").agg(F.sum("_n").alias("_m"))
+    per_chunk = per_block.groupBy(*group, "_chunk").agg(F.sum("_n").alias("_m"))
     chunk_before = per_chunk.select(
-        chain_col,
+        *group,
         "_chunk",
         F.coalesce(
             F.sum("_m").over(
-                Window.partitionBy(chain_col)
+                Window.partitionBy(*group)
                 .orderBy("_chunk")
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
@@ -49,24 +54,24 @@ def chain_positions(
         ).alias("_chunk_before"),
     )
     block_before = per_block.select(
-        chain_col,
+        *group,
         block_col,
         "_chunk",
         F.coalesce(
             F.sum("_n").over(
-                Window.partitionBy(chain_col, "_chunk")
+                Window.partitionBy(*group, "_chunk")
                 .orderBy(block_col)
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_block_before"),
     )
-    offsets = block_before.join(chunk_before, [chain_col, "_chunk"]).select(
-        chain_col,
+    offsets = block_before.join(chunk_before, [*group, "_chunk"]).select(
+        *group,
         block_col,
         (F.col("_chunk_before") + F.col("_block_before")).alias("_before"),
     )
-    out = ranked.join(offsets, [chain_col, block_col]).withColumn(
+    out = ranked.join(offsets, [*group, block_col]).withColumn(
         chain_position, (F.col("_before") + F.col("_pos_in_block")).cast("bigint")
     )
     if block_position:

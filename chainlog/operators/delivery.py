@@ -203,8 +203,11 @@ def merge_state_rows(attempts: DataFrame, acks: DataFrame) -> DataFrame:
 def ack_latency_by_hour(attempts: DataFrame, acks: DataFrame) -> DataFrame:
     """Per chain and UTC hour of first send: messages, acked, repeats, p50 and p95 latency (ms).
 
-    Percentiles are exact nearest-rank values: latencies are ranked inside
-    each (chain, hour) by a sort that spills, not gathered into one array.
+    Percentiles are exact nearest-rank values. Messages are first counted per
+    distinct latency (a grouped count, combined map-side, so many messages
+    with the same latency cost one row); a running sum over the distinct
+    latencies of each hour then gives the smallest latency whose cumulative
+    count reaches the rank. No step orders all messages of an hour in one task.
     """
     first_ack = acks.groupBy(*MESSAGE_KEY).agg(F.min("acked_at").alias("_acked_at"))
     msgs = (
@@ -221,21 +224,35 @@ def ack_latency_by_hour(attempts: DataFrame, acks: DataFrame) -> DataFrame:
         )
     )
     group = ["chain_id", "hour"]
-    ranked = msgs.withColumn(
-        "_rank",
-        F.when(
-            F.col("_latency_ms").isNotNull(),
-            F.row_number().over(Window.partitionBy(*group).orderBy(F.col("_latency_ms").asc_nulls_last())),
-        ),
-    ).withColumn("_acked", F.count("_latency_ms").over(Window.partitionBy(*group)))
-    p50_rank = F.floor((F.col("_acked") * 50 + 99) / 100)
-    p95_rank = F.floor((F.col("_acked") * 95 + 99) / 100)
-    return ranked.groupBy(*group).agg(
+    per_hour = msgs.groupBy(*group).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("_latency_ms").alias("acked"),
         F.sum(F.col("_attempts") - 1).cast("bigint").alias("repeats"),
-        F.max(F.when(F.col("_rank") == p50_rank, F.col("_latency_ms"))).alias("p50_ms"),
-        F.max(F.when(F.col("_rank") == p95_rank, F.col("_latency_ms"))).alias("p95_ms"),
+    )
+    per_latency = (
+        msgs.where(F.col("_latency_ms").isNotNull())
+        .groupBy(*group, "_latency_ms")
+        .agg(F.count(F.lit(1)).alias("_k"))
+        .withColumn(
+            "_cum",
+            F.sum("_k").over(
+                Window.partitionBy(*group).orderBy("_latency_ms").rowsBetween(Window.unboundedPreceding, 0)
+            ),
+        )
+    )
+    acked = per_hour.select(*group, "acked")
+    p50_rank = F.floor((F.col("acked") * 50 + 99) / 100)
+    p95_rank = F.floor((F.col("acked") * 95 + 99) / 100)
+    percentiles = (
+        per_latency.join(acked, group)
+        .groupBy(*group)
+        .agg(
+            F.min(F.when(F.col("_cum") >= p50_rank, F.col("_latency_ms"))).alias("p50_ms"),
+            F.min(F.when(F.col("_cum") >= p95_rank, F.col("_latency_ms"))).alias("p95_ms"),
+        )
+    )
+    return per_hour.join(percentiles, group, "left").select(
+        *group, "messages", "acked", "repeats", "p50_ms", "p95_ms"
     )
 
 

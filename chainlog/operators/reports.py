@@ -196,20 +196,21 @@ def contract_daily_activity(classified: DataFrame) -> DataFrame:
 def late_log_report(logs: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     """Logs stored more than ``late_after_seconds`` after the first log of their block, per UTC hour.
 
-    The first ingestion time of each block is a window over (chain, block),
-    so a window partition never holds more than one block's logs.
+    The first ingestion time of each block is a grouped minimum (combined
+    map-side) joined back to the logs on (chain, block). A block with a very
+    large number of logs is a skewed join key, which adaptive execution splits
+    across tasks, rather than one window partition in one task.
     """
-    block = Window.partitionBy("chain_id", "block_number")
-    with_delay = (
-        logs.where(F.col("block_number").isNotNull())
-        .select("chain_id", "block_number", "ingested_at")
-        .withColumn(
-            "_delay_us",
-            F.unix_micros("ingested_at") - F.min(F.unix_micros("ingested_at")).over(block),
-        )
+    rows = logs.where(F.col("block_number").isNotNull()).select(
+        "chain_id", "block_number", F.unix_micros("ingested_at").alias("_us")
+    )
+    first = rows.groupBy("chain_id", "block_number").agg(F.min("_us").alias("_first_us"))
+    late = (
+        rows.join(first, ["chain_id", "block_number"])
+        .withColumn("_delay_us", F.col("_us") - F.col("_first_us"))
+        .where(F.col("_delay_us") > F.lit(late_after_seconds * 1_000_000))
     )
-    late = with_delay.where(F.col("_delay_us") > F.lit(late_after_seconds * 1_000_000))
-    return late.groupBy("chain_id", utc_hour("ingested_at").alias("hour")).agg(
+    return late.groupBy("chain_id", utc_hour(F.timestamp_micros("_us")).alias("hour")).agg(
         F.count(F.lit(1)).alias("late_logs"),
         F.count_distinct("block_number").alias("late_blocks"),
         F.floor(F.max("_delay_us") / F.lit(1_000_000)).cast("bigint").alias("max_delay_s"),

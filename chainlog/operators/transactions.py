@@ -24,6 +24,9 @@ EVENT_ELEMENT_FIELDS = ("block_number", "log_index", "caller", "type") + catalog
 # after sorting it is dropped from each element, as on the wire.
 RECORD_EVENT_FIELDS = EVENT_ELEMENT_FIELDS[1:]
 
+# Width of the log-index buckets that positions inside a block are ranked in.
+LOG_INDEX_BUCKET = 1024
+
 
 def group_transactions(events: DataFrame) -> DataFrame:
     """One record per (chain_id, transaction_hash) with its events in chain order.
@@ -65,17 +68,26 @@ def transaction_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def order_events(events: DataFrame) -> DataFrame:
+def order_events(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFrame:
     """Events with ``position``: their 1-based rank in (chain_id, block_number) by log index.
 
     Position is data, so any later stage can restore chain order without a
-    global sort. The window is partitioned by block, which bounds each window
-    partition by the size of one block.
+    global sort. Rows are ranked inside buckets of ``bucket`` consecutive log
+    indexes of a block and shifted by the number of events in the block's
+    earlier buckets, so even a block holding a huge number of logs is ranked
+    by many tasks. Repeated logs (equal log index) take consecutive positions.
     """
-    w = Window.partitionBy("chain_id", "block_number").orderBy(
-        "log_index", "transaction_hash", "caller", "type", *catalog.PAYLOAD_COLUMNS
+    keyed = events.withColumn("_lb", F.floor(F.col("log_index") / F.lit(bucket)).cast("bigint"))
+    ranked = chain_positions(
+        keyed,
+        ["chain_id", "block_number"],
+        "_lb",
+        ["log_index", "transaction_hash", "caller", "type", *catalog.PAYLOAD_COLUMNS],
+        block_position=None,
+        chain_position="position",
+        chunk_blocks=bucket,
     )
-    return events.withColumn("position", F.row_number().over(w).cast("bigint"))
+    return ranked.select(*events.columns, "position")
 
 
 def order_transactions(transactions: DataFrame) -> DataFrame:

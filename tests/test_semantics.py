@@ -221,3 +221,29 @@ def test_retention_boundary(spark):
     as_of = T0 + dt.timedelta(days=1)
     kept = sorted(r.attempt_id for r in delivery.retain_messages(df, as_of, "1 day").collect())
     assert kept == [2, 3, 4]
+
+
+def test_positions_over_buckets_equal_a_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rnd = random.Random(3)
+    rows = []
+    for block in (7, 8, 9):
+        for _ in range(rnd.randint(5, 60)):
+            rows.append(log("add", A(rnd.randint(1, 3)), [W(rnd.randint(0, 255))] * 3, rnd.randint(0, 40), block=block))
+    rows += rows[:5]  # repeated logs
+    events = decode.decode_events(spark.createDataFrame(rows, LOG_SCHEMA), 421614, A(0x11))
+    got = transactions.order_events(events, bucket=4)
+    w = Window.partitionBy("chain_id", "block_number").orderBy("log_index")
+    plain = events.withColumn("_r", F.row_number().over(w))
+    # Positions must be 1..n per block, in log-index order (ties in any order).
+    by_block = {}
+    for r in got.collect():
+        by_block.setdefault(r.block_number, []).append((r.position, r.log_index))
+    for block, pairs in by_block.items():
+        pairs.sort()
+        assert [p for p, _ in pairs] == list(range(1, len(pairs) + 1))
+        assert [i for _, i in pairs] == sorted(i for _, i in pairs)
+    assert got.count() == plain.count()
