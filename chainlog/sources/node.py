@@ -18,6 +18,13 @@ The transport is a function ``(endpoint, request_dict) -> reply_dict``. The
 default posts JSON-RPC over HTTP; another one can be named with the
 ``transport`` option as ``"package.module:function"``, importable on the
 executors, for instance to replay recorded replies.
+
+As a stream (``spark.readStream.format("chainlog_node")``) the offset is a
+block number: each micro-batch reads from the block after the last committed
+one up to the chain head the node reports (``eth_blockNumber``), so it never
+asks for blocks past the head and yields nothing while the node has no new
+block. The offsets live in the query's checkpoint, so a restarted query
+resumes after the last block it committed.
 """
 
 from __future__ import annotations
@@ -30,7 +37,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from chainlog import catalog
 
@@ -174,8 +181,61 @@ class NodeLogReader(DataSourceReader):
             )
 
 
+def block_number_request(request_id: int = 1) -> dict:
+    return {"jsonrpc": "2.0", "id": request_id, "method": "eth_blockNumber", "params": []}
+
+
+def chain_head(transport, endpoint: str, attempts: int, delay_s: float) -> int:
+    """The node's latest block number, retried like a range request."""
+    last_error: Exception | None = None
+    for attempt in range(attempts):
+        try:
+            reply = transport(endpoint, block_number_request(attempt + 1))
+            head = _quantity(reply.get("result"))
+            if head is None:
+                raise RuntimeError(f"unreadable block number: {reply}")
+            return head
+        except Exception as exc:  # any failure of a request is retried whole
+            last_error = exc
+            if attempt + 1 < attempts:
+                time.sleep(delay_s)
+    raise RuntimeError(f"chain head unavailable after {attempts} attempts") from last_error
+
+
+class NodeLogStreamReader(DataSourceStreamReader):
+    """Micro-batches of whole block ranges, from the block after the last offset up to the head."""
+
+    def __init__(self, options: dict):
+        self.batch = NodeLogReader({**options, "end": options.get("start", "0")})
+        self.first_block = int(options["start"])
+
+    def initialOffset(self) -> dict:
+        return {"block": self.first_block - 1}
+
+    def latestOffset(self) -> dict:
+        transport = resolve_transport(self.batch.transport)
+        head = chain_head(transport, self.batch.endpoint, self.batch.attempts, self.batch.delay_s)
+        return {"block": max(head, self.first_block - 1)}
+
+    def partitions(self, start: dict, end: dict):
+        self.batch.start = int(start["block"]) + 1
+        self.batch.end = int(end["block"])
+        if self.batch.start > self.batch.end:
+            return []
+        return self.batch.partitions()
+
+    def read(self, partition: RangeGroup) -> Iterator[tuple]:
+        return self.batch.read(partition)
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
 class NodeLogSource(DataSource):
-    """``spark.read.format("chainlog_node")``: raw logs of one contract over a block interval."""
+    """``spark.read.format("chainlog_node")``: raw logs of one contract over a block interval.
+
+    As a stream it follows the chain head from the ``start`` block on.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -187,6 +247,9 @@ class NodeLogSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return NodeLogReader(self.options)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return NodeLogStreamReader(self.options)
+
 
 def fetch_logs(
     spark: SparkSession,
@@ -221,3 +284,36 @@ def fetch_logs(
     if transport:
         reader = reader.option("transport", transport)
     return reader.load()
+
+
+def follow_node_logs(
+    spark: SparkSession,
+    endpoint: str,
+    contract: str,
+    start: int,
+    chain_id: int = catalog.DEFAULT_CHAIN_ID,
+    batch_blocks: int = catalog.DEFAULT_BATCH_BLOCKS,
+    transport: str | None = None,
+    attempts: int = 5,
+    retry_delay_ms: int = 250,
+    ranges_per_partition: int = 100,
+) -> DataFrame:
+    """A stream of the raw logs of ``contract`` from block ``start`` on, following the chain head."""
+    from chainlog.session import ship_package
+
+    ship_package(spark)
+    spark.dataSource.register(NodeLogSource)
+    reader = (
+        spark.readStream.format(SOURCE_NAME)
+        .option("endpoint", endpoint)
+        .option("address", contract)
+        .option("chain_id", chain_id)
+        .option("start", start)
+        .option("batch_blocks", batch_blocks)
+        .option("attempts", attempts)
+        .option("retry_delay_ms", retry_delay_ms)
+        .option("ranges_per_partition", ranges_per_partition)
+    )
+    if transport:
+        reader = reader.option("transport", transport)
+    return reader.load()
