@@ -45,12 +45,13 @@ def approx_heavy_callers(events: DataFrame, share: float = 0.01) -> DataFrame:
     The per-caller counts are exact: a grouped count combines map-side, so
     each task ships one partial count per caller it saw and a caller holding
     a tenth of all events costs no more than any other. Totals per chain are
-    one row per chain and are broadcast to the filter.
+    one row per chain; adaptive execution sees their measured size and
+    broadcasts them to the filter instead of shuffling the per-caller counts.
     """
     per_caller = events.groupBy("chain_id", "caller").agg(F.count(F.lit(1)).alias("_n"))
     totals = per_caller.groupBy("chain_id").agg(F.sum("_n").alias("_total"))
     return (
-        per_caller.join(F.broadcast(totals), "chain_id")
+        per_caller.join(totals, "chain_id")
         .where(F.col("_n") >= F.lit(share) * F.col("_total"))
         .select("chain_id", "caller", F.col("_n").cast("double").alias("events_estimate"))
     )

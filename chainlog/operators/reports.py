@@ -78,7 +78,8 @@ def top_callers(events: DataFrame, k: int = 10) -> DataFrame:
         k,
         salt_cols=["caller"],
     )
-    return ranked.join(F.broadcast(totals), "chain_id").select(
+    # One row per chain: adaptive execution broadcasts it once its measured size is known.
+    return ranked.join(totals, "chain_id").select(
         "chain_id",
         "rank",
         "caller",

@@ -8,7 +8,6 @@ contract on the default chain.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainlog import catalog
 from chainlog.operators import decode, filters

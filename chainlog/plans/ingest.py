@@ -16,7 +16,6 @@ All outputs live under one workspace folder: ``messages/``, ``quarantine/``,
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,44 +27,14 @@ from chainlog.operators import decode, delivery, transactions
 from chainlog.operators.publish import publish_messages
 from chainlog.plans.config import default_contract, latest_head
 from chainlog.session import new_run_dir
-from chainlog.sources.tables import commit_version, committed_versions, read_table, version_path
+from chainlog.sources.cursors import write_cursor
+from chainlog.sources.tables import read_table
 
 
 def _run_folder(path: str) -> str:
     return f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
 
 
-def read_cursors(spark: SparkSession, workspace: str, initial: DataFrame | None = None) -> DataFrame | None:
-    """The latest committed cursor table of a workspace, else ``initial``."""
-    versions = committed_versions(spark, f"{workspace}/cursors")
-    if versions:
-        return spark.read.parquet(version_path(f"{workspace}/cursors", versions[-1]))
-    return initial
-
-
-def write_cursor(
-    spark: SparkSession, workspace: str, chain_id: int, last_block: int, initial: DataFrame | None
-) -> None:
-    """Commit a new cursor version; the chain's cursor never moves back."""
-    table = f"{workspace}/cursors"
-    versions = committed_versions(spark, table)
-    previous = read_cursors(spark, workspace, initial)
-    now = dt.datetime.now(dt.timezone.utc)
-    mine = spark.createDataFrame(
-        [(chain_id, last_block, now)], "chain_id bigint, last_block bigint, updated_at timestamp"
-    )
-    if previous is not None:
-        stored = previous.where(F.col("chain_id") == chain_id).agg(F.max("last_block")).first()[0]
-        if stored is not None and stored >= last_block:
-            return
-        mine = previous.where(F.col("chain_id") != chain_id).select(
-            "chain_id", "last_block", "updated_at"
-        ).unionByName(mine)
-    version = (versions[-1] + 1) if versions else 1
-    mine.coalesce(1).write.mode("overwrite").parquet(version_path(table, version))
-    commit_version(spark, table, version)
-
-
 def ingest_block_range(
     logs: DataFrame,
     workspace: str,

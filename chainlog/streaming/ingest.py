@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chainlog import catalog
 from chainlog.operators import decode, transactions
 from chainlog.operators.messages import to_messages
+from chainlog.sources.cursors import write_cursor
 from chainlog.sources.tables import path_exists
 
 HASH_BUCKETS = 64
@@ -85,8 +86,6 @@ def process_batch(
 
     high = mine.agg(F.max("block_number")).first()[0]
     if high is not None:
-        from chainlog.plans.ingest import write_cursor
-
         write_cursor(spark, workspace, chain_id, int(high), None)
 
 

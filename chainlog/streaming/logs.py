@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainlog.operators import decode
+from chainlog.session import bounded_broadcast
 from chainlog.sources.logs import normalize_logs
 from chainlog.streaming.state import apply_batch
 
@@ -61,12 +62,12 @@ def heads_below(logs: DataFrame, heads: DataFrame) -> DataFrame:
     """Normalised logs at or below their chain's head; chains without a head yield nothing.
 
     ``heads`` is one row per chain (chain_id, head_block); it is a static
-    table joined to every micro-batch by broadcast, so the stream is never
-    shuffled for it.
+    table joined to every micro-batch by broadcast after a row-count check,
+    so the stream is never shuffled for it.
     """
     return (
         normalize_logs(logs)
-        .join(F.broadcast(heads.select("chain_id", F.col("head_block").alias("_head"))), "chain_id")
+        .join(bounded_broadcast(heads.select("chain_id", F.col("head_block").alias("_head"))), "chain_id")
         .where(F.col("block_number") <= F.col("_head"))
         .drop("_head")
     )
