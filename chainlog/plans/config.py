@@ -40,3 +40,15 @@ def latest_head(spark: SparkSession, folder: str, chain_id: int) -> int | None:
         .first()
     )
     return None if row is None or row.h is None else row.h.head_block
+
+
+def validated_contract(spark: SparkSession, folder: str, contract: str | None = None) -> str:
+    """The contract a run ingests, after checking the whole watched-contract configuration.
+
+    A run refuses to start when any watched contract is invalid (malformed or
+    zero address, no start block, the same address twice on a chain).
+    """
+    from chainlog.operators.reports import normalize_watched_contracts, require_valid_contracts
+
+    require_valid_contracts(normalize_watched_contracts(read_table(spark, folder, "watched_contracts")))
+    return contract or default_contract(spark, folder)

@@ -25,7 +25,7 @@ from chainlog import catalog
 from chainlog.operators import cursor as cursor_ops
 from chainlog.operators import decode, delivery, transactions
 from chainlog.operators.publish import publish_messages
-from chainlog.plans.config import default_contract, latest_head
+from chainlog.plans.config import default_contract, latest_head, validated_contract
 from chainlog.session import new_run_dir
 from chainlog.sources.cursors import write_cursor
 from chainlog.sources.tables import read_table
@@ -91,7 +91,7 @@ def ingest_logs_batch(
     are not sent again.
     """
     logs = read_table(spark, folder, "chain_logs")
-    contract = contract or default_contract(spark, folder)
+    contract = validated_contract(spark, folder, contract)
     whole_span = start is None and end is None
     lo, hi = _chain_span(logs, chain_id)
     start = lo if start is None else start
@@ -133,7 +133,7 @@ def resume_ingest(
     writing nothing, when it has cursors only for other chains or when there
     is no cursor and no usable start block.
     """
-    contract = contract or default_contract(spark, folder)
+    contract = validated_contract(spark, folder, contract)
     watched = read_table(spark, folder, "watched_contracts")
     row = (
         watched.where(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainlog import catalog
 from chainlog.operators import decode
-from chainlog.plans.config import default_contract
+from chainlog.plans.config import default_contract, validated_contract
 from chainlog.session import new_run_dir
 from chainlog.sources.tables import read_table
 from chainlog.streaming import counts, delivery, ingest, logs
@@ -138,7 +138,7 @@ def ingest_logs_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Continuous ingest of the log stream; returns the message sink's latest version of each message."""
-    contract = contract or default_contract(spark, folder)
+    contract = validated_contract(spark, folder, contract)
     run = new_run_dir(spark, "stream-ingest")
     source = stored_table_stream(spark, folder, "chain_logs", max_files_per_trigger)
     _finish(ingest.start_ingest_stream(source, run, f"{run}/_checkpoint", chain_id, contract, prefix, ONCE))

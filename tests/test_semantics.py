@@ -247,3 +247,37 @@ def test_positions_over_buckets_equal_a_plain_window(spark):
         assert [p for p, _ in pairs] == list(range(1, len(pairs) + 1))
         assert [i for _, i in pairs] == sorted(i for _, i in pairs)
     assert got.count() == plain.count()
+
+
+def test_invalid_watched_contracts_stop_a_run(spark):
+    from chainlog.operators.reports import normalize_watched_contracts, require_valid_contracts
+
+    # Made-up configuration rows: one good, then one of each fault.
+    rows = [
+        (1, 1, " 0x" + "Ab" * 20 + " ", 10),
+        (2, 1, "0x" + "ab" * 19, 10),
+        (3, 1, "0x" + "00" * 20, 10),
+        (4, 1, "0x" + "cd" * 20, 0),
+        (5, 1, "0X" + "AB" * 20, 10),
+    ]
+    watched = spark.createDataFrame(rows, "contract_id bigint, chain_id bigint, address string, start_block bigint")
+    table = {r.contract_id: (r.valid, r.problem) for r in normalize_watched_contracts(watched).collect()}
+    assert table == {
+        1: (False, "duplicate"),
+        2: (False, "bad_address"),
+        3: (False, "zero_address"),
+        4: (False, "bad_start_block"),
+        5: (False, "duplicate"),
+    }
+    with pytest.raises(ValueError):
+        require_valid_contracts(normalize_watched_contracts(watched))
+    require_valid_contracts(normalize_watched_contracts(watched.where("contract_id = 1")))
+
+
+def test_large_run_settings_scale_with_input():
+    from chainlog.session import large_run_settings
+
+    small, big = large_run_settings(1 << 30), large_run_settings(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
