@@ -2,7 +2,8 @@
 
 A run over blocks ``start..end`` of one chain
 
-1. quarantines the logs that do not decode, with their reason;
+1. quarantines the logs that do not decode, with their reason (a rerun of the
+   same range replaces its quarantine rather than adding to it);
 2. decodes the rest, groups them into transaction records and appends the
    messages not yet sent for that block range to the message sink;
 3. records every fixed-size block range it covered, empty ones included;
@@ -52,14 +53,19 @@ def ingest_block_range(
     in_range = F.col("block_number").between(start, end)
     if include_unplaced_rejects:
         in_range = in_range | F.col("block_number").isNull()
-    classified = decode.classify_logs(logs.where(in_range), chain_id, contract)
-
-    rejected = classified.where(F.col("reason").isNotNull())
-    rejected.write.mode("error").parquet(_run_folder(f"{workspace}/quarantine"))
+    classified = decode.classify_logs(logs.where(in_range), chain_id, contract).persist()
+    try:
+        # Rejects of a range replace those of an earlier run over the same range.
+        rejected = classified.where(F.col("reason").isNotNull())
+        rejected.write.mode("overwrite").parquet(
+            f"{workspace}/quarantine/chain={chain_id}/range={start}-{end}"
+        )
 
-    events = decode.decode_classified(classified).where(F.col("block_number").between(start, end))
-    records = transactions.group_transactions(events)
-    appended = publish_messages(records, f"{workspace}/messages", start, end, prefix, sent)
+        events = decode.decode_classified(classified).where(F.col("block_number").between(start, end))
+        records = transactions.group_transactions(events)
+        appended = publish_messages(records, f"{workspace}/messages", start, end, prefix, sent)
+    finally:
+        classified.unpersist()
 
     ranges = transactions.range_summary(records, chain_id, start, end, catalog.DEFAULT_BATCH_BLOCKS)
     ranges.write.mode("error").parquet(_run_folder(f"{workspace}/ranges"))

@@ -51,7 +51,7 @@ def test_ingest_logs_batch_and_its_rerun(spark, folder, tmp_path):
     cursors = spark.read.parquet(version_path(f"{work}/cursors", committed_versions(spark, f"{work}/cursors")[-1]))
     assert cursors.where(F.col("chain_id") == catalog.DEFAULT_CHAIN_ID).first().last_block == hi
     _, rejected = duck_rows(con, sql.REJECTED_LOGS)
-    assert spark.read.parquet(f"{work}/quarantine").count() == 2 * len(rejected)
+    assert spark.read.parquet(f"{work}/quarantine").count() == len(rejected)
 
 
 def test_resume_ingest(spark, folder, tmp_path):
