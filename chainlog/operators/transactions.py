@@ -139,6 +139,83 @@ def flatten_events(transactions: DataFrame) -> DataFrame:
     )
 
 
+def event_positions(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFrame:
+    """Decoded events with ``event_position``: their 1-based place in their transaction record.
+
+    The order is the record's (block, log index, then the remaining fields).
+    Events are ranked inside buckets of one block and ``bucket`` log indexes
+    and shifted by the counts of the transaction's earlier buckets, so a
+    transaction with a huge number of events is ranked by many tasks and its
+    events are never gathered in one place.
+    """
+    keyed = events.withColumn(
+        "_ob",
+        (F.col("block_number") * F.lit(1 << 20) + F.floor(F.col("log_index") / F.lit(bucket))).cast("bigint"),
+    )
+    ranked = chain_positions(
+        keyed,
+        ["chain_id", "transaction_hash"],
+        "_ob",
+        list(EVENT_ELEMENT_FIELDS),
+        block_position=None,
+        chain_position="event_position",
+        chunk_blocks=1 << 20,
+    )
+    return ranked.select(*events.columns, "event_position")
+
+
+def flatten_decoded_events(events: DataFrame) -> DataFrame:
+    """The audit table of :func:`flatten_events`, computed from decoded events without building records.
+
+    The header of each transaction (earliest event's block and caller, event
+    count) is a constant-state aggregation joined back on the transaction
+    key, and positions come from :func:`event_positions`.
+    """
+    header = transaction_summary(events).select(
+        "chain_id",
+        "transaction_hash",
+        F.col("block_number").alias("tx_block_number"),
+        F.col("caller").alias("tx_caller"),
+        "event_count",
+    )
+    positioned = event_positions(events)
+    return positioned.join(header, ["chain_id", "transaction_hash"]).select(
+        "chain_id",
+        "transaction_hash",
+        "event_position",
+        "tx_block_number",
+        "tx_caller",
+        "event_count",
+        "log_index",
+        "caller",
+        "type",
+        *catalog.PAYLOAD_COLUMNS,
+    )
+
+
+def decoded_type_transitions(events: DataFrame) -> DataFrame:
+    """The counts of :func:`type_transitions`, computed from decoded events without building records.
+
+    Each event is paired with the next one of its transaction by joining on
+    (transaction, position) = (transaction, position - 1); the join key
+    includes the position, so a long transaction spreads over all tasks.
+    """
+    positioned = event_positions(events).select("chain_id", "transaction_hash", "event_position", "type")
+    nxt = positioned.select(
+        "chain_id",
+        "transaction_hash",
+        (F.col("event_position") - 1).alias("event_position"),
+        F.col("type").alias("to_type"),
+    )
+    pairs = positioned.withColumnRenamed("type", "from_type").join(
+        nxt, ["chain_id", "transaction_hash", "event_position"]
+    )
+    return pairs.groupBy("chain_id", "from_type", "to_type").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_distinct("transaction_hash").alias("transactions"),
+    )
+
+
 def regroup_flattened(flat: DataFrame) -> DataFrame:
     """Inverse of :func:`flatten_events`: records rebuilt from their audit rows."""
     element = F.struct(

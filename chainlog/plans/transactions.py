@@ -37,11 +37,13 @@ def order_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_events(spark: SparkSession, folder: str) -> DataFrame:
-    return transactions.flatten_events(transaction_records(spark, folder))
+    """One audit row per event of each transaction record, computed without building the records."""
+    return transactions.flatten_decoded_events(decoded_events(spark, folder))
 
 
 def type_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return transactions.type_transitions(transaction_records(spark, folder))
+    """Consecutive event-type pairs inside transactions, computed without building the records."""
+    return transactions.decoded_type_transitions(decoded_events(spark, folder))
 
 
 def range_summary(

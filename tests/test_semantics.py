@@ -281,3 +281,29 @@ def test_large_run_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_record_free_flatten_and_transitions_equal_the_record_versions(spark):
+    import random
+
+    rnd = random.Random(11)
+    kinds = [e.name for e in catalog.EVENT_TYPES if e.words == 3]
+    rows = []
+    for _ in range(120):
+        tx = W(rnd.randint(1, 6))
+        block = rnd.choice([500, 501, 502])
+        rows.append(log(rnd.choice(kinds), A(rnd.randint(1, 3)), [W(rnd.randint(0, 9))] * 3,
+                        rnd.randint(0, 3000), block=block, tx=tx))
+    rows += rows[:10]  # repeated logs
+    events = decode.decode_events(spark.createDataFrame(rows, LOG_SCHEMA), 421614, A(0x11))
+    records = transactions.group_transactions(events)
+
+    def canon(df):
+        return sorted(map(str, df.collect()))
+
+    assert canon(transactions.flatten_decoded_events(events)) == canon(transactions.flatten_events(records))
+    assert canon(transactions.decoded_type_transitions(events)) == canon(transactions.type_transitions(records))
+    small = transactions.event_positions(events, bucket=8).groupBy("chain_id", "transaction_hash").agg(
+        F.count(F.lit(1)).alias("n"), F.max("event_position").alias("m"), F.count_distinct("event_position").alias("d")
+    )
+    assert all(r.n == r.m == r.d for r in small.collect())
