@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_BLOCKS = 100_000
 
+# A block's buckets of log indexes are numbered block * BLOCK_SHIFT + index // width,
+# so bucket numbers sort like (block, index) and BLOCK_SHIFT of them make one block.
+BLOCK_SHIFT = 1 << 20
+
+
+def block_index_bucket(block: str, index: str, width: int = 1024):
+    """An integer that orders rows by (block, index bucket): ranks inside it stay small."""
+    return (F.col(block) * F.lit(BLOCK_SHIFT) + F.floor(F.col(index) / F.lit(width))).cast("bigint")
+
 
 def chain_positions(
     df: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlog import catalog
-from chainlog.functions.ranking import chain_positions
+from chainlog.functions.ranking import BLOCK_SHIFT, DEFAULT_CHUNK_BLOCKS, block_index_bucket, chain_positions
 from chainlog.functions.timecols import utc_hour
 from chainlog.session import ship_package
 
@@ -172,12 +172,13 @@ def pending_messages(attempts: DataFrame, acks: DataFrame, with_position: bool =
     if not with_position:
         return pending
     return chain_positions(
-        pending,
+        pending.withColumn("_ob", block_index_bucket("block_number", "first_log_index")),
         "chain_id",
-        "block_number",
+        "_ob",
         ["first_log_index", "transaction_hash"],
         block_position=None,
         chain_position="position",
+        chunk_blocks=BLOCK_SHIFT * DEFAULT_CHUNK_BLOCKS,
     ).select(*MESSAGE_KEY, "block_number", "first_log_index", "first_attempt_at", "position")
 
 

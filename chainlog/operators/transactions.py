@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlog import catalog
-from chainlog.functions.ranking import chain_positions
+from chainlog.functions.ranking import BLOCK_SHIFT, DEFAULT_CHUNK_BLOCKS, block_index_bucket, chain_positions
 
 # Fields of one element of a record's ``events`` array. block_number and
 # log_index come first so that sorting the array puts it in chain order; the
@@ -93,19 +93,33 @@ def order_events(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFrame
 def order_transactions(transactions: DataFrame) -> DataFrame:
     """Publication order: block_position within a block and chain_position within the chain.
 
-    Ties on first log index (interleaved transactions) are broken by hash. The
-    chain-wide rank is a rank inside the block plus an offset from per-block
-    counts, so no window spans a whole chain.
+    Ties on first log index (interleaved transactions) are broken by hash.
+    Both ranks are taken inside buckets of one block and a range of first log
+    indexes, shifted by the counts of earlier buckets (of the block for
+    block_position, of the chain for chain_position), so no window holds a
+    whole chain or a whole block.
     """
     keys = transactions.select("chain_id", "transaction_hash", "block_number", "first_log_index")
-    return chain_positions(
-        keys,
+    order = ["first_log_index", "transaction_hash"]
+    in_block = chain_positions(
+        keys.withColumn("_ib", F.floor(F.col("first_log_index") / F.lit(LOG_INDEX_BUCKET)).cast("bigint")),
+        ["chain_id", "block_number"],
+        "_ib",
+        order,
+        block_position=None,
+        chain_position="block_position",
+        chunk_blocks=LOG_INDEX_BUCKET,
+    ).drop("_ib")
+    ranked = chain_positions(
+        in_block.withColumn("_ob", block_index_bucket("block_number", "first_log_index", LOG_INDEX_BUCKET)),
         "chain_id",
-        "block_number",
-        ["first_log_index", "transaction_hash"],
-        block_position="block_position",
+        "_ob",
+        order,
+        block_position=None,
         chain_position="chain_position",
-    ).select(
+        chunk_blocks=BLOCK_SHIFT * DEFAULT_CHUNK_BLOCKS,
+    )
+    return ranked.select(
         "chain_id",
         "transaction_hash",
         "block_number",
@@ -148,10 +162,7 @@ def event_positions(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFr
     transaction with a huge number of events is ranked by many tasks and its
     events are never gathered in one place.
     """
-    keyed = events.withColumn(
-        "_ob",
-        (F.col("block_number") * F.lit(1 << 20) + F.floor(F.col("log_index") / F.lit(bucket))).cast("bigint"),
-    )
+    keyed = events.withColumn("_ob", block_index_bucket("block_number", "log_index", bucket))
     ranked = chain_positions(
         keyed,
         ["chain_id", "transaction_hash"],
@@ -159,7 +170,7 @@ def event_positions(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFr
         list(EVENT_ELEMENT_FIELDS),
         block_position=None,
         chain_position="event_position",
-        chunk_blocks=1 << 20,
+        chunk_blocks=BLOCK_SHIFT,
     )
     return ranked.select(*events.columns, "event_position")
 

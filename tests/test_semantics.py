@@ -307,3 +307,24 @@ def test_record_free_flatten_and_transitions_equal_the_record_versions(spark):
         F.count(F.lit(1)).alias("n"), F.max("event_position").alias("m"), F.count_distinct("event_position").alias("d")
     )
     assert all(r.n == r.m == r.d for r in small.collect())
+
+
+def test_publication_order_over_small_buckets_equals_plain_ranks(spark, monkeypatch):
+    import random
+
+    rnd = random.Random(5)
+    rows = [
+        (rnd.choice([1, 2]), f"0x{i:064x}", rnd.choice([10, 11, 12, 20]), rnd.randint(0, 12))
+        for i in range(150)
+    ]
+    keys = spark.createDataFrame(rows, "chain_id bigint, transaction_hash string, block_number bigint, first_log_index bigint")
+    monkeypatch.setattr(transactions, "LOG_INDEX_BUCKET", 2)
+    got = {(r.chain_id, r.transaction_hash): (r.block_position, r.chain_position)
+           for r in transactions.order_transactions(keys).collect()}
+    want = {}
+    for chain in (1, 2):
+        mine = sorted((r for r in rows if r[0] == chain), key=lambda r: (r[2], r[3], r[1]))
+        for pos, r in enumerate(mine, 1):
+            in_block = sorted((x for x in mine if x[2] == r[2]), key=lambda x: (x[3], x[1])).index(r) + 1
+            want[(chain, r[1])] = (in_block, pos)
+    assert got == want
