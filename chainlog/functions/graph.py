@@ -6,8 +6,9 @@ node at the least node of its neighbourhood until the edge set is a forest of
 stars, each centred on its component's least node. It needs O(log^2 n) rounds
 whatever the diameter, where label propagation needs as many rounds as the
 longest path. Each round is a few aggregations and joins; the edge set is
-checkpointed to the shared work folder after every round so lineage stays
-short and a lost executor recomputes one round, not the whole history.
+written once to the shared work folder after every round, so lineage stays
+one round long and a lost executor recomputes one round, not the whole
+history.
 """
 
 from __future__ import annotations

@@ -245,7 +245,7 @@ def normalize_watched_contracts(watched: DataFrame) -> DataFrame:
 
 def require_valid_contracts(normalized: DataFrame) -> None:
     """Fail the run when any watched contract is invalid (the table is a few rows)."""
-    bad = normalized.where(~F.col("valid")).select("contract_id", "problem").collect()
+    bad = normalized.where(~F.col("valid")).select("contract_id", "problem").limit(100).collect()
     if bad:
         detail = ", ".join(f"{r.contract_id}: {r.problem}" for r in bad)
         raise ValueError(f"invalid watched contracts: {detail}")
