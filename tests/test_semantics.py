@@ -328,3 +328,23 @@ def test_publication_order_over_small_buckets_equals_plain_ranks(spark, monkeypa
             in_block = sorted((x for x in mine if x[2] == r[2]), key=lambda x: (x[3], x[1])).index(r) + 1
             want[(chain, r[1])] = (in_block, pos)
     assert got == want
+
+
+def test_load_logs_from_json_lines_and_parquet(spark, tmp_path):
+    from chainlog.sources.logs import load_logs
+
+    # Made-up node log objects: hex quantities in any case, spaces, one unreadable line.
+    lines = [
+        '{"address": "0xABCD", "topics": ["0xAA", "0xBb"], "data": "0xFF", "blockNumber": "0x3E8", '
+        '"logIndex": "0X2", "transactionHash": "0xCC", "removed": false}',
+        '{"address":"0xabcd","topics":[],"data":"0x","blockNumber":null,"transactionHash":"0xdd"}',
+        '{"address": "0xabcd", "topics": [',
+    ]
+    path = tmp_path / "logs.jsonl"
+    path.write_text("\n".join(lines) + "\n")
+    rows = {r.transaction_hash: r for r in load_logs(spark, str(path), "json", chain_id=7).collect()}
+    assert set(rows) == {"0xcc", "0xdd"}
+    assert (rows["0xcc"].block_number, rows["0xcc"].log_index, rows["0xcc"].topics) == (1000, 2, ["0xaa", "0xbb"])
+    assert (rows["0xdd"].block_number, rows["0xdd"].log_index, rows["0xdd"].topics) == (None, None, [])
+    with pytest.raises(ValueError):
+        load_logs(spark, str(path), "json")
