@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chainlog import catalog
 from chainlog.functions import hexcols
-from chainlog.operators.filters import normalized_address
+from chainlog.operators.filters import address_case_range, normalized_address
 from chainlog.session import bounded_broadcast
 
 def _type_by_topic0() -> Column:
@@ -117,9 +117,14 @@ def rejected_logs(logs: DataFrame, chain_id: int, contract: str) -> DataFrame:
 
 
 def decode_events(logs: DataFrame, chain_id: int, contract: str) -> DataFrame:
-    """Typed events of one contract on one chain; repeated logs give repeated events."""
+    """Typed events of one contract on one chain; repeated logs give repeated events.
+
+    Only the contract's logs can decode, so the scan is narrowed first with
+    the address range every spelling of the contract lies in (a pushed
+    filter); the reject rules then decide exactly.
+    """
     return (
-        classify_logs(logs, chain_id, contract)
+        classify_logs(logs.where(address_case_range(contract)), chain_id, contract)
         .where(F.col("reason").isNull())
         .select(*_decoded_projection())
     )

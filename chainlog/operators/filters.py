@@ -21,10 +21,24 @@ def normalized_address(address: str | Column) -> Column:
     return F.lit(address.strip().lower())
 
 
+def address_case_range(address: str, column: str = "address") -> Column:
+    """A predicate the scan can evaluate that every letter-case spelling of ``address`` satisfies.
+
+    Upper-case letters sort before lower-case ones and digits are the same in
+    both, so all spellings of a hex address lie between its all-upper and its
+    all-lower form. The range reaches the Parquet reader as pushed filters and
+    lets it skip row groups whose address statistics fall outside; the exact,
+    case-folded comparison still decides.
+    """
+    norm = address.strip().lower()
+    return F.col(column).between(F.lit(norm.upper()), F.lit(norm))
+
+
 def filter_contract(logs: DataFrame, chain_id: int, address: str) -> DataFrame:
     """Logs emitted by one contract on one chain; hex case does not matter."""
     return logs.where(
         (F.col("chain_id") == F.lit(chain_id))
+        & address_case_range(address)
         & (F.lower(F.col("address")) == normalized_address(address))
     )
 

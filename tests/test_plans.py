@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from chainlog import catalog
 from chainlog.operators import decode, messages, transactions
 from chainlog.plans.config import default_contract
 from chainlog.sources.tables import read_table
 
 
+@pytest.fixture(autouse=True)
+def full_scan_metadata(spark):
+    """Print whole pushed-filter lists in plans (they are cut at 100 characters by default)."""
+    key = "spark.sql.maxMetadataStringLength"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    yield
+    spark.conf.set(key, old)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -28,6 +40,7 @@ def test_decoding_is_one_pushed_down_scan_without_python(spark, sf_small):
     assert _exchanges(plan) == 0
     assert _python(plan) == 0
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(chain_id,421614\)", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(address,0X", plan)
     assert "ingested_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
