@@ -738,3 +738,9 @@ src AS (
     WHERE l.chain_id = 421614 AND l.block_number BETWEEN span.s AND span.e
 )"""
 RESUME_INGEST_WITH_IDS = _ENCODED.replace(_DEFAULT_SOURCE, _RESUME_SOURCE) + _MESSAGE_SELECT
+
+# Message id of every transaction record; needs keccak256(text) registered, like the statements above.
+MESSAGE_IDS_WITH_KECCAK = _RECORD_ROWS + """
+SELECT chain_id, transaction_hash, keccak256(CAST(chain_id AS VARCHAR) || ':' || transaction_hash) AS message_id
+FROM records
+"""

@@ -70,3 +70,11 @@ def test_resume_ingest_fails_without_a_start(spark, tmp_path):
         resume_start(others, 2, 0, foreign_cursors_fail=False)
     with pytest.raises(ValueError):
         resume_start(others, 2, 500)
+
+
+def test_message_ids(spark, folder):
+    from chainlog.plans import transactions as tx_plans
+
+    path, con = folder
+    cols, expected = duck_rows(con, sql.MESSAGE_IDS_WITH_KECCAK)
+    assert_same_rows(tx_plans.message_ids(spark, path), cols, expected)
