@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chainlog import catalog
 from chainlog.functions.ranking import BLOCK_SHIFT, DEFAULT_CHUNK_BLOCKS, block_index_bucket, chain_positions
 from chainlog.functions.timecols import utc_hour
-from chainlog.session import ship_package
+from chainlog.session import bounded_broadcast, ship_package
 
 MESSAGE_KEY = ["chain_id", "transaction_hash"]
 ATTEMPT_COLUMNS = [
@@ -91,30 +91,22 @@ def accept_in_window(
     return keep, state
 
 
-def dedup_messages(attempts: DataFrame, window: str = catalog.DEFAULT_DUPLICATE_WINDOW) -> DataFrame:
-    """Attempts the stream keeps under its duplicate window (the rest are dropped repeats).
+# A message id with more attempts than this is folded in independent segments.
+HOT_KEY_ATTEMPTS = 1_000_000
 
-    Attempts are hash-partitioned by message and sorted inside each partition
-    by (message, published_at, attempt_id); a vectorised pass then streams
-    through each partition carrying only (message, last accepted time). No
-    message's attempts are gathered in memory, so a message sent very often
-    costs a longer scan, not a larger buffer.
-    """
-    ship_package(attempts.sparkSession)
-    window_us = interval_micros(window)
-    rows = attempts.select(
-        *ATTEMPT_COLUMNS,
-        F.unix_micros("published_at").alias("_t"),
-    )
-    ordered = rows.repartition("chain_id", "transaction_hash").sortWithinPartitions(
-        "chain_id", "transaction_hash", "_t", "attempt_id"
+
+def _fold_partitions(rows: DataFrame, window_us: int, key: list[str]) -> DataFrame:
+    """The duplicate-window fold over ``rows`` grouped by ``key`` (hash-partitioned, sorted, streamed)."""
+    ordered = (
+        rows.withColumn("_k", F.concat_ws("|", *[F.col(c).cast("string") for c in key]))
+        .repartition(*key)
+        .sortWithinPartitions(*key, "_t", "attempt_id")
     )
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = None
         for pdf in batches:
-            keys = (pdf["chain_id"].astype(str) + ":" + pdf["transaction_hash"].astype(str)).to_numpy()
-            keep, state = accept_in_window(keys, pdf["_t"].to_numpy(np.int64), window_us, state)
+            keep, state = accept_in_window(pdf["_k"].to_numpy(), pdf["_t"].to_numpy(np.int64), window_us, state)
             yield pdf.loc[keep, ATTEMPT_COLUMNS]
 
     schema = (
@@ -124,6 +116,67 @@ def dedup_messages(attempts: DataFrame, window: str = catalog.DEFAULT_DUPLICATE_
     return ordered.mapInPandas(fold, schema)
 
 
+def window_segments(rows: DataFrame, window_us: int) -> DataFrame:
+    """``rows`` with ``_seg``: the time of the attempt that starts their independent segment.
+
+    An attempt at least one window after the previous attempt of its message
+    is accepted whatever came before, so it starts a segment whose outcome
+    does not depend on earlier attempts. Previous attempts are found inside
+    window-wide time buckets (a bucket holds the attempts of one window of
+    time) and, for a bucket's first attempt, from the previous bucket's
+    latest time; the segment start is a running maximum inside the bucket,
+    else over earlier buckets. Every window covers one bucket or the bucket
+    list of one message, never all attempts of a message.
+    """
+    msg = ["chain_id", "transaction_hash"]
+    x = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(window_us)).cast("bigint"))
+    in_bucket = Window.partitionBy(*msg, "_b").orderBy("_t", "attempt_id")
+    x = x.withColumn("_prev", F.lag("_t").over(in_bucket))
+    buckets = x.groupBy(*msg, "_b").agg(F.max("_t").alias("_bmax"))
+    over_buckets = Window.partitionBy(*msg).orderBy("_b")
+    buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(over_buckets))
+    x = x.join(buckets.select(*msg, "_b", "_prev_bmax"), [*msg, "_b"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
+    x = x.withColumn("_sure", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(window_us)), F.col("_t")))
+    x = x.withColumn(
+        "_sure_here", F.max("_sure").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    last_sure = x.groupBy(*msg, "_b").agg(F.max("_sure").alias("_bsure"))
+    last_sure = last_sure.withColumn(
+        "_sure_before", F.max("_bsure").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    x = x.join(last_sure.select(*msg, "_b", "_sure_before"), [*msg, "_b"])
+    return x.select(*ATTEMPT_COLUMNS, "_t", F.coalesce("_sure_here", "_sure_before").alias("_seg"))
+
+
+def dedup_messages(
+    attempts: DataFrame,
+    window: str = catalog.DEFAULT_DUPLICATE_WINDOW,
+    hot_key_attempts: int = HOT_KEY_ATTEMPTS,
+) -> DataFrame:
+    """Attempts the stream keeps under its duplicate window (the rest are dropped repeats).
+
+    Attempts are hash-partitioned by message and sorted inside each partition
+    by (message, published_at, attempt_id); a vectorised pass then streams
+    through each partition carrying only (message, last accepted time). No
+    message's attempts are gathered in memory. A message with more than
+    ``hot_key_attempts`` attempts is first cut into independent segments
+    (:func:`window_segments`) and folded per segment, so its attempts spread
+    over many tasks instead of one.
+    """
+    ship_package(attempts.sparkSession)
+    window_us = interval_micros(window)
+    rows = attempts.select(*ATTEMPT_COLUMNS, F.unix_micros("published_at").alias("_t"))
+    msg = ["chain_id", "transaction_hash"]
+    hot = rows.groupBy(*msg).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_key_attempts))
+    if hot.isEmpty():
+        return _fold_partitions(rows, window_us, msg)
+    hot_keys = bounded_broadcast(hot.select(*msg))
+    normal = rows.join(hot_keys, msg, "left_anti").withColumn("_seg", F.lit(None).cast("bigint"))
+    segmented = window_segments(rows.join(hot_keys, msg, "left_semi"), window_us)
+    return _fold_partitions(normal.unionByName(segmented), window_us, [*msg, "_seg"])
+
+
 def retain_messages(
     attempts: DataFrame, as_of=None, max_age: str = catalog.DEFAULT_MAX_AGE
 ) -> DataFrame:

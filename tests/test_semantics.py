@@ -348,3 +348,30 @@ def test_load_logs_from_json_lines_and_parquet(spark, tmp_path):
     assert (rows["0xdd"].block_number, rows["0xdd"].log_index, rows["0xdd"].topics) == (None, None, [])
     with pytest.raises(ValueError):
         load_logs(spark, str(path), "json")
+
+
+def test_hot_message_segments_give_the_same_window(spark):
+    import random
+
+    rnd = random.Random(17)
+    rows, aid = [], 0
+    for key in range(6):
+        t = 0.0
+        for _ in range(rnd.randint(1, 120)):
+            t += rnd.choice([0, 0, 0.5, 3, 9.99, 10, 10.01, 25, 70])
+            aid += 1
+            rows.append((aid, 421614, W(key), 1000, 0, T0 + dt.timedelta(minutes=t)))
+    df = spark.createDataFrame(
+        rows, "attempt_id bigint, chain_id bigint, transaction_hash string, block_number bigint, "
+        "first_log_index bigint, published_at timestamp",
+    ).repartition(4)
+    expected = set()
+    for key in {r[2] for r in rows}:
+        last = None
+        for r in sorted((r for r in rows if r[2] == key), key=lambda r: (r[5], r[0])):
+            if last is None or r[5] - last >= dt.timedelta(minutes=10):
+                expected.add(r[0])
+                last = r[5]
+    # Every message above 20 attempts takes the segmented path, the others the plain fold.
+    assert {r.attempt_id for r in delivery.dedup_messages(df, hot_key_attempts=20).collect()} == expected
+    assert {r.attempt_id for r in delivery.dedup_messages(df, hot_key_attempts=0).collect()} == expected
