@@ -1,4 +1,7 @@
-"""Known answers on small tables built here: the golden message, hash vectors and the delivery rules."""
+"""Known answers on small tables built here: the golden message, hash vectors and the delivery rules.
+
+Every log, address, hash and timestamp in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
