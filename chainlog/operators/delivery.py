@@ -235,25 +235,6 @@ def pending_messages(attempts: DataFrame, acks: DataFrame, with_position: bool =
     ).select(*MESSAGE_KEY, "block_number", "first_log_index", "first_attempt_at", "position")
 
 
-def merge_state_rows(attempts: DataFrame, acks: DataFrame) -> DataFrame:
-    """Per-message delivery state computed from attempts and acknowledgements."""
-    per_ack = acks.groupBy(*MESSAGE_KEY).agg(
-        F.count(F.lit(1)).alias("ack_count"), F.min("acked_at").alias("first_ack_at")
-    )
-    return first_attempts(attempts).join(per_ack, MESSAGE_KEY, "left").select(
-        *MESSAGE_KEY,
-        "block_number",
-        "first_log_index",
-        F.col("attempts").cast("bigint").alias("attempts"),
-        "first_attempt_at",
-        "last_attempt_at",
-        F.coalesce(F.col("ack_count"), F.lit(0)).cast("bigint").alias("ack_count"),
-        "first_ack_at",
-        (F.coalesce(F.col("ack_count"), F.lit(0)) > 0).alias("acked"),
-        "first_attempt_id",
-    )
-
-
 def ack_latency_by_hour(attempts: DataFrame, acks: DataFrame) -> DataFrame:
     """Per chain and UTC hour of first send: messages, acked, repeats, p50 and p95 latency (ms).
 

@@ -44,14 +44,6 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The work folder, also registered as the context's checkpoint folder for ``checkpoint()``."""
-    path = work_dir(spark)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work folder for one run of a job."""
     path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
