@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlog import catalog
-from chainlog.operators.messages import to_messages
+from chainlog.operators.messages import message_id_of, payload_of, subject_of
+from chainlog.session import ship_package
 from chainlog.sources.tables import path_exists
 
 KEY = ["chain_id", "transaction_hash"]
@@ -25,10 +26,26 @@ class ConflictingMessageError(RuntimeError):
     """A message key reappeared in the same block with a different payload."""
 
 
+# Width, in blocks, of the partitions of each publishing run in the sink.
+SINK_BUCKET_BLOCKS = 10_000
+
+
+def _bucket(column: str = "block_number"):
+    return F.floor(F.col(column) / F.lit(SINK_BUCKET_BLOCKS)).cast("bigint")
+
+
+# One publishing run's folder, partitioned by ``block_bucket``; a sink holds one ``run=`` folder per run.
+RUN_SCHEMA = (
+    "chain_id bigint, block_number bigint, first_log_index bigint, transaction_hash string, "
+    "subject string, message_id string, payload string, block_bucket bigint"
+)
+SINK_SCHEMA = RUN_SCHEMA + ", run string"
+
+
 def _sink(spark, sink_path: str) -> DataFrame | None:
     if not path_exists(spark, sink_path):
         return None
-    return spark.read.parquet(sink_path)
+    return spark.read.schema(SINK_SCHEMA).parquet(sink_path)
 
 
 def publish_messages(
@@ -44,30 +61,50 @@ def publish_messages(
     Returns the appended rows, read back from the files just written.
     Raises :class:`ConflictingMessageError` when the sink already holds the
     same (chain, hash) in the same block with a different payload.
+
+    Each run is written partitioned by ``block_bucket`` (blocks divided by
+    ``SINK_BUCKET_BLOCKS``), so the replay check reads only the sink
+    partitions of the range being published. Message ids are computed for the
+    new messages only, after the replay check.
     """
     spark = transactions.sparkSession
-    in_range = transactions.where(F.col("block_number").between(start, end))
-    messages = to_messages(in_range, prefix)
-    sink = _sink(spark, sink_path)
-    published = []
-    if sink is not None:
-        earlier = sink.where(F.col("block_number").between(start, end)).select(
-            *KEY, "block_number", F.col("payload").alias("_old_payload")
-        )
-        conflicts = (
-            messages.select(*KEY, "block_number", "payload")
-            .join(earlier, [*KEY, "block_number"])
-            .where(F.col("payload") != F.col("_old_payload"))
+    records = transactions.where(F.col("block_number").between(start, end)).persist()
+    try:
+        payloads = records.select(*KEY, "block_number", "first_log_index", payload_of(records).alias("payload"))
+        sink = _sink(spark, sink_path)
+        published = []
+        if sink is not None:
+            in_range = F.col("block_number").between(start, end) & F.col("block_bucket").between(
+                start // SINK_BUCKET_BLOCKS, end // SINK_BUCKET_BLOCKS
+            )
+            earlier = sink.where(in_range).select(*KEY, "block_number", F.col("payload").alias("_old_payload"))
+            conflicts = (
+                payloads.select(*KEY, "block_number", "payload")
+                .join(earlier, [*KEY, "block_number"])
+                .where(F.col("payload") != F.col("_old_payload"))
+            )
+            bad = conflicts.select(*KEY, "block_number").limit(5).collect()
+            if bad:
+                raise ConflictingMessageError(f"messages changed after publishing: {bad}")
+            published.append(earlier.select(*KEY))
+        if sent is not None:
+            published.append(sent.where(F.col("block_number").between(start, end)).select(*KEY))
+        new = payloads
+        for p in published:
+            new = new.join(p.distinct(), KEY, "left_anti")
+        ship_package(spark)
+        out = new.select(
+            "chain_id",
+            "block_number",
+            "first_log_index",
+            "transaction_hash",
+            subject_of(prefix, F.col("transaction_hash")).alias("subject"),
+            message_id_of(F.col("chain_id"), F.col("transaction_hash")).alias("message_id"),
+            "payload",
+            _bucket().alias("block_bucket"),
         )
-        bad = conflicts.select(*KEY, "block_number").limit(5).collect()
-        if bad:
-            raise ConflictingMessageError(f"messages changed after publishing: {bad}")
-        published.append(earlier.select(*KEY))
-    if sent is not None:
-        published.append(sent.where(F.col("block_number").between(start, end)).select(*KEY))
-    new = messages
-    for p in published:
-        new = new.join(p.distinct(), KEY, "left_anti")
-    run = f"{sink_path.rstrip('/')}/run={uuid.uuid4().hex}"
-    new.select(*catalog.MESSAGE_COLUMNS).write.mode("error").parquet(run)
-    return spark.read.parquet(run)
+        run = f"{sink_path.rstrip('/')}/run={uuid.uuid4().hex}"
+        out.write.mode("error").partitionBy("block_bucket").parquet(run)
+    finally:
+        records.unpersist()
+    return spark.read.schema(RUN_SCHEMA).parquet(run).select(*catalog.MESSAGE_COLUMNS)
