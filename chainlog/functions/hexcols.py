@@ -18,6 +18,7 @@ QUANTITY_PATTERN = r"^0x[0-9a-f]+$"
 
 
 def col_(c: str | Column) -> Column:
+    """A column given by name or as a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

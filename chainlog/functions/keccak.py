@@ -121,5 +121,6 @@ def keccak256_hex(texts: list[str | None], pad: int = 0x01) -> list[str | None]:
 
 
 def keccak256_series(s: pd.Series) -> pd.Series:
+    """Keccak-256 of each text of a pandas series (None stays None)."""
     values = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in s]
     return pd.Series(keccak256_hex(values), index=s.index, dtype=object)

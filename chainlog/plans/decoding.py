@@ -74,34 +74,42 @@ def decode_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wrap_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Public-handle wrapping events of the default contract: value, tee type and handle."""
     return decode.wrap_events(decoded_events(spark, folder))
 
 
 def arithmetic_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Unchecked arithmetic events (add, sub, mul, div) of the default contract."""
     return decode.arithmetic_events(decoded_events(spark, folder))
 
 
 def safe_arithmetic_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Checked arithmetic events of the default contract, with their success handle."""
     return decode.safe_arithmetic_events(decoded_events(spark, folder))
 
 
 def comparison_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Comparison events (eq, ne, ge, gt, le, lt) of the default contract."""
     return decode.comparison_events(decoded_events(spark, folder))
 
 
 def select_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditional select events of the default contract."""
     return decode.select_events(decoded_events(spark, folder))
 
 
 def transfer_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Confidential transfer events of the default contract."""
     return decode.transfer_events(decoded_events(spark, folder))
 
 
 def mint_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Confidential mint events of the default contract."""
     return decode.mint_events(decoded_events(spark, folder))
 
 
 def burn_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Confidential burn events of the default contract."""
     return decode.burn_events(decoded_events(spark, folder))
 
 

@@ -17,20 +17,24 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def dedup_messages(
     spark: SparkSession, folder: str, window: str = catalog.DEFAULT_DUPLICATE_WINDOW
 ) -> DataFrame:
+    """Send attempts kept by the stream's duplicate window (first send, then one per window)."""
     return delivery.dedup_messages(_t(spark, folder, "publish_attempts"), window)
 
 
 def retain_messages(
     spark: SparkSession, folder: str, as_of=None, max_age: str = catalog.DEFAULT_MAX_AGE
 ) -> DataFrame:
+    """Send attempts younger than the retention age at a given time (default: the latest send)."""
     return delivery.retain_messages(_t(spark, folder, "publish_attempts"), as_of, max_age)
 
 
 def pending_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages sent and never acknowledged, with their earliest attempt and chain position."""
     return delivery.pending_messages(_t(spark, folder, "publish_attempts"), _t(spark, folder, "delivery_acks"))
 
 
 def pending_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Undelivered messages counted per recorded block range, with the oldest first attempt."""
     pending = delivery.pending_messages(
         _t(spark, folder, "publish_attempts"), _t(spark, folder, "delivery_acks"), with_position=False
     )
@@ -38,6 +42,7 @@ def pending_by_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commit_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain, the new durable cursor: end of the last read range before any undelivered message."""
     pending = delivery.pending_messages(
         _t(spark, folder, "publish_attempts"), _t(spark, folder, "delivery_acks"), with_position=False
     )
@@ -52,6 +57,7 @@ def resume_logs(
     chain_id: int = catalog.DEFAULT_CHAIN_ID,
     initial_block: int | None = None,
 ) -> DataFrame:
+    """Logs of one chain not yet processed: from the stored cursor plus one, else the start block."""
     if initial_block is None:
         initial_block = watched_contract(spark, folder)[2]
     return cursor.resume_logs(
@@ -60,14 +66,17 @@ def resume_logs(
 
 
 def chain_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cursor: known chain head, processed block, lag in blocks and whether caught up."""
     return cursor.chain_lag(
         _t(spark, folder, "reader_cursors"), _t(spark, folder, "chain_heads"), _t(spark, folder, "chain_logs")
     )
 
 
 def reader_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain: ranges read, blocks covered, gaps and overlaps, and the latest read."""
     return cursor.reader_progress(_t(spark, folder, "block_ranges"))
 
 
 def ack_latency_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and hour of first send: messages, acknowledged, repeats, p50 and p95 latency."""
     return delivery.ack_latency_by_hour(_t(spark, folder, "publish_attempts"), _t(spark, folder, "delivery_acks"))

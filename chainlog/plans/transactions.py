@@ -21,18 +21,22 @@ def transaction_records(
 
 
 def group_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction records of the default contract: events in chain order, header of the earliest."""
     return transaction_records(spark, folder)
 
 
 def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction of the default contract: header and event count, without the event list."""
     return transactions.transaction_summary(decoded_events(spark, folder))
 
 
 def order_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded events with their position inside their block."""
     return transactions.order_events(decoded_events(spark, folder))
 
 
 def order_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publication order of transactions: position in the block and in the chain."""
     return transactions.order_transactions(transactions.transaction_summary(decoded_events(spark, folder)))
 
 
@@ -68,22 +72,26 @@ def range_summary(
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The compact JSON message document of every transaction record."""
     return messages.encode_messages(transaction_records(spark, folder))
 
 
 def message_subjects(
     spark: SparkSession, folder: str, prefix: str = catalog.DEFAULT_SUBJECT_PREFIX
 ) -> DataFrame:
+    """The routing subject of every transaction message."""
     return messages.message_subjects(
         transactions.transaction_summary(decoded_events(spark, folder)), prefix
     )
 
 
 def message_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The Keccak-256 idempotency key of every transaction message."""
     return messages.message_ids(transactions.transaction_summary(decoded_events(spark, folder)))
 
 
 def payload_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Message payload sizes per chain: count, bytes and the largest message."""
     return messages.payload_size_stats(encode_messages(spark, folder))
 
 

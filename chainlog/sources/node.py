@@ -57,6 +57,7 @@ def http_transport(endpoint: str, request: dict, timeout_s: float = 30.0) -> dic
 
 
 def resolve_transport(spec: str | None):
+    """The transport named ``module:function``, or HTTP JSON-RPC when none is named."""
     if not spec:
         return http_transport
     module, _, name = spec.partition(":")
@@ -182,6 +183,7 @@ class NodeLogReader(DataSourceReader):
 
 
 def block_number_request(request_id: int = 1) -> dict:
+    """The ``eth_blockNumber`` request (the node's latest block)."""
     return {"jsonrpc": "2.0", "id": request_id, "method": "eth_blockNumber", "params": []}
 
 

@@ -58,6 +58,7 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
 
 
 def version_path(table_path: str, version: int) -> str:
+    """The folder of one version of a versioned table."""
     return f"{table_path.rstrip('/')}/v={version:09d}"
 
 
