@@ -26,18 +26,10 @@ class ConflictingMessageError(RuntimeError):
     """A message key reappeared in the same block with a different payload."""
 
 
-# Width, in blocks, of the partitions of each publishing run in the sink.
-SINK_BUCKET_BLOCKS = 10_000
-
-
-def _bucket(column: str = "block_number"):
-    return F.floor(F.col(column) / F.lit(SINK_BUCKET_BLOCKS)).cast("bigint")
-
-
-# One publishing run's folder, partitioned by ``block_bucket``; a sink holds one ``run=`` folder per run.
+# One publishing run's folder; a sink holds one ``run=`` folder per run.
 RUN_SCHEMA = (
     "chain_id bigint, block_number bigint, first_log_index bigint, transaction_hash string, "
-    "subject string, message_id string, payload string, block_bucket bigint"
+    "subject string, message_id string, payload string"
 )
 SINK_SCHEMA = RUN_SCHEMA + ", run string"
 
@@ -62,22 +54,23 @@ def publish_messages(
     Raises :class:`ConflictingMessageError` when the sink already holds the
     same (chain, hash) in the same block with a different payload.
 
-    Each run is written partitioned by ``block_bucket`` (blocks divided by
-    ``SINK_BUCKET_BLOCKS``), so the replay check reads only the sink
-    partitions of the range being published. Message ids are computed for the
-    new messages only, after the replay check.
+    Each run's files are sorted by block inside, so the Parquet statistics of
+    their row groups let the replay check of a later run skip everything
+    outside its block range. Message ids are computed for the new messages
+    only, after the replay check.
     """
     spark = transactions.sparkSession
-    records = transactions.where(F.col("block_number").between(start, end)).persist()
+    records = transactions.where(F.col("block_number").between(start, end))
+    sink = _sink(spark, sink_path)
+    if sink is not None:
+        records = records.persist()
     try:
         payloads = records.select(*KEY, "block_number", "first_log_index", payload_of(records).alias("payload"))
-        sink = _sink(spark, sink_path)
         published = []
         if sink is not None:
-            in_range = F.col("block_number").between(start, end) & F.col("block_bucket").between(
-                start // SINK_BUCKET_BLOCKS, end // SINK_BUCKET_BLOCKS
+            earlier = sink.where(F.col("block_number").between(start, end)).select(
+                *KEY, "block_number", F.col("payload").alias("_old_payload")
             )
-            earlier = sink.where(in_range).select(*KEY, "block_number", F.col("payload").alias("_old_payload"))
             conflicts = (
                 payloads.select(*KEY, "block_number", "payload")
                 .join(earlier, [*KEY, "block_number"])
@@ -101,10 +94,10 @@ def publish_messages(
             subject_of(prefix, F.col("transaction_hash")).alias("subject"),
             message_id_of(F.col("chain_id"), F.col("transaction_hash")).alias("message_id"),
             "payload",
-            _bucket().alias("block_bucket"),
         )
         run = f"{sink_path.rstrip('/')}/run={uuid.uuid4().hex}"
-        out.write.mode("error").partitionBy("block_bucket").parquet(run)
+        out.sortWithinPartitions("block_number").write.mode("error").parquet(run)
     finally:
-        records.unpersist()
-    return spark.read.schema(RUN_SCHEMA).parquet(run).select(*catalog.MESSAGE_COLUMNS)
+        if sink is not None:
+            records.unpersist()
+    return spark.read.schema(RUN_SCHEMA).parquet(run)
