@@ -31,8 +31,9 @@ N_SYMBOLS = 1 << SYMBOL_BITS
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-BAND_SPREADS = 8.0
-LEAST_BAND = 0.5
+SPREADS_BELOW = 4.0
+SPREADS_ABOVE = 20.0
+LEAST_SPREAD = 0.2
 
 
 def _symbol(b: int) -> int:
@@ -212,9 +213,10 @@ def judge_quality(
     """(key, counts, base_failed, log_perplexity, kept) for each row of ``documents``.
 
     ``base_failed``: fewer than ``LEAST_WORDS`` words, or more than half of them repeated. Other
-    documents are kept if the logarithm of their perplexity per letter is within their language's band: the median
-    plus or minus ``BAND_SPREADS`` quartile distances, ``LEAST_BAND`` at least. Rows without a
-    language form one of their own. A null or empty text has no words. Other columns are not read.
+    documents are kept if the logarithm of their perplexity per letter is within their language's band around
+    the median. As chance moves short texts more, deviations are multiplied by the root of the number of words; the band
+    reaches ``SPREADS_BELOW`` of their quartile distances down and ``SPREADS_ABOVE`` up, further because good documents
+    may quote other languages. Rows without a language form one of their own. A null or empty text has no words. Other columns are not read.
     """
     ship_package(documents.sparkSession)
     own_language = F.coalesce(F.col(language) if isinstance(language, str) else language, F.lit(""))
@@ -257,17 +259,16 @@ def judge_quality(
         ),
         "text-measures",
     )
+    judged = found.where(~F.col("base_failed"))
+    middles = judged.groupBy("language").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
+    deviation = (F.col("log_perplexity") - F.col("middle")) * F.sqrt("n_words")
     bands = (
-        found.where(~F.col("base_failed"))
-        .groupBy("language")
-        .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("q"))
-        .select(
-            "language",
-            F.col("q")[1].alias("middle"),
-            F.greatest(F.lit(LEAST_BAND), BAND_SPREADS * (F.col("q")[2] - F.col("q")[0])).alias("reach"),
-        )
+        judged.join(middles, "language")
+        .groupBy("language", "middle")
+        .agg(F.percentile_approx(deviation, [0.25, 0.75], 1000).alias("q"))
+        .select("language", "middle", F.greatest(F.lit(LEAST_SPREAD), F.col("q")[1] - F.col("q")[0]).alias("spread"))
     )
-    inside = F.abs(F.col("log_perplexity") - F.col("middle")) <= F.col("reach")
+    inside = deviation.between(-SPREADS_BELOW * F.col("spread"), SPREADS_ABOVE * F.col("spread"))
     return found.join(bands, "language", "left").select(
         F.col("key").alias(key),
         "n_words",
