@@ -16,6 +16,7 @@ pieces of each length, and each looks its place up by length and number.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -40,7 +41,7 @@ class WordEncoder:
     """Token ids of texts, by a tokenizer that never joins what white space parts; known words are looked up.
 
     The tokenizer must ignore the case of ASCII letters, and part a letter from
-    the mark after it. New words go to it in one text, with one of its special tokens between them.
+    the mark after it. New words with other letters go to it in one text, with one of its special tokens between them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,6 +51,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._break_id, special = next(iter(self._tokenizer.get_added_tokens_decoder().items()))
         self._break = special.content
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -60,10 +62,16 @@ class WordEncoder:
         stems = [w.lower() if w.isascii() else w for w in words]
         marks = [s[-1] if s[-1:] in _MARKS and s[-2:-1].isalpha() else "" for s in stems]
         stems = [s[:-1] if mark else s for s, mark in zip(stems, marks)]
-        new = [w for w in {*stems, *marks} if w not in known]
-        for word in [w for w in new if self._break in w]:
-            known[word] = self._ids(word).tobytes()
-        new = [w for w in new if self._break not in w]
+        new = []
+        for word in {*stems, *marks}:
+            if word in known:
+                continue
+            if word.isascii() and word.isalpha():  # one pre-token as it stands, which the model takes directly
+                known[word] = array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
+            elif self._break in word:
+                known[word] = self._ids(word).tobytes()
+            else:
+                new.append(word)
         for start in range(0, len(new), 20_000):
             some = new[start : start + 20_000]
             ids = self._ids(self._break.join(some))
