@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chainlog.llm.text_batches import pieces
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PRETOKENS = 400_000
+KNOWN_PRETOKENS = 200_000
 LONGEST_KNOWN = 64
 
 # Byte b is written as the letter U+0100 + b: none is white space or a mark that the model treats specially.
@@ -33,6 +33,7 @@ def read_ranks(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+@lru_cache(maxsize=1)
 def tokens_by_rank(ranks: bytes) -> list[bytes]:
     """The bytes of each token; ranks must run from 0 without gaps."""
     found = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -59,7 +60,7 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 
 class ByteBpe:
-    """Encodes texts to ids, as little-endian unsigned 32-bit integers, and decodes ids to bytes."""
+    """Encodes texts to ids, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
         import regex
@@ -94,12 +95,9 @@ class ByteBpe:
                 del self._known[x]
         return encoded
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(maxsize=1)
-def _codec(ranks: bytes, pattern: str) -> ByteBpe:
+def _encoder(ranks: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(ranks, pattern)
 
 
@@ -111,21 +109,22 @@ def encode(text: str | Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Co
 
     @F.arrow_udf("binary")
     def encoded(column: pa.Array) -> pa.Array:
-        codec = _codec(ranks, pattern)
+        encoder = _encoder(ranks, pattern)
         out: list[bytes] = []
         for texts, _, _ in pieces(column):
-            out += codec.encode([x or "" for x in texts.to_pylist()])
+            out += encoder.encode([x or "" for x in texts.to_pylist()])
         return pa.array(out, pa.binary())
 
     return encoded.asNondeterministic()(text)  # so that it runs once, however often its result is used
 
 
-def decode(ids: str | Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+def decode(ids: str | Column, ranks: bytes) -> Column:
     """The bytes that ``ids`` stand for; null ids give none."""
 
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
-        codec = _codec(ranks, pattern)
-        return pa.array([codec.decode(x or b"") for x in column.to_pylist()], pa.binary())
+        token = tokens_by_rank(ranks).__getitem__
+        texts = (b"".join(map(token, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in column)
+        return pa.array(texts, pa.binary())
 
     return decoded.asNondeterministic()(ids)

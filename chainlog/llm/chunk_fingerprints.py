@@ -144,9 +144,9 @@ def with_next(documents: DataFrame, key: str, columns: list[str]) -> DataFrame:
         "row", "order", F.xxhash64("row").alias("tie"), F.inline(ranges("order"))
     )
     in_range = Window.partitionBy("range").orderBy("ahead", "order", "tie")
-    following = F.struct(*(F.col("row").getField(c).alias(c) for c in columns))
-    return (
-        dealt.withColumn("next", F.lead(following).over(in_range))
-        .where(~F.col("ahead"))
-        .select(*(F.col("row").getField(c).alias(c) for c in documents.columns if c != "next"), "next")
+    # The whole row leads: a struct made of some columns would be shuffled beside it.
+    found = dealt.select("ahead", "row", F.lead("row").over(in_range).alias("following")).where(~F.col("ahead"))
+    return found.select(
+        *(F.col("row").getField(c).alias(c) for c in documents.columns if c != "next"),
+        F.struct(*(F.col("following").getField(c).alias(c) for c in columns)).alias("next"),
     )

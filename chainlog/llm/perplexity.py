@@ -263,13 +263,14 @@ def judge_quality(
     middles = judged.groupBy("language").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
     deviation = (F.col("log_perplexity") - F.col("middle")) * F.sqrt("n_words")
     bands = (
-        judged.join(middles, "language")
+        judged.join(F.broadcast(middles), "language")
         .groupBy("language", "middle")
         .agg(F.percentile_approx(deviation, [0.25, 0.75], 1000).alias("q"))
         .select("language", "middle", F.greatest(F.lit(LEAST_SPREAD), F.col("q")[1] - F.col("q")[0]).alias("spread"))
     )
     inside = deviation.between(-SPREADS_BELOW * F.col("spread"), SPREADS_ABOVE * F.col("spread"))
-    return found.join(bands, "language", "left").select(
+    # Both small tables have one row per language, like the models that every task already has.
+    return found.join(F.broadcast(bands), "language", "left").select(
         F.col("key").alias(key),
         "n_words",
         "word_chars",

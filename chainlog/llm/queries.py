@@ -78,23 +78,21 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint, that of a half-replaced copy, and how much of it that copy and the next document hold."""
     ship_package(spark)
     documents = _documents(spark, folder, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
-    marked = documents.withColumn("fingerprint", chunk_fingerprints.text_fingerprint("text"))
-    rows = chunk_fingerprints.with_next(marked, "doc_id", ["text", "fingerprint"])
+    rows = chunk_fingerprints.with_next(documents, "doc_id", ["text"])
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
-    edited = rows.select(
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next.text", F.lit(1), half))
+    # Fingerprints are made after rows have met their next ones, so that only texts are shuffled.
+    marked = rows.select("*", edited.alias("edited")).select(
         "doc_id",
         n_chars.cast("bigint").alias("n_chars"),
-        F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next.text", F.lit(1), half)).alias("edited"),
-        "fingerprint",
-        F.col("next.fingerprint").alias("next_fingerprint"),
-    ).withColumn("edited_fingerprint", chunk_fingerprints.text_fingerprint("edited"))
-    return edited.select(
-        "doc_id",
-        "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
+        chunk_fingerprints.text_fingerprint("text").alias("fingerprint"),
+        chunk_fingerprints.text_fingerprint("edited").alias("edited_fingerprint"),
+        chunk_fingerprints.text_fingerprint("next.text").alias("next_fingerprint"),
+    )
+    return marked.select(
+        *marked.columns[:-1],
         chunk_fingerprints.containment("fingerprint", "edited_fingerprint").alias("near_edited"),
         chunk_fingerprints.containment("fingerprint", "next_fingerprint").alias("near_next"),
     )
