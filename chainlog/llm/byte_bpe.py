@@ -10,6 +10,7 @@ Decoding maps ids back to the tokens' bytes.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -78,8 +79,10 @@ class ByteBpe:
         raw = [x.encode() for x in new]
         learned = {x: self._whole[b] for x, b in zip(new, raw) if b in self._whole}
         rest = [(x, b.decode("latin-1").translate(self._letters)) for x, b in zip(new, raw) if b not in self._whole]
-        for (x, _), ids in zip(rest, self._model.encode([letters for _, letters in rest], num_threads=1)):
-            learned[x] = np.array(ids, "<u4").tobytes()
+        for start in range(0, len(rest), 10_000):
+            some = rest[start : start + 10_000]
+            for (x, _), ids in zip(some, self._model.encode([letters for _, letters in some], num_threads=1)):
+                learned[x] = array("I", ids).tobytes()
         return learned
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -118,13 +121,35 @@ def encode(text: str | Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Co
     return encoded.asNondeterministic()(text)  # so that it runs once, however often its result is used
 
 
+def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that ``ids`` stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decode(ids: str | Column, ranks: bytes) -> Column:
-    """The bytes that ``ids`` stand for; null ids give none."""
+    """The bytes that a column of ``ids`` stands for; null ids give none."""
 
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
-        token = tokens_by_rank(ranks).__getitem__
-        texts = (b"".join(map(token, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in column)
-        return pa.array(texts, pa.binary())
+        tokens = tokens_by_rank(ranks)
+        return pa.array((decode_ids(x.as_py() or b"", tokens) for x in column), pa.binary())
 
     return decoded.asNondeterministic()(ids)
+
+
+def round_trip(text: str | Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of the ``ids`` of ``text`` and the bytes ``decoded`` from them.
+
+    One Python process does both, where ``decode`` of ``encode`` would hold a second one beside it.
+    """
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def both(column: pa.Array) -> pa.Array:
+        encoder = _encoder(ranks, pattern)
+        ids: list[bytes] = []
+        for texts, _, _ in pieces(column):
+            ids += encoder.encode([x or "" for x in texts.to_pylist()])
+        decoded = pa.array((decode_ids(x, encoder.tokens) for x in ids), pa.binary())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], names=["ids", "decoded"])
+
+    return both.asNondeterministic()(text)

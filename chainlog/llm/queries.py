@@ -114,12 +114,12 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: digests of its byte-level token ids and of the bytes decoded from them."""
     ship_package(spark)
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = _documents(spark, folder, "doc_id", "text").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return ids.select(
+    trips = _documents(spark, folder, "doc_id", "text").select("doc_id", byte_bpe.round_trip("text", ranks).alias("trip"))
+    return trips.select(
         "doc_id",
-        F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.expr("CAST(octet_length(trip.ids) DIV 4 AS BIGINT)").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

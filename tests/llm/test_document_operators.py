@@ -122,10 +122,11 @@ def test_byte_tokens_equal_tiktoken_and_decode_to_the_text(documents, rows, toke
     ranks = byte_bpe.read_ranks(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
     known = {token: k for k, token in enumerate(byte_bpe.tokens_by_rank(ranks))}
     reference = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=known, special_tokens={})
-    ids = documents.select("doc_id", "text", byte_bpe.encode("text", ranks).alias("ids"))
+    ids = documents.select("text", byte_bpe.encode("text", ranks).alias("ids"), byte_bpe.round_trip("text", ranks).alias("trip"))
     for r in ids.select("*", byte_bpe.decode("ids", ranks).alias("decoded")).collect():
         assert np.frombuffer(r["ids"], "<u4").tolist() == reference.encode_ordinary(r["text"] or "")
-        assert r["decoded"] == (r["text"] or "").encode()
+        assert r["decoded"] == r["trip"]["decoded"] == (r["text"] or "").encode()
+        assert r["trip"]["ids"] == r["ids"]
 
 
 def test_fingerprints_follow_the_texts(documents, rows):
