@@ -33,7 +33,7 @@ END_OF_TEXT = 1
 LENGTH_CLASSES = 128
 PRICING_STEPS = 1500
 RANKS_PER_TASK = 250_000
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 _MARKS = frozenset(".,;:!?")
 
 

@@ -172,20 +172,14 @@ def find_secrets(documents: DataFrame, text: str = "text", rules: tuple[Rule, ..
     return documents.withColumn("secrets", scan.asNondeterministic()(F.col(text)))
 
 
-def redacted(text: str | Column, secrets: str | Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with every stretch that ``secrets`` covers replaced by ``mark``."""
-
-    @F.arrow_udf("string")
-    def cover(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for content, own in zip(texts, spans):
-            content = content.as_py() or ""
-            parts, at = [], 0
-            for span in own.as_py() or ():
-                if span["start"] >= at:
-                    parts += [content[at : span["start"]], mark]
-                at = max(at, span["end"])
-            out.append("".join([*parts, content[at:]]))
-        return pa.array(out, pa.string())
-
-    return cover(text, secrets)
+def redacted(text: str, secrets: str, mark: str = "[SECRET]") -> Column:
+    """Column ``text`` with every stretch that the spans in column ``secrets`` cover replaced by ``mark``."""
+    return F.expr(
+        f"""aggregate({secrets}, struct('' AS done, 0 AS at),
+            (so_far, s) -> struct(
+                IF(s.start >= so_far.at,
+                   concat(so_far.done, substring({text}, so_far.at + 1, int(s.start) - so_far.at), '{mark}'),
+                   so_far.done) AS done,
+                greatest(so_far.at, int(s.end)) AS at),
+            so_far -> concat(so_far.done, substring(coalesce({text}, ''), so_far.at + 1)))"""
+    )
