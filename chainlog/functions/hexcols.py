@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 WORD_DIGITS = 64
 
-BYTES32_PATTERN = r"^0x[0-9a-f]{64}$"
-EVEN_HEX_PATTERN = r"^0x([0-9a-f]{2})*$"
-ADDRESS_PATTERN = r"^0x[0-9a-f]{40}$"
-QUANTITY_PATTERN = r"^0x[0-9a-f]+$"
+BYTES32_PATTERN = r"^0x[0-9a-f]{64}\z"
+EVEN_HEX_PATTERN = r"^0x([0-9a-f]{2})*\z"
+ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
+QUANTITY_PATTERN = r"^0x[0-9a-f]+\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -54,7 +54,7 @@ def hex_quantity(c: str | Column) -> Column:
     Values that do not fit a signed 64-bit integer count as missing.
     """
     text = F.lower(col_(c))
-    digits = F.regexp_replace(F.substring(text, 3, 1 << 20), r"^0+", "")
+    digits = F.regexp_replace(F.substr(text, F.lit(3)), r"^0+", "")
     ok = text.rlike(QUANTITY_PATTERN) & (F.length(digits) <= 16)
     value = F.when(F.length(digits) == 0, F.lit("0")).otherwise(F.conv(digits, 16, 10))
     return F.when(ok, value.try_cast("bigint"))

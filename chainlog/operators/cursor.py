@@ -128,7 +128,7 @@ def chain_lag(cursors: DataFrame, heads: DataFrame, logs: DataFrame) -> DataFram
     )
     seen = logs.groupBy("chain_id").agg(F.max("block_number").alias("_seen"))
     head = F.coalesce(F.col("_observed"), F.col("_seen"))
-    lag = F.greatest(head - F.col("last_block"), F.lit(0))
+    lag = F.when(head.isNotNull(), F.greatest(head - F.col("last_block"), F.lit(0)))
     return (
         cursors.select("chain_id", "last_block")
         .join(bounded_broadcast(latest), "chain_id", "left")

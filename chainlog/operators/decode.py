@@ -53,7 +53,7 @@ def reject_reason(contract: Column) -> Column:
         .when(etype.isNull(), F.lit("unknown_signature"))
         .when(F.size(topics) < 2, F.lit("missing_caller_topic"))
         .when(
-            ~topic1.rlike(hexcols.BYTES32_PATTERN) | ~data.rlike(hexcols.EVEN_HEX_PATTERN),
+            ~F.coalesce(topic1.rlike(hexcols.BYTES32_PATTERN) & data.rlike(hexcols.EVEN_HEX_PATTERN), F.lit(False)),
             F.lit("invalid_hex"),
         )
         .when(F.length(data) - 2 < words * hexcols.WORD_DIGITS, F.lit("short_data"))

@@ -192,7 +192,7 @@ def retain_messages(
         if as_of is None:
             return attempts.select(*columns)
     return attempts.where(
-        F.unix_micros("published_at") > F.unix_micros(F.lit(as_of).cast("timestamp")) - F.lit(max_us)
+        F.col("published_at") > F.timestamp_micros(F.unix_micros(F.lit(as_of).cast("timestamp")) - F.lit(max_us))
     ).select(*columns)
 
 

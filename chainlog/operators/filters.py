@@ -17,7 +17,7 @@ from chainlog.catalog import TOPIC0_HASHES
 def normalized_address(address: str | Column) -> Column:
     """A configured contract address as compared against logs: trimmed, lower case."""
     if isinstance(address, Column):
-        return F.lower(F.trim(address))
+        return F.lower(F.btrim(address, F.lit(" \t\n\x0b\x0c\r")))
     return F.lit(address.strip().lower())
 
 

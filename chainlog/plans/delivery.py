@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlog import catalog
 from chainlog.operators import cursor, delivery
 from chainlog.plans.config import watched_contract
+from chainlog.session import materialize, new_run_dir
+from chainlog.sources.cursors import write_cursor
 from chainlog.sources.tables import read_table
 
 
@@ -24,8 +26,9 @@ def dedup_messages(
 def retain_messages(
     spark: SparkSession, folder: str, as_of=None, max_age: str = catalog.DEFAULT_MAX_AGE
 ) -> DataFrame:
-    """Send attempts younger than the retention age at a given time (default: the latest send)."""
-    return delivery.retain_messages(_t(spark, folder, "publish_attempts"), as_of, max_age)
+    """Write the sink anew without the sends past the retention age at a given time (default: the latest send)."""
+    kept = delivery.retain_messages(_t(spark, folder, "publish_attempts"), as_of, max_age)
+    return materialize(kept, "retained-messages")
 
 
 def pending_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,14 +44,20 @@ def pending_by_range(spark: SparkSession, folder: str) -> DataFrame:
     return cursor.pending_by_range(_t(spark, folder, "block_ranges"), pending)
 
 
-def commit_cursor(spark: SparkSession, folder: str) -> DataFrame:
-    """Per chain, the new durable cursor: end of the last read range before any undelivered message."""
+def commit_cursor(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Per chain, the new cursor: end of the last read range before any undelivered message.
+
+    The cursors that moved are committed to the workspace's cursor table, one row per chain.
+    """
     pending = delivery.pending_messages(
         _t(spark, folder, "publish_attempts"), _t(spark, folder, "delivery_acks"), with_position=False
     )
-    return cursor.commit_cursor(
-        _t(spark, folder, "block_ranges"), pending, _t(spark, folder, "reader_cursors")
-    )
+    stored = _t(spark, folder, "reader_cursors")
+    new = materialize(cursor.commit_cursor(_t(spark, folder, "block_ranges"), pending, stored), "new-cursors")
+    workspace = workspace or new_run_dir(spark, "cursors")
+    for row in new.where("moved").collect():
+        write_cursor(spark, workspace, row.chain_id, row.last_block, stored)
+    return new
 
 
 def resume_logs(

@@ -83,13 +83,14 @@ def dedup_batch(
         previous = version_path(state_path, earlier[-1])
         anchors = spark.read.schema(_STATE_SCHEMA).parquet(f"{previous}/state")
         clock = spark.read.parquet(f"{previous}/clock").first()[0]
+        # Anchor ids are never read, but a null among them would turn the column to floats and alter large ids.
         rows = rows.unionByName(
             anchors.select(
-                F.lit(None).cast("bigint").alias("attempt_id"),
+                F.lit(0).cast("bigint").alias("attempt_id"),
                 "chain_id",
                 "transaction_hash",
-                F.lit(None).cast("bigint").alias("block_number"),
-                F.lit(None).cast("bigint").alias("first_log_index"),
+                F.lit(0).cast("bigint").alias("block_number"),
+                F.lit(0).cast("bigint").alias("first_log_index"),
                 F.lit(None).cast("timestamp").alias("published_at"),
                 "_t",
                 F.lit(True).alias("_anchor"),

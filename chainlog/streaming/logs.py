@@ -91,7 +91,6 @@ def stream_logs_per_window(
     logs: DataFrame,
     result_path: str,
     checkpoint: str,
-    lateness: str = "10 minutes",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Logs per chain and ten-minute window of ingestion time, kept current in ``result_path``.
@@ -99,17 +98,15 @@ def stream_logs_per_window(
     A streaming aggregation keyed by (chain, window) holds the running counts
     and the set of distinct blocks of each open window; the number of blocks a
     chain produces in ten minutes is fixed by its block rate, so that set stays
-    small however many logs a block holds. The watermark on ``ingested_at``
-    lets Spark drop the state of windows older than ``lateness`` behind the
-    newest row. Each micro-batch emits only the windows it changed, and those
+    small however many logs a block holds. Windows never close: a row counts
+    however late it comes, at the price of one state row per chain and ten minutes. Each micro-batch emits only the windows it changed, and those
     rows replace their previous version in the result table.
     """
     incomplete = (
         F.col("block_number").isNull() | F.col("log_index").isNull() | F.col("transaction_hash").isNull()
     )
     counts = (
-        logs.withWatermark("ingested_at", lateness)
-        .groupBy("chain_id", F.window("ingested_at", "10 minutes").alias("_w"))
+        logs.groupBy("chain_id", F.window("ingested_at", "10 minutes").alias("_w"))
         .agg(
             F.count(F.lit(1)).alias("logs"),
             F.count(F.when(incomplete, F.lit(1))).alias("null_metadata"),
