@@ -16,20 +16,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_BLOCKS = 100_000
 
-# A block's buckets of log indexes are numbered block * BLOCK_SHIFT + index // width,
-# so bucket numbers sort like (block, index) and BLOCK_SHIFT of them make one block.
-BLOCK_SHIFT = 1 << 20
 
-
-def block_index_bucket(block: str, index: str, width: int = 1024):
-    """An integer that orders rows by (block, index bucket): ranks inside it stay small."""
-    return (F.col(block) * F.lit(BLOCK_SHIFT) + F.floor(F.col(index) / F.lit(width))).cast("bigint")
+def index_bucket(index: str, width: int = 1024):
+    """The bucket of ``width`` consecutive log indexes that a row falls in: ranks inside it stay small."""
+    return F.floor(F.col(index) / F.lit(width)).cast("bigint")
 
 
 def chain_positions(
     df: DataFrame,
     chain_col: str | list[str],
-    block_col: str,
+    block_col: str | list[str],
     tiebreak: list[str],
     block_position: str | None,
     chain_position: str,
@@ -38,16 +34,19 @@ def chain_positions(
     """Add 1-based ranks by (block, *tiebreak): within the block and within the chain.
 
     ``chain_col`` may name several columns, which together form the group
-    ranked over; ``block_col`` is any integer column the order starts with.
+    ranked over; ``block_col`` is any integer column the order starts with, or
+    several, such as a block and a bucket of its log indexes. Chunks are cut by
+    the first.
     """
     group = [chain_col] if isinstance(chain_col, str) else list(chain_col)
-    in_block = Window.partitionBy(*group, block_col).orderBy(*tiebreak)
+    block = [block_col] if isinstance(block_col, str) else list(block_col)
+    in_block = Window.partitionBy(*group, *block).orderBy(*tiebreak)
     ranked = df.withColumn("_pos_in_block", F.row_number().over(in_block).cast("bigint"))
 
     per_block = (
-        df.groupBy(*group, block_col)
+        df.groupBy(*group, *block)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_chunk", F.floor(F.col(block_col) / F.lit(chunk_blocks)))
+        .withColumn("_chunk", F.floor(F.col(block[0]) / F.lit(chunk_blocks)))
     )
     per_chunk = per_block.groupBy(*group, "_chunk").agg(F.sum("_n").alias("_m"))
     chunk_before = per_chunk.select(
@@ -64,12 +63,12 @@ def chain_positions(
     )
     block_before = per_block.select(
         *group,
-        block_col,
+        *block,
         "_chunk",
         F.coalesce(
             F.sum("_n").over(
                 Window.partitionBy(*group, "_chunk")
-                .orderBy(block_col)
+                .orderBy(*block)
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
@@ -77,10 +76,10 @@ def chain_positions(
     )
     offsets = block_before.join(chunk_before, [*group, "_chunk"]).select(
         *group,
-        block_col,
+        *block,
         (F.col("_chunk_before") + F.col("_block_before")).alias("_before"),
     )
-    out = ranked.join(offsets, [*group, block_col]).withColumn(
+    out = ranked.join(offsets, [*group, *block]).withColumn(
         chain_position, (F.col("_before") + F.col("_pos_in_block")).cast("bigint")
     )
     if block_position:

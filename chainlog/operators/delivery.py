@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlog import catalog
-from chainlog.functions.ranking import BLOCK_SHIFT, DEFAULT_CHUNK_BLOCKS, block_index_bucket, chain_positions
+from chainlog.functions.ranking import chain_positions, index_bucket
 from chainlog.functions.timecols import utc_hour
-from chainlog.session import bounded_broadcast, ship_package
+from chainlog.session import ship_package
 
 MESSAGE_KEY = ["chain_id", "transaction_hash"]
 ATTEMPT_COLUMNS = [
@@ -91,10 +91,6 @@ def accept_in_window(
     return keep, state
 
 
-# A message id with more attempts than this is folded in independent segments.
-HOT_KEY_ATTEMPTS = 1_000_000
-
-
 def _fold_partitions(rows: DataFrame, window_us: int, key: list[str]) -> DataFrame:
     """The duplicate-window fold over ``rows`` grouped by ``key`` (hash-partitioned, sorted, streamed)."""
     ordered = (
@@ -116,6 +112,12 @@ def _fold_partitions(rows: DataFrame, window_us: int, key: list[str]) -> DataFra
     return ordered.mapInPandas(fold, schema)
 
 
+def _join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join on ``keys`` in which null equals null."""
+    other = right.withColumnsRenamed({k: f"_other_{k}" for k in keys})
+    return left.join(other, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]).drop(*[f"_other_{k}" for k in keys])
+
+
 def window_segments(rows: DataFrame, window_us: int) -> DataFrame:
     """``rows`` with ``_seg``: the time of the attempt that starts their independent segment.
 
@@ -135,7 +137,7 @@ def window_segments(rows: DataFrame, window_us: int) -> DataFrame:
     buckets = x.groupBy(*msg, "_b").agg(F.max("_t").alias("_bmax"))
     over_buckets = Window.partitionBy(*msg).orderBy("_b")
     buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(over_buckets))
-    x = x.join(buckets.select(*msg, "_b", "_prev_bmax"), [*msg, "_b"])
+    x = _join_with_nulls(x, buckets.select(*msg, "_b", "_prev_bmax"), [*msg, "_b"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
     x = x.withColumn("_sure", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(window_us)), F.col("_t")))
     x = x.withColumn(
@@ -145,36 +147,23 @@ def window_segments(rows: DataFrame, window_us: int) -> DataFrame:
     last_sure = last_sure.withColumn(
         "_sure_before", F.max("_bsure").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
     )
-    x = x.join(last_sure.select(*msg, "_b", "_sure_before"), [*msg, "_b"])
+    x = _join_with_nulls(x, last_sure.select(*msg, "_b", "_sure_before"), [*msg, "_b"])
     return x.select(*ATTEMPT_COLUMNS, "_t", F.coalesce("_sure_here", "_sure_before").alias("_seg"))
 
 
-def dedup_messages(
-    attempts: DataFrame,
-    window: str = catalog.DEFAULT_DUPLICATE_WINDOW,
-    hot_key_attempts: int = HOT_KEY_ATTEMPTS,
-) -> DataFrame:
+def dedup_messages(attempts: DataFrame, window: str = catalog.DEFAULT_DUPLICATE_WINDOW) -> DataFrame:
     """Attempts the stream keeps under its duplicate window (the rest are dropped repeats).
 
-    Attempts are hash-partitioned by message and sorted inside each partition
-    by (message, published_at, attempt_id); a vectorised pass then streams
-    through each partition carrying only (message, last accepted time). No
-    message's attempts are gathered in memory. A message with more than
-    ``hot_key_attempts`` attempts is first cut into independent segments
-    (:func:`window_segments`) and folded per segment, so its attempts spread
-    over many tasks instead of one.
+    Each message's attempts are cut into independent segments
+    (:func:`window_segments`), so those of a message sent very often spread
+    over many tasks. Segments are hash-partitioned and sorted by
+    (published_at, attempt_id); a vectorised pass then streams through each
+    partition carrying only (segment, last accepted time).
     """
     ship_package(attempts.sparkSession)
     window_us = interval_micros(window)
     rows = attempts.select(*ATTEMPT_COLUMNS, F.unix_micros("published_at").alias("_t"))
-    msg = ["chain_id", "transaction_hash"]
-    hot = rows.groupBy(*msg).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_key_attempts))
-    if hot.isEmpty():
-        return _fold_partitions(rows, window_us, msg)
-    hot_keys = bounded_broadcast(hot.select(*msg))
-    normal = rows.join(hot_keys, msg, "left_anti").withColumn("_seg", F.lit(None).cast("bigint"))
-    segmented = window_segments(rows.join(hot_keys, msg, "left_semi"), window_us)
-    return _fold_partitions(normal.unionByName(segmented), window_us, [*msg, "_seg"])
+    return _fold_partitions(window_segments(rows, window_us), window_us, [*MESSAGE_KEY, "_seg"])
 
 
 def retain_messages(
@@ -225,13 +214,12 @@ def pending_messages(attempts: DataFrame, acks: DataFrame, with_position: bool =
     if not with_position:
         return pending
     return chain_positions(
-        pending.withColumn("_ob", block_index_bucket("block_number", "first_log_index")),
+        pending.withColumn("_ib", index_bucket("first_log_index")),
         "chain_id",
-        "_ob",
+        ["block_number", "_ib"],
         ["first_log_index", "transaction_hash"],
         block_position=None,
         chain_position="position",
-        chunk_blocks=BLOCK_SHIFT * DEFAULT_CHUNK_BLOCKS,
     ).select(*MESSAGE_KEY, "block_number", "first_log_index", "first_attempt_at", "position")
 
 

@@ -12,6 +12,9 @@ restart) carries the same id and the stream can drop the repeat.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,13 +126,40 @@ PAYLOAD_SCHEMA = T.StructType(
 )
 
 
+def _payload_fault(doc: Column) -> Column:
+    """Why a parsed payload is no transaction record; null for a good one."""
+    events = doc["events"]
+    lacks = lambda e, keys: reduce(or_, [e[k].isNull() for k in keys])
+    fields = {t.fields: [o.name for o in catalog.EVENT_TYPES if o.fields == t.fields] for t in catalog.EVENT_TYPES}
+    lacks_own = lambda e: reduce(
+        or_, [e["type"].isin(names) & lacks(e, [catalog.JSON_KEYS[f] for f in own]) for own, names in fields.items()]
+    )
+    return (
+        F.when(doc.isNull() | lacks(doc, PAYLOAD_SCHEMA.names), F.lit("unreadable"))
+        .when((F.size(events) == 0) | F.exists(events, lambda e: e.isNull() | lacks(e, ["logIndex", "caller", "type"])), F.lit("missing_field"))
+        .when(F.exists(events, lambda e: ~e["type"].isin(*catalog.BY_NAME)), F.lit("unknown_type"))
+        .when(F.exists(events, lacks_own), F.lit("missing_field"))
+    )
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The messages that :func:`decode_messages` leaves out, with the ``reason``.
+
+    ``unreadable``: no JSON document with a whole header; ``unknown_type``: an
+    event of no known type; ``missing_field``: no event, or one without a field of its type.
+    """
+    reason = _payload_fault(F.from_json(F.col("payload"), PAYLOAD_SCHEMA))
+    return messages.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Read payloads back into transaction records (the inverse of :func:`encode_messages`).
 
-    ``first_log_index`` is not on the wire; it is restored from the first event.
+    ``first_log_index`` is not on the wire; it is restored from the first
+    event. Payloads that hold no whole record are left to :func:`rejected_messages`.
     """
-    doc = F.from_json(F.col("payload"), PAYLOAD_SCHEMA).alias("doc")
-    parsed = messages.select(doc)
+    parsed = messages.select(F.from_json(F.col("payload"), PAYLOAD_SCHEMA).alias("doc"))
+    parsed = parsed.where(_payload_fault(F.col("doc")).isNull())
     return parsed.select(
         F.col("doc.chainId").alias("chain_id"),
         F.col("doc.transactionHash").alias("transaction_hash"),

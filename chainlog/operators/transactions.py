@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlog import catalog
-from chainlog.functions.ranking import BLOCK_SHIFT, DEFAULT_CHUNK_BLOCKS, block_index_bucket, chain_positions
+from chainlog.functions.ranking import chain_positions, index_bucket
 
 # Fields of one element of a record's ``events`` array. block_number and
 # log_index come first so that sorting the array puts it in chain order; the
@@ -77,7 +77,7 @@ def order_events(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFrame
     earlier buckets, so even a block holding a huge number of logs is ranked
     by many tasks. Repeated logs (equal log index) take consecutive positions.
     """
-    keyed = events.withColumn("_lb", F.floor(F.col("log_index") / F.lit(bucket)).cast("bigint"))
+    keyed = events.withColumn("_lb", index_bucket("log_index", bucket))
     ranked = chain_positions(
         keyed,
         ["chain_id", "block_number"],
@@ -102,22 +102,21 @@ def order_transactions(transactions: DataFrame) -> DataFrame:
     keys = transactions.select("chain_id", "transaction_hash", "block_number", "first_log_index")
     order = ["first_log_index", "transaction_hash"]
     in_block = chain_positions(
-        keys.withColumn("_ib", F.floor(F.col("first_log_index") / F.lit(LOG_INDEX_BUCKET)).cast("bigint")),
+        keys.withColumn("_ib", index_bucket("first_log_index", LOG_INDEX_BUCKET)),
         ["chain_id", "block_number"],
         "_ib",
         order,
         block_position=None,
         chain_position="block_position",
         chunk_blocks=LOG_INDEX_BUCKET,
-    ).drop("_ib")
+    )
     ranked = chain_positions(
-        in_block.withColumn("_ob", block_index_bucket("block_number", "first_log_index", LOG_INDEX_BUCKET)),
+        in_block,
         "chain_id",
-        "_ob",
+        ["block_number", "_ib"],
         order,
         block_position=None,
         chain_position="chain_position",
-        chunk_blocks=BLOCK_SHIFT * DEFAULT_CHUNK_BLOCKS,
     )
     return ranked.select(
         "chain_id",
@@ -162,15 +161,15 @@ def event_positions(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFr
     transaction with a huge number of events is ranked by many tasks and its
     events are never gathered in one place.
     """
-    keyed = events.withColumn("_ob", block_index_bucket("block_number", "log_index", bucket))
+    keyed = events.withColumn("_lb", index_bucket("log_index", bucket))
     ranked = chain_positions(
         keyed,
         ["chain_id", "transaction_hash"],
-        "_ob",
+        ["block_number", "_lb"],
         list(EVENT_ELEMENT_FIELDS),
         block_position=None,
         chain_position="event_position",
-        chunk_blocks=BLOCK_SHIFT,
+        chunk_blocks=1,
     )
     return ranked.select(*events.columns, "event_position")
 

@@ -2,14 +2,17 @@
 
 A run over blocks ``start..end`` of one chain
 
-1. quarantines the logs that do not decode, with their reason (a rerun of the
-   same range replaces its quarantine rather than adding to it);
+1. quarantines the logs that do not decode, with their reason, unless an
+   earlier run did; logs without a block belong to no range, so every run
+   looks at them;
 2. decodes the rest, groups them into transaction records and appends the
    messages not yet sent for that block range to the message sink;
-3. records every fixed-size block range it covered, empty ones included;
+3. records every fixed-size block range it covered, empty ones included, that
+   is not on record yet;
 4. only then advances the chain's durable cursor, so a run that dies before
    the end leaves the cursor where it was and a rerun repeats the range,
-   which the sink's replay check makes harmless.
+   which adds nothing twice. A run that starts past logs nobody has read
+   leaves the cursor before them.
 
 All outputs live under one workspace folder: ``messages/``, ``quarantine/``,
 ``ranges/`` and ``cursors/`` (a versioned table, one committed version per run).
@@ -17,8 +20,6 @@ All outputs live under one workspace folder: ``messages/``, ``quarantine/``,
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,8 @@ from chainlog.operators import decode, delivery, transactions
 from chainlog.operators.publish import publish_messages
 from chainlog.plans.config import default_contract, latest_head, validated_contract
 from chainlog.session import new_run_dir
-from chainlog.sources.cursors import write_cursor
-from chainlog.sources.tables import read_table
-
-
-def _run_folder(path: str) -> str:
-    return f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
+from chainlog.sources.cursors import read_cursors, write_cursor
+from chainlog.sources.tables import path_exists, read_table
 
 
 def ingest_block_range(
@@ -46,35 +43,47 @@ def ingest_block_range(
     prefix: str = catalog.DEFAULT_SUBJECT_PREFIX,
     sent: DataFrame | None = None,
     cursors: DataFrame | None = None,
-    include_unplaced_rejects: bool = False,
 ) -> DataFrame:
     """One ingest run over ``start..end``; returns the messages it appended."""
     spark = logs.sparkSession
-    in_range = F.col("block_number").between(start, end)
-    if include_unplaced_rejects:
-        in_range = in_range | F.col("block_number").isNull()
+    in_range = F.col("block_number").between(start, end) | F.col("block_number").isNull()
     classified = decode.classify_logs(logs.where(in_range), chain_id, contract).persist()
     try:
-        # Rejects of a range replace those of an earlier run over the same range.
         rejected = classified.where(F.col("reason").isNotNull())
-        rejected.write.mode("overwrite").parquet(
-            f"{workspace}/quarantine/chain={chain_id}/range={start}-{end}"
-        )
+        quarantine = f"{workspace}/quarantine"
+        if path_exists(spark, quarantine):
+            # Equal rejected logs are counted, so a log stored twice stays in quarantine twice.
+            rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(quarantine).where(in_range))
+        rejected.write.mode("append").parquet(quarantine)
 
         events = decode.decode_classified(classified).where(F.col("block_number").between(start, end))
         records = transactions.group_transactions(events)
         appended = publish_messages(records, f"{workspace}/messages", start, end, prefix, sent)
+
+        summary = transactions.transaction_summary(events)
+        ranges = transactions.range_summary(summary, chain_id, start, end, catalog.DEFAULT_BATCH_BLOCKS)
+        if path_exists(spark, f"{workspace}/ranges"):
+            read = spark.read.schema(ranges.schema).parquet(f"{workspace}/ranges")
+            ranges = ranges.join(read, ["chain_id", "start_block", "end_block"], "left_anti")
+        ranges.write.mode("append").parquet(f"{workspace}/ranges")
     finally:
         classified.unpersist()
 
-    ranges = transactions.range_summary(records, chain_id, start, end, catalog.DEFAULT_BATCH_BLOCKS)
-    ranges.write.mode("error").parquet(_run_folder(f"{workspace}/ranges"))
-
-    if start <= end:
+    if start <= end and _continues_cursor(logs, read_cursors(spark, workspace, cursors), chain_id, start):
         write_cursor(spark, workspace, chain_id, end, cursors)
     return appended
 
 
+def _continues_cursor(logs: DataFrame, cursors: DataFrame | None, chain_id: int, start: int) -> bool:
+    """Whether no log lies between the chain's cursor and ``start``."""
+    last = None
+    if cursors is not None:
+        last = cursors.where(F.col("chain_id") == chain_id).agg(F.max("last_block")).first()[0]
+    if last is None or start <= last + 1:
+        return True
+    return logs.where((F.col("chain_id") == chain_id) & F.col("block_number").between(last + 1, start - 1)).isEmpty()
+
+
 def _chain_span(logs: DataFrame, chain_id: int) -> tuple[int | None, int | None]:
     return tuple(
         logs.where(F.col("chain_id") == chain_id).agg(F.min("block_number"), F.max("block_number")).first()
@@ -98,7 +107,6 @@ def ingest_logs_batch(
     """
     logs = read_table(spark, folder, "chain_logs")
     contract = validated_contract(spark, folder, contract)
-    whole_span = start is None and end is None
     lo, hi = _chain_span(logs, chain_id)
     start = lo if start is None else start
     end = hi if end is None else end
@@ -115,7 +123,6 @@ def ingest_logs_batch(
         prefix,
         sent=read_table(spark, folder, "publish_attempts"),
         cursors=read_table(spark, folder, "reader_cursors"),
-        include_unplaced_rejects=whole_span,
     )
 
 

@@ -66,10 +66,10 @@ def stream_reject_quarantine(
 def stream_logs(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow the log table up to each chain's latest observed head, normalised."""
     run = new_run_dir(spark, "stream-logs")
-    heads = logs.latest_heads(read_table(spark, folder, "chain_heads"))
+    heads = lambda: logs.latest_heads(read_table(spark, folder, "chain_heads"))
     source = stored_table_stream(spark, folder, "chain_logs", max_files_per_trigger)
-    _finish(logs.stream_logs(source, heads, f"{run}/logs", f"{run}/_checkpoint", ONCE))
-    return spark.read.parquet(f"{run}/logs")
+    _finish(logs.stream_logs(source, heads, run, f"{run}/_checkpoint", ONCE))
+    return logs.followed_logs(spark, run, heads())
 
 
 def stream_event_type_counts(

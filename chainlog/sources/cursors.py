@@ -12,15 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlog.sources.tables import commit_version, committed_versions, version_path
+from chainlog.sources.tables import commit_version, latest_committed, version_path
 
 
 def read_cursors(spark: SparkSession, workspace: str, initial: DataFrame | None = None) -> DataFrame | None:
     """The latest committed cursor table of a workspace, else ``initial``."""
-    versions = committed_versions(spark, f"{workspace}/cursors")
-    if versions:
-        return spark.read.parquet(version_path(f"{workspace}/cursors", versions[-1]))
-    return initial
+    version = latest_committed(spark, f"{workspace}/cursors")
+    return initial if version is None else spark.read.parquet(version_path(f"{workspace}/cursors", version))
 
 
 def write_cursor(
@@ -28,7 +26,6 @@ def write_cursor(
 ) -> None:
     """Commit a new cursor version; the chain's cursor never moves back."""
     table = f"{workspace}/cursors"
-    versions = committed_versions(spark, table)
     previous = read_cursors(spark, workspace, initial)
     now = dt.datetime.now(dt.timezone.utc)
     mine = spark.createDataFrame(
@@ -41,6 +38,6 @@ def write_cursor(
         mine = previous.where(F.col("chain_id") != chain_id).select(
             "chain_id", "last_block", "updated_at"
         ).unionByName(mine)
-    version = (versions[-1] + 1) if versions else 1
+    version = (latest_committed(spark, table) or 0) + 1
     mine.coalesce(1).write.mode("overwrite").parquet(version_path(table, version))
     commit_version(spark, table, version)

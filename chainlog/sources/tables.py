@@ -57,6 +57,27 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(out)
 
 
+def is_committed(spark: SparkSession, table_path: str, version: int) -> bool:
+    """Whether a version of a versioned table was written in full."""
+    return path_exists(spark, f"{version_path(table_path, version)}/{COMMIT_MARKER}")
+
+
+def latest_committed(spark: SparkSession, table_path: str, below: int | None = None) -> int | None:
+    """The highest committed version, if any; with ``below``, the highest one under it.
+
+    A stream writes version after version, so the one just under ``below`` is
+    looked for first and the folder is listed only when it is missing.
+    """
+    if below is not None and is_committed(spark, table_path, below - 1):
+        return below - 1
+    fs, p = _fs_path(spark, table_path)
+    if not fs.exists(p):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    found = sorted((int(n[2:]) for n in names if n.startswith("v=")), reverse=True)
+    return next((v for v in found if (below is None or v < below) and is_committed(spark, table_path, v)), None)
+
+
 def version_path(table_path: str, version: int) -> str:
     """The folder of one version of a versioned table."""
     return f"{table_path.rstrip('/')}/v={version:09d}"

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chainlog import catalog
 from chainlog.operators.delivery import ATTEMPT_COLUMNS, MESSAGE_KEY, accept_in_window, interval_micros
 from chainlog.session import ship_package
-from chainlog.sources.tables import commit_version, committed_versions, path_exists, version_path
+from chainlog.sources.tables import commit_version, is_committed, latest_committed, path_exists, version_path
 from chainlog.streaming.state import apply_batch
 
 _FOLD_SCHEMA = (
@@ -71,16 +71,15 @@ def dedup_batch(
     """Apply the duplicate window to one micro-batch of attempts, continuing from the stored state."""
     spark = batch.sparkSession
     ship_package(spark)
-    versions = committed_versions(spark, state_path)
     target = batch_id + 1
-    if target in versions:
+    if is_committed(spark, state_path, target):
         return
-    earlier = [v for v in versions if v < target]
+    earlier = latest_committed(spark, state_path, below=target)
     window_us, lateness_us = interval_micros(window), interval_micros(lateness)
     rows = batch.select(*ATTEMPT_COLUMNS, F.unix_micros("published_at").alias("_t"), F.lit(False).alias("_anchor"))
     clock = None
-    if earlier:
-        previous = version_path(state_path, earlier[-1])
+    if earlier is not None:
+        previous = version_path(state_path, earlier)
         anchors = spark.read.schema(_STATE_SCHEMA).parquet(f"{previous}/state")
         clock = spark.read.parquet(f"{previous}/clock").first()[0]
         # Anchor ids are never read, but a null among them would turn the column to floats and alter large ids.
@@ -140,7 +139,8 @@ def accepted_attempts(spark: SparkSession, sink: str) -> DataFrame:
     """The attempts accepted so far by a ``dedup_stream`` sink."""
     if not path_exists(spark, sink):
         return spark.createDataFrame([], ", ".join(_FOLD_SCHEMA.split(", ")[:6]))
-    return spark.read.parquet(sink).select(*ATTEMPT_COLUMNS)
+    schema = ", ".join(_FOLD_SCHEMA.split(", ")[:6])
+    return spark.read.schema(schema + ", _batch bigint").parquet(sink).select(*ATTEMPT_COLUMNS)
 
 
 def start_pending_backlog(

@@ -10,7 +10,8 @@ Each micro-batch of raw logs
    as a new version (the batch id); a log that arrives after its transaction
    was published therefore ends up in a newer version of the same message,
    with the same message id;
-4. only then records the chain's cursor (the highest block processed).
+4. only then records the chain's cursor (the highest block read, whether or
+   not its logs were accepted).
 
 Every write of batch ``n`` replaces exactly the partitions tagged ``n``
 (dynamic partition overwrite), and Spark replays an unfinished batch with the
@@ -33,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chainlog import catalog
 from chainlog.operators import decode, transactions
 from chainlog.operators.messages import to_messages
+from chainlog.operators.publish import RUN_SCHEMA
 from chainlog.sources.cursors import write_cursor
 from chainlog.sources.tables import path_exists
 
@@ -69,6 +71,7 @@ def process_batch(
         store_schema = events.schema
         # One file per bucket and batch: the batch's events are routed to their bucket first.
         _write_batch(events.repartition("_bucket"), f"{workspace}/events", ["_bucket", "_batch"])
+        high = batch.where(F.col("chain_id") == chain_id).agg(F.max("block_number")).first()[0]
     finally:
         classified.unpersist()
 
@@ -84,7 +87,6 @@ def process_batch(
     messages = to_messages(records, prefix).withColumn("_batch", F.lit(batch_id))
     _write_batch(messages, f"{workspace}/messages", ["_batch"])
 
-    high = mine.agg(F.max("block_number")).first()[0]
     if high is not None:
         write_cursor(spark, workspace, chain_id, int(high), None)
 
@@ -111,12 +113,8 @@ def current_messages(spark: SparkSession, workspace: str) -> DataFrame:
     """The message sink as readers see it: the latest version of each transaction's message."""
     path = f"{workspace}/messages"
     if not path_exists(spark, path):
-        return spark.createDataFrame(
-            [],
-            "chain_id bigint, block_number bigint, first_log_index bigint, transaction_hash string, "
-            "subject string, message_id string, payload string",
-        )
-    versions = spark.read.parquet(path)
+        return spark.createDataFrame([], RUN_SCHEMA)
+    versions = spark.read.schema(RUN_SCHEMA + ", _batch bigint").parquet(path)
     latest = versions.groupBy(*KEY).agg(
         F.max_by(F.struct(*[c for c in catalog.MESSAGE_COLUMNS if c not in KEY]), "_batch").alias("m")
     )

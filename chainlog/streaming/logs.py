@@ -10,13 +10,17 @@ nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chainlog.catalog import LOG_COLUMNS
 from chainlog.operators import decode
 from chainlog.session import bounded_broadcast
 from chainlog.sources.logs import normalize_logs
+from chainlog.sources.tables import commit_version, is_committed, latest_committed, version_path
 from chainlog.streaming.state import apply_batch
 
 
@@ -58,26 +62,70 @@ def stream_reject_quarantine(
     return _start(decode.rejected_logs(logs, chain_id, contract), sink, checkpoint, trigger, None)
 
 
-def heads_below(logs: DataFrame, heads: DataFrame) -> DataFrame:
-    """Normalised logs at or below their chain's head; chains without a head yield nothing.
+_LOG_SCHEMA = (
+    "chain_id bigint, address string, topics array<string>, data string, block_number bigint, "
+    "log_index bigint, transaction_hash string"
+)
+
+
+def _with_covered(logs: DataFrame, heads: DataFrame) -> DataFrame:
+    """``logs`` with ``_covered``: whether the chain has a head and it has reached the row's block."""
+    known = bounded_broadcast(heads.select("chain_id", F.col("head_block").alias("_head")))
+    covered = F.coalesce(F.col("block_number") <= F.col("_head"), F.lit(False))
+    return logs.join(known, "chain_id", "left").select(*LOG_COLUMNS, covered.alias("_covered"))
+
 
-    ``heads`` is one row per chain (chain_id, head_block); it is a static
-    table joined to every micro-batch by broadcast after a row-count check,
-    so the stream is never shuffled for it.
+def follow_batch(batch: DataFrame, batch_id: int, heads: Callable[[], DataFrame], workspace: str) -> None:
+    """Write the rows of one micro-batch, and of those still waiting, that the heads now cover.
+
+    The rest waits in the next version of ``{workspace}/waiting``. That version
+    is committed last, so a batch that died half-way is written anew in full
+    and one that was finished is left alone.
     """
-    return (
-        normalize_logs(logs)
-        .join(bounded_broadcast(heads.select("chain_id", F.col("head_block").alias("_head"))), "chain_id")
-        .where(F.col("block_number") <= F.col("_head"))
-        .drop("_head")
-    )
+    spark = batch.sparkSession
+    waiting, target = f"{workspace}/waiting", batch_id + 1
+    if is_committed(spark, waiting, target):
+        return
+    rows = normalize_logs(batch).where(F.col("block_number").isNotNull())
+    earlier = latest_committed(spark, waiting, below=target)
+    if earlier is not None:
+        rows = rows.unionByName(spark.read.schema(_LOG_SCHEMA).parquet(version_path(waiting, earlier)))
+    marked = _with_covered(rows, heads()).persist()
+    try:
+        marked.where("_covered").drop("_covered").write.mode("overwrite").parquet(f"{workspace}/logs/batch={batch_id}")
+        marked.where("NOT _covered").drop("_covered").write.mode("overwrite").parquet(version_path(waiting, target))
+        commit_version(spark, waiting, target)
+    finally:
+        marked.unpersist()
 
 
 def stream_logs(
-    logs: DataFrame, heads: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+    logs: DataFrame, heads: Callable[[], DataFrame], workspace: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Follow the log table: normalised logs up to the known chain head, appended to ``sink``."""
-    return _start(heads_below(logs, heads), sink, checkpoint, trigger, None)
+    """Follow the log table: normalised logs up to each chain's head, written below ``workspace``.
+
+    ``heads`` gives one row per chain (chain_id, head_block) and is asked anew
+    for every micro-batch. A log past its chain's head waits until the head
+    has reached it. :func:`followed_logs` reads the result.
+    """
+    writer = logs.writeStream.foreachBatch(lambda batch, n: follow_batch(batch, n, heads, workspace)).option(
+        "checkpointLocation", checkpoint
+    )
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def followed_logs(spark: SparkSession, workspace: str, heads: DataFrame) -> DataFrame:
+    """The logs that :func:`stream_logs` has written, and those waiting that ``heads`` has reached since."""
+    version = latest_committed(spark, f"{workspace}/waiting")
+    if version is None:
+        return spark.createDataFrame([], _LOG_SCHEMA)
+    waiting = spark.read.schema(_LOG_SCHEMA).parquet(version_path(f"{workspace}/waiting", version))
+    written = spark.read.schema(_LOG_SCHEMA + ", batch bigint").parquet(f"{workspace}/logs")
+    return (
+        written.where(F.col("batch") < version)
+        .select(*LOG_COLUMNS)
+        .unionByName(_with_covered(waiting, heads).where("_covered").drop("_covered"))
+    )
 
 
 def latest_heads(heads: DataFrame) -> DataFrame:
@@ -99,8 +147,9 @@ def stream_logs_per_window(
     and the set of distinct blocks of each open window; the number of blocks a
     chain produces in ten minutes is fixed by its block rate, so that set stays
     small however many logs a block holds. Windows never close: a row counts
-    however late it comes, at the price of one state row per chain and ten minutes. Each micro-batch emits only the windows it changed, and those
-    rows replace their previous version in the result table.
+    however late it comes, at the price of one state row per chain and ten
+    minutes. Each micro-batch emits only the windows it changed, and those rows
+    replace their previous version in the result table.
     """
     incomplete = (
         F.col("block_number").isNull() | F.col("log_index").isNull() | F.col("transaction_hash").isNull()

@@ -19,15 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlog.sources.tables import commit_version, committed_versions, version_path
+from chainlog.sources.tables import commit_version, is_committed, latest_committed, version_path
 
 
 def latest_version(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The latest committed version of a result table, or None before the first batch."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.parquet(version_path(table_path, versions[-1]))
+    version = latest_committed(spark, table_path)
+    return None if version is None else spark.read.parquet(version_path(table_path, version))
 
 
 def apply_batch(
@@ -45,16 +43,15 @@ def apply_batch(
     ``changes`` (minus ``deleted``).
     """
     spark = changes.sparkSession
-    versions = committed_versions(spark, table_path)
     target = batch_id + 1
-    if target in versions:
+    if is_committed(spark, table_path, target):
         return False
-    earlier = [v for v in versions if v < target]
+    earlier = latest_committed(spark, table_path, below=target)
     columns = [c for c in changes.columns if c != deleted]
     kept = changes.where(~F.col(deleted)) if deleted else changes
     kept = kept.select(*columns)
-    if earlier:
-        previous = spark.read.parquet(version_path(table_path, earlier[-1]))
+    if earlier is not None:
+        previous = spark.read.parquet(version_path(table_path, earlier))
         unchanged = previous.join(changes.select(*key).distinct(), key, "left_anti")
         table = unchanged.select(*columns).unionByName(kept)
     else:

@@ -45,9 +45,9 @@ def test_ingest_logs_batch_and_its_rerun(spark, folder, tmp_path):
     lo, hi = logs.agg(F.min("block_number"), F.max("block_number")).first()
     ranges = spark.read.parquet(f"{work}/ranges")
     per_run = -(-(hi - lo + 1) // catalog.DEFAULT_BATCH_BLOCKS)
-    assert ranges.count() == 2 * per_run
+    assert ranges.count() == per_run
     _, records = duck_rows(con, sql.TRANSACTION_SUMMARY)
-    assert ranges.agg(F.sum("tx_count")).first()[0] == 2 * len(records)
+    assert ranges.agg(F.sum("tx_count")).first()[0] == len(records)
     cursors = spark.read.parquet(version_path(f"{work}/cursors", committed_versions(spark, f"{work}/cursors")[-1]))
     assert cursors.where(F.col("chain_id") == catalog.DEFAULT_CHAIN_ID).first().last_block == hi
     _, rejected = duck_rows(con, sql.REJECTED_LOGS)
