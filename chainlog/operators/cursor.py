@@ -121,12 +121,18 @@ def chain_lag(cursors: DataFrame, heads: DataFrame, logs: DataFrame) -> DataFram
     """Per cursor: the known head, the processed block, lag in blocks and whether caught up.
 
     The head is the latest observation of the chain (ties: higher head); a
-    chain never observed falls back to its highest stored log block.
+    chain never observed falls back to its highest stored log block. Logs are
+    read only if there is such a chain.
     """
     latest = heads.groupBy("chain_id").agg(
         F.max(F.struct("observed_at", "head_block"))["head_block"].alias("_observed")
     )
-    seen = logs.groupBy("chain_id").agg(F.max("block_number").alias("_seen"))
+    unobserved = cursors.select("chain_id").distinct().join(latest.where(F.col("_observed").isNotNull()), "chain_id", "left_anti")
+    seen = (
+        logs.join(bounded_broadcast(unobserved), "chain_id", "left_semi")
+        .groupBy("chain_id")
+        .agg(F.max("block_number").alias("_seen"))
+    )
     head = F.coalesce(F.col("_observed"), F.col("_seen"))
     lag = F.when(head.isNotNull(), F.greatest(head - F.col("last_block"), F.lit(0)))
     return (

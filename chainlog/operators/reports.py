@@ -3,8 +3,8 @@
 Every report is a grouped aggregation that Spark runs partially on the map
 side before a single exchange on the report's key, so a hot caller, contract
 or block never sends all of its rows through one task; only partial counts
-cross the network. Distinct counts are pre-grouped by their keys for the same
-reason.
+cross the network. Spark plans a distinct count by grouping on the key and the
+counted value first, so those spread over all tasks too.
 """
 
 from __future__ import annotations

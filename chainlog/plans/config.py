@@ -13,28 +13,8 @@ from chainlog import catalog
 from chainlog.sources.tables import read_table
 
 
-# Watched-contract rows already read in this application, keyed by the
-# table file's identity (path, modification time, length), so a changed
-# configuration is read again.
-_WATCHED_ROWS: dict[tuple, tuple] = {}
-
-
-def _table_identity(spark: SparkSession, folder: str, name: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-    return (spark.sparkContext.applicationId, str(path), status.getModificationTime(), status.getLen())
-
-
 def watched_contract(spark: SparkSession, folder: str, contract_id: int = catalog.DEFAULT_CONTRACT_ID):
     """(chain_id, normalised address, start_block) of one watched contract."""
-    key = (_table_identity(spark, folder, "watched_contracts"), contract_id)
-    if key not in _WATCHED_ROWS:
-        _WATCHED_ROWS[key] = _read_watched_contract(spark, folder, contract_id)
-    return _WATCHED_ROWS[key]
-
-
-def _read_watched_contract(spark: SparkSession, folder: str, contract_id: int):
     row = (
         read_table(spark, folder, "watched_contracts")
         .where(F.col("contract_id") == F.lit(contract_id))

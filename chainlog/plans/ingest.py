@@ -195,7 +195,8 @@ def publish_new_messages(
     events = decode.decode_events(read_table(spark, folder, "chain_logs"), chain_id, contract)
     records = transactions.group_transactions(events)
     if start is None or end is None:
-        lo, hi = records.agg(F.min("block_number"), F.max("block_number")).first()
+        headers = transactions.transaction_summary(events)
+        lo, hi = headers.agg(F.min("block_number"), F.max("block_number")).first()
         start = lo if start is None else start
         end = hi if end is None else end
     if start is None or end is None:
