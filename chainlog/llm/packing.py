@@ -44,7 +44,7 @@ class WordEncoder:
     the mark after it. New words with other letters go to it in one text, with one of its special tokens between them.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, known_words: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores run other tasks
         from tokenizers import Tokenizer
 
@@ -53,6 +53,7 @@ class WordEncoder:
         self._break = special.content
         self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._most = known_words
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -86,15 +87,15 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
-        if len(self._known) + len(words) > KNOWN_WORDS:
+        if len(self._known) + len(words) > self._most:
             self._known.clear()
         self._learn([w for w in words if w not in self._known])
         return [b"".join(map(self._known.__getitem__, own)) for own in split]
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str, known_words: int) -> WordEncoder:
+    return WordEncoder(tokenizer_json, known_words)
 
 
 def tokenize(
@@ -104,12 +105,14 @@ def tokenize(
     text: str = "text",
     sequence_tokens: int = SEQUENCE_TOKENS,
     end: int = END_OF_TEXT,
+    known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """(key, piece, start, length, ids): each document's tokens and an ``end`` id, cut where longer than a sequence.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text
     gives one piece with the end id alone. ``tokenizer_path`` is a tokenizers JSON file
-    that the driver reads; its tokens must not span white space.
+    that the driver reads; its tokens must not span white space. Each task remembers the
+    ids of up to ``known_words`` words: more cost memory and save time.
     """
     ship_package(documents.sparkSession)
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -119,7 +122,7 @@ def tokenize(
     def cut(column: pa.Array) -> pa.Array:
         parts, ends = [], [0]
         for texts, _, _ in text_pieces(column):
-            for ids in _encoder(tokenizer_json).encode([x or "" for x in texts.to_pylist()]):
+            for ids in _encoder(tokenizer_json, known_words).encode([x or "" for x in texts.to_pylist()]):
                 ids += last
                 parts += [ids[at : at + size] for at in range(0, len(ids), size)]
                 ends.append(len(parts))

@@ -49,11 +49,11 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its tokens' checksum and its place in a training sequence."""
-    return pack_documents(_documents(spark, folder, "doc_id", "text"))
+    return pack_documents(_documents(spark, folder, "doc_id", "text"), known_words=600_000)
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    pieces = packing.tokenize(documents, tokenizer_file("word_bpe_49k.json"))
+def pack_documents(documents: DataFrame, known_words: int = packing.KNOWN_WORDS) -> DataFrame:
+    pieces = packing.tokenize(documents, tokenizer_file("word_bpe_49k.json"), known_words=known_words)
     narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(materialize(narrow, "pieces"))
 
