@@ -24,7 +24,7 @@ def distinct_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def ranges_holding(ranges: DataFrame, items: DataFrame, bucket_blocks: int = DEFAULT_BUCKET_BLOCKS) -> DataFrame:
-    """Pairs (range, item) with ``start_block <= block_number <= end_block`` on the same chain.
+    """Pairs (range, item) with ``start_block <= block_number <= end_block`` on the same chain, with the columns of both.
 
     A range join done as an equi-join: each range is listed under every
     ``bucket_blocks``-wide bucket it touches, each item under its own bucket,
@@ -33,8 +33,7 @@ def ranges_holding(ranges: DataFrame, items: DataFrame, bucket_blocks: int = DEF
     """
     r = ranges.select(
         F.col("chain_id").alias("_r_chain"),
-        "start_block",
-        "end_block",
+        *(c for c in ranges.columns if c != "chain_id"),
         F.explode(
             F.sequence(
                 F.floor(F.col("start_block") / bucket_blocks), F.floor(F.col("end_block") / bucket_blocks)
@@ -149,18 +148,13 @@ def chain_lag(cursors: DataFrame, heads: DataFrame, logs: DataFrame) -> DataFram
     )
 
 
-def reader_progress(ranges: DataFrame, chunk_blocks: int = DEFAULT_CHUNK_BLOCKS) -> DataFrame:
-    """Per chain: ranges read, span, blocks covered by their union, gaps, overlaps, latest read.
+def with_previous_end(ranges: DataFrame, chunk_blocks: int = DEFAULT_CHUNK_BLOCKS) -> DataFrame:
+    """``ranges`` with ``_prev_end``: the greatest end of the chain's ranges before each, by (start, end); null for the first.
 
-    Ranges are ordered by (start, end). For each range the greatest end of the
-    ranges before it is a running max, computed in two levels (chunks of
-    ``chunk_blocks`` start blocks, then ranges in a chunk) so no window spans
-    a whole chain. A range overlaps when it starts at or below that end; the
-    blocks it adds to the union are those after both its start and that end.
+    The running maximum is computed in two levels (chunks of ``chunk_blocks``
+    start blocks, then ranges in a chunk), so no window spans a whole chain.
     """
-    r = ranges.select("chain_id", "start_block", "end_block", "read_at").withColumn(
-        "_chunk", F.floor(F.col("start_block") / chunk_blocks)
-    )
+    r = ranges.withColumn("_chunk", F.floor(F.col("start_block") / chunk_blocks))
     chunk_max = r.groupBy("chain_id", "_chunk").agg(F.max("end_block").alias("_cmax"))
     before_chunk = chunk_max.select(
         "chain_id",
@@ -173,9 +167,73 @@ def reader_progress(ranges: DataFrame, chunk_blocks: int = DEFAULT_CHUNK_BLOCKS)
         Window.unboundedPreceding, -1
     )
     prev_end = F.greatest(F.col("_prev_chunks"), F.max("end_block").over(in_chunk))
-    per_range = (
+    return (
         r.join(before_chunk, ["chain_id", "_chunk"])
         .withColumn("_prev_end", prev_end)
+        .select(*ranges.columns, "_prev_end")
+    )
+
+
+def unread_stretches(ranges: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(chain_id, from_block, to_block): the longest stretches within ``first..head`` that no range covers.
+
+    ``ranges`` has chain_id, start_block and end_block, in any order, with
+    repeats and overlaps; ``bounds`` has one row per chain: chain_id, first and
+    head. The blocks just outside the bounds count as ranges, so that every
+    stretch lies between two ranges.
+    """
+    edge = lambda block: bounds.select("chain_id", block.alias("start_block"), block.alias("end_block"))
+    known = ranges.join(bounds.select("chain_id"), "chain_id", "left_semi").select("chain_id", "start_block", "end_block")
+    edges = edge(F.col("first") - 1).union(edge(F.col("head") + 1))
+    return (
+        with_previous_end(known.union(edges).distinct())
+        .select("chain_id", (F.col("_prev_end") + 1).alias("from_block"), (F.col("start_block") - 1).alias("to_block"))
+        .where("from_block <= to_block")
+        .join(bounds, "chain_id")
+        .where("from_block >= first AND to_block <= head")
+        .select("chain_id", "from_block", "to_block")
+    )
+
+
+def find_unread_blocks(
+    ranges: DataFrame, requests: DataFrame, heads: DataFrame, watched: DataFrame, cursors: DataFrame
+) -> DataFrame:
+    """Stretches of blocks up to each chain's greatest head that nobody has read.
+
+    ``ranges`` are those the reader recorded; ``requests`` are the ranges asked of
+    a node (chain_id, from_block, to_block), with ``good`` true where the answer
+    was readable. A chain is looked at from the first block that any of them or
+    a watched contract names. ``skipped`` marks stretches that begin at or
+    below the chain's cursor, which a resumed reader would never read.
+    """
+    asked = requests.select("chain_id", F.col("from_block").alias("start_block"), F.col("to_block").alias("end_block"), "good")
+    starts = [t.groupBy("chain_id").agg(F.min("start_block").alias("first")) for t in (ranges, asked, watched)]
+    first = starts[0].union(starts[1]).union(starts[2]).groupBy("chain_id").agg(F.min("first").alias("first"))
+    head = heads.groupBy("chain_id").agg(F.max("head_block").alias("head"))
+    read = ranges.select("chain_id", "start_block", "end_block").union(asked.where("good").drop("good"))
+    last = cursors.groupBy("chain_id").agg(F.max("last_block").alias("_last"))
+    return (
+        unread_stretches(read, first.join(head, "chain_id"))
+        .join(last, "chain_id", "left")
+        .select(
+            "chain_id",
+            "from_block",
+            "to_block",
+            (F.col("to_block") - F.col("from_block") + 1).alias("blocks"),
+            F.coalesce(F.col("from_block") <= F.col("_last"), F.lit(False)).alias("skipped"),
+        )
+    )
+
+
+def reader_progress(ranges: DataFrame, chunk_blocks: int = DEFAULT_CHUNK_BLOCKS) -> DataFrame:
+    """Per chain: ranges read, span, blocks covered by their union, gaps, overlaps, latest read.
+
+    A range overlaps when it starts at or below the greatest end of the ranges
+    before it; the blocks it adds to the union are those after both its start
+    and that end.
+    """
+    per_range = (
+        with_previous_end(ranges.select("chain_id", "start_block", "end_block", "read_at"), chunk_blocks)
         .select(
             "chain_id",
             "start_block",

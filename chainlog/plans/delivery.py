@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlog import catalog
-from chainlog.operators import cursor, delivery
+from chainlog.operators import audit, cursor, delivery
+from chainlog.operators.decode import watched_events
 from chainlog.plans.config import watched_contract
 from chainlog.session import materialize, new_run_dir
 from chainlog.sources.cursors import write_cursor
+from chainlog.sources.replies import read_replies
 from chainlog.sources.tables import read_table
 
 
@@ -89,3 +91,24 @@ def reader_progress(spark: SparkSession, folder: str) -> DataFrame:
 def ack_latency_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per chain and hour of first send: messages, acknowledged, repeats, p50 and p95 latency."""
     return delivery.ack_latency_by_hour(_t(spark, folder, "publish_attempts"), _t(spark, folder, "delivery_acks"))
+
+
+def find_unread_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of blocks up to each chain's head that no reader and no answered node request has read."""
+    return cursor.find_unread_blocks(
+        _t(spark, folder, "block_ranges"),
+        read_replies(_t(spark, folder, "node_replies")),
+        _t(spark, folder, "chain_heads"),
+        _t(spark, folder, "watched_contracts"),
+        _t(spark, folder, "reader_cursors"),
+    )
+
+
+def audit_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction of the watched contracts against what was sent and acknowledged."""
+    return audit.audit_delivery(
+        watched_events(_t(spark, folder, "chain_logs"), _t(spark, folder, "watched_contracts")),
+        _t(spark, folder, "block_ranges"),
+        _t(spark, folder, "publish_attempts"),
+        _t(spark, folder, "delivery_acks"),
+    )

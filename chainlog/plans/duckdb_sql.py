@@ -744,3 +744,127 @@ MESSAGE_IDS_WITH_KECCAK = _RECORD_ROWS + """
 SELECT chain_id, transaction_hash, keccak256(CAST(chain_id AS VARCHAR) || ':' || transaction_hash) AS message_id
 FROM records
 """
+
+# Answers of chain nodes. The statements below list blocks one by one where the jobs work on ranges.
+_REPLIES = """
+parsed AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM node_replies
+),
+good AS (
+    SELECT chain_id, from_block, to_block, received_at, reply_id, json_extract(j, '$.result[*]') AS logs
+    FROM parsed
+    WHERE status = 200 AND json_type(j, '$.result') = 'ARRAY' AND coalesce(json_type(j, '$.error'), 'NULL') = 'NULL'
+      AND len(list_filter(json_extract(j, '$.result[*]'), lambda l:
+              json_type(l, '$.address') IS DISTINCT FROM 'VARCHAR' OR json_type(l, '$.data') IS DISTINCT FROM 'VARCHAR'
+              OR json_type(l, '$.topics') IS DISTINCT FROM 'ARRAY')) = 0
+),
+fetched AS (
+    SELECT chain_id, reply_id,
+        lower(json_extract_string(l, '$.address')) AS address,
+        list_transform(json_extract_string(l, '$.topics[*]'), lambda t: lower(t)) AS topics,
+        lower(json_extract_string(l, '$.data')) AS data,
+        try_cast(lower(json_extract_string(l, '$.blockNumber')) AS BIGINT) AS block_number,
+        try_cast(lower(json_extract_string(l, '$.logIndex')) AS BIGINT) AS log_index,
+        lower(json_extract_string(l, '$.transactionHash')) AS transaction_hash
+    FROM (SELECT chain_id, reply_id, unnest(logs) AS l FROM good)
+),
+first_of_range AS (
+    SELECT arg_min(reply_id, (received_at, reply_id)) AS reply_id FROM good GROUP BY chain_id, from_block, to_block
+),
+answered AS (
+    SELECT chain_id, block, arg_min(reply_id, (received_at, reply_id)) AS reply_id
+    FROM (SELECT *, unnest(range(from_block, to_block + 1)) AS block FROM good) GROUP BY chain_id, block
+)"""
+
+_RAW_LOG = "chain_id, address, topics, data, block_number, log_index, transaction_hash"
+
+FETCH_LOGS = "WITH " + _REPLIES + f" SELECT {_RAW_LOG} FROM fetched JOIN first_of_range USING (reply_id)"
+
+FOLLOW_NODE_LOGS = "WITH " + _REPLIES + f""",
+wanted AS (
+    SELECT chain_id, head, unnest(range(first, head + 1)) AS block
+    FROM (SELECT chain_id, min(from_block) AS first FROM node_replies GROUP BY 1)
+    JOIN (SELECT chain_id, max(head_block) AS head FROM chain_heads GROUP BY 1) USING (chain_id)
+),
+reached AS (
+    SELECT chain_id, coalesce(min(block) FILTER (WHERE reply_id IS NULL) - 1, max(head)) AS last
+    FROM wanted LEFT JOIN answered USING (chain_id, block) GROUP BY chain_id
+)
+SELECT {_RAW_LOG}
+FROM fetched f
+WHERE EXISTS (SELECT 1 FROM answered a WHERE a.chain_id = f.chain_id AND a.block = f.block_number AND a.reply_id = f.reply_id)
+  AND block_number BETWEEN (SELECT min(from_block) FROM node_replies n WHERE n.chain_id = f.chain_id)
+                       AND (SELECT last FROM reached r WHERE r.chain_id = f.chain_id)
+"""
+
+FIND_UNREAD_BLOCKS = "WITH " + _REPLIES + """,
+firsts AS (
+    SELECT chain_id, min(b) AS first
+    FROM (SELECT chain_id, start_block AS b FROM watched_contracts UNION ALL
+          SELECT chain_id, start_block FROM block_ranges UNION ALL SELECT chain_id, from_block FROM node_replies)
+    GROUP BY 1
+),
+unread AS (
+    SELECT chain_id, unnest(range(first, head + 1)) AS block
+    FROM firsts JOIN (SELECT chain_id, max(head_block) AS head FROM chain_heads GROUP BY 1) USING (chain_id)
+    EXCEPT SELECT chain_id, block FROM answered
+    EXCEPT SELECT chain_id, unnest(range(start_block, end_block + 1)) FROM block_ranges
+),
+stretches AS (
+    SELECT chain_id, min(block) AS from_block, max(block) AS to_block
+    FROM (SELECT *, block - row_number() OVER (PARTITION BY chain_id ORDER BY block) AS island FROM unread)
+    GROUP BY chain_id, island
+)
+SELECT chain_id, from_block, to_block, to_block - from_block + 1 AS blocks,
+       coalesce(from_block <= (SELECT max(last_block) FROM reader_cursors c WHERE c.chain_id = s.chain_id), false) AS skipped
+FROM stretches s
+"""
+
+BUILD_LOG_ARCHIVE = "WITH " + _RPC_LINES + "," + _REPLIES + f""",
+stored AS (
+    SELECT chain_id, lower(address) AS address, list_transform(topics, lambda t: lower(t)) AS topics, lower(data) AS data,
+           block_number, log_index, lower(transaction_hash) AS transaction_hash
+    FROM chain_logs
+    UNION ALL
+    SELECT chain_id, lower(json_extract_string(ok_json, '$.address')),
+           list_transform(json_extract_string(ok_json, '$.topics[*]'), lambda t: lower(t)),
+           lower(json_extract_string(ok_json, '$.data')), block_number, log_index,
+           lower(json_extract_string(ok_json, '$.transactionHash'))
+    FROM q WHERE reason IS NULL
+    UNION ALL
+    SELECT {_RAW_LOG} FROM fetched JOIN first_of_range USING (reply_id)
+),
+once AS (
+    SELECT {_RAW_LOG}, count(*) AS copies FROM stored
+    WHERE block_number IS NOT NULL AND log_index IS NOT NULL AND transaction_hash IS NOT NULL GROUP BY ALL
+)
+SELECT *, count(*) OVER (PARTITION BY chain_id, block_number, log_index) > 1 AS contested FROM once
+"""
+
+AUDIT_DELIVERY = _WATCHED_ONCE + """,
+e AS (
+    SELECT chain_id, transaction_hash, count(*) AS events, min((block_number, log_index)) AS header FROM events GROUP BY 1, 2
+),
+a AS (
+    SELECT chain_id, lower(transaction_hash) AS transaction_hash, count(*) AS attempts,
+           arg_min((block_number, first_log_index), (published_at, attempt_id)) AS header
+    FROM publish_attempts GROUP BY 1, 2
+),
+t AS (
+    SELECT coalesce(e.chain_id, a.chain_id) AS chain_id, coalesce(e.transaction_hash, a.transaction_hash) AS transaction_hash,
+           CASE WHEN events IS NULL THEN a.header[1] ELSE e.header[1] END AS block_number,
+           coalesce(events, 0) AS events, coalesce(attempts, 0) AS attempts,
+           CASE WHEN events IS NOT NULL AND attempts IS NOT NULL
+                THEN e.header[1] = a.header[1] AND e.header[2] = a.header[2] END AS header_matches
+    FROM e FULL JOIN a ON e.chain_id = a.chain_id AND e.transaction_hash = a.transaction_hash
+),
+blocks AS (SELECT DISTINCT chain_id, unnest(range(start_block, end_block + 1)) AS block_number FROM block_ranges),
+acked AS (SELECT DISTINCT chain_id, lower(transaction_hash) AS transaction_hash, true AS acked FROM delivery_acks)
+SELECT t.*, CASE WHEN events = 0 THEN 'unexpected'
+                 WHEN attempts > 0 AND acked THEN 'delivered'
+                 WHEN attempts > 0 THEN 'unacknowledged'
+                 WHEN b.block_number IS NULL THEN 'unread'
+                 ELSE 'missing' END AS status
+FROM t LEFT JOIN acked USING (chain_id, transaction_hash)
+LEFT JOIN blocks b ON b.chain_id = t.chain_id AND b.block_number = t.block_number
+"""

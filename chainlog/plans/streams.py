@@ -11,13 +11,14 @@ tables that keep growing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlog import catalog
 from chainlog.operators import decode
 from chainlog.plans.config import default_contract, validated_contract
 from chainlog.session import new_run_dir
 from chainlog.sources.tables import read_table
-from chainlog.streaming import counts, delivery, ingest, logs
+from chainlog.streaming import counts, delivery, ingest, logs, replies
 from chainlog.streaming.sources import stored_table_stream
 from chainlog.streaming.state import latest_version
 
@@ -72,6 +73,20 @@ def stream_logs(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return logs.followed_logs(spark, run, heads())
 
 
+def follow_node_logs(
+    spark: SparkSession, folder: str, starts: DataFrame | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Follow the recorded node replies up to each chain's head, from ``starts`` or the first block asked for."""
+    run = new_run_dir(spark, "follow-node")
+    heads = lambda: read_table(spark, folder, "chain_heads").select("chain_id", "head_block")
+    if starts is None:
+        requests = read_table(spark, folder, "node_replies")
+        starts = requests.groupBy("chain_id").agg(F.min("from_block").alias("start_block"))
+    source = stored_table_stream(spark, folder, "node_replies", max_files_per_trigger)
+    _finish(replies.follow_node_logs(source, starts, heads, run, f"{run}/_checkpoint", ONCE))
+    return replies.followed_node_logs(spark, run, heads())
+
+
 def stream_event_type_counts(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -149,6 +164,7 @@ __all__ = [
     "stream_decode_events",
     "stream_reject_quarantine",
     "stream_logs",
+    "follow_node_logs",
     "stream_event_type_counts",
     "stream_logs_per_window",
     "dedup_stream",

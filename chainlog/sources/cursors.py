@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlog.sources.tables import commit_version, latest_committed, version_path
+from chainlog.sources.tables import latest_committed, version_path, write_version
 
 
 def read_cursors(spark: SparkSession, workspace: str, initial: DataFrame | None = None) -> DataFrame | None:
@@ -38,6 +38,4 @@ def write_cursor(
         mine = previous.where(F.col("chain_id") != chain_id).select(
             "chain_id", "last_block", "updated_at"
         ).unionByName(mine)
-    version = (latest_committed(spark, table) or 0) + 1
-    mine.coalesce(1).write.mode("overwrite").parquet(version_path(table, version))
-    commit_version(spark, table, version)
+    write_version(mine.coalesce(1), table)

@@ -2,7 +2,7 @@
 
 Each line is parsed once into Spark's VARIANT type with ``try_parse_json``
 (unreadable text gives null instead of failing the job), its shape is checked
-with ``schema_of_variant``, and fields are read with typed ``variant_get``.
+with ``schema_of_variant``, and fields are read with typed ``try_variant_get``.
 Quantities such as ``blockNumber`` arrive as hex text (``"0x3bf9bc"``) and are
 converted in the JVM. Lines that are not a JSON object with a string
 ``address``, a string ``data`` and an array of string ``topics`` go to
@@ -12,10 +12,10 @@ repeats an earlier line or is flagged ``removed``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlog.functions.hexcols import hex_quantity
+from chainlog.functions.hexcols import hex_quantity, lower_topics
 
 RAW_LOG_COLUMNS = (
     "line_id",
@@ -29,43 +29,49 @@ RAW_LOG_COLUMNS = (
 )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its parsed fields and a quarantine ``reason`` (null when readable)."""
-    parsed = lines.withColumn("_v", F.expr("try_parse_json(log_json)"))
-    kind = F.expr("schema_of_variant(_v)")
-    address_kind = F.expr("schema_of_variant(variant_get(_v, '$.address'))")
-    data_kind = F.expr("schema_of_variant(variant_get(_v, '$.data'))")
-    topics_kind = F.expr("schema_of_variant(variant_get(_v, '$.topics'))")
-    topics_are_text = F.expr(
-        "forall(try_variant_get(_v, '$.topics', 'array<variant>'), t -> schema_of_variant(t) = 'STRING')"
+def _kind(log: Column, path: str) -> Column:
+    """The type of a field of a JSON value, as ``schema_of_variant`` names it; empty when there is none."""
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(log, path, "variant")), F.lit(""))
+
+
+def log_problem(log: Column) -> Column:
+    """Why a parsed JSON value is not a log object; null when it is one."""
+    topics_are_text = F.forall(
+        F.try_variant_get(log, "$.topics", "array<variant>"), lambda t: F.schema_of_variant(t) == "STRING"
     )
-    reason = (
-        F.when(F.col("_v").isNull(), F.lit("invalid_json"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_an_object"))
-        .when(F.coalesce(address_kind, F.lit("")) != "STRING", F.lit("bad_address"))
-        .when(~F.coalesce(topics_kind, F.lit("")).startswith("ARRAY"), F.lit("bad_topics"))
+    return (
+        F.when(~_kind(log, "$").startswith("OBJECT"), F.lit("not_an_object"))
+        .when(_kind(log, "$.address") != "STRING", F.lit("bad_address"))
         .when(~F.coalesce(topics_are_text, F.lit(False)), F.lit("bad_topics"))
-        .when(F.coalesce(data_kind, F.lit("")) != "STRING", F.lit("bad_data"))
-    )
-    removed_kind = F.expr("schema_of_variant(variant_get(_v, '$.removed'))")
-    removed = (removed_kind == "BOOLEAN") & F.coalesce(
-        F.expr("try_variant_get(_v, '$.removed', 'boolean')"), F.lit(False)
+        .when(_kind(log, "$.data") != "STRING", F.lit("bad_data"))
     )
-    return parsed.select(
+
+
+def log_fields(log: Column) -> list[Column]:
+    """The typed raw-log columns of a parsed log object, hex in lower case."""
+    text = lambda name: F.try_variant_get(log, f"$.{name}", "string")
+    return [
+        F.lower(text("address")).alias("address"),
+        lower_topics(F.try_variant_get(log, "$.topics", "array<string>")).alias("topics"),
+        F.lower(text("data")).alias("data"),
+        hex_quantity(text("blockNumber")).alias("block_number"),
+        hex_quantity(text("logIndex")).alias("log_index"),
+        F.lower(text("transactionHash")).alias("transaction_hash"),
+    ]
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its parsed fields and a quarantine ``reason`` (null when readable)."""
+    log = F.col("_v")
+    removed = (_kind(log, "$.removed") == "BOOLEAN") & F.try_variant_get(log, "$.removed", "boolean")
+    return lines.withColumn("_v", F.try_parse_json("log_json")).select(
         "line_id",
         "response_id",
         "chain_id",
         "fetched_at",
         "log_json",
-        reason.alias("reason"),
-        F.lower(F.expr("try_variant_get(_v, '$.address', 'string')")).alias("address"),
-        F.transform(
-            F.expr("try_variant_get(_v, '$.topics', 'array<string>')"), lambda t: F.lower(t)
-        ).alias("topics"),
-        F.lower(F.expr("try_variant_get(_v, '$.data', 'string')")).alias("data"),
-        hex_quantity(F.expr("try_variant_get(_v, '$.blockNumber', 'string')")).alias("block_number"),
-        hex_quantity(F.expr("try_variant_get(_v, '$.logIndex', 'string')")).alias("log_index"),
-        F.lower(F.expr("try_variant_get(_v, '$.transactionHash', 'string')")).alias("transaction_hash"),
+        F.when(log.isNull(), F.lit("invalid_json")).otherwise(log_problem(log)).alias("reason"),
+        *log_fields(log),
         F.coalesce(removed, F.lit(False)).alias("removed"),
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "chain_logs",
     "rpc_log_json",
+    "node_replies",
     "publish_attempts",
     "delivery_acks",
     "block_ranges",
@@ -87,3 +88,12 @@ def commit_version(spark: SparkSession, table_path: str, version: int) -> None:
     """Mark a fully written version as committed (the last step of a write)."""
     fs, p = _fs_path(spark, version_path(table_path, version) + "/" + COMMIT_MARKER)
     fs.create(p, True).close()
+
+
+def write_version(table: DataFrame, table_path: str) -> DataFrame:
+    """Write ``table`` as the next version of a versioned table and commit it; earlier versions stay."""
+    spark = table.sparkSession
+    version = (latest_committed(spark, table_path) or 0) + 1
+    table.write.mode("overwrite").parquet(version_path(table_path, version))
+    commit_version(spark, table_path, version)
+    return spark.read.parquet(version_path(table_path, version))

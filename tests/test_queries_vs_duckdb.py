@@ -58,6 +58,11 @@ CASES = {
     "ack_latency_by_hour": (delivery.ack_latency_by_hour, sql.ACK_LATENCY_BY_HOUR),
     "backfill_rpc_json": (sources.backfill_rpc_json, sql.BACKFILL_RPC_JSON),
     "rpc_backfill_report": (sources.rpc_backfill_report, sql.RPC_BACKFILL_REPORT),
+    "fetch_logs": (sources.fetch_logs, sql.FETCH_LOGS),
+    "build_log_archive": (sources.build_log_archive, sql.BUILD_LOG_ARCHIVE),
+    "find_unread_blocks": (delivery.find_unread_blocks, sql.FIND_UNREAD_BLOCKS),
+    "audit_delivery": (delivery.audit_delivery, sql.AUDIT_DELIVERY),
+    "follow_node_logs": (streams.follow_node_logs, sql.FOLLOW_NODE_LOGS),
     "merge_delivery_state": (ingest.merge_delivery_state, sql.MERGE_DELIVERY_STATE),
     "stream_decode_events": (streams.stream_decode_events, sql.STREAM_DECODE_EVENTS),
     "stream_reject_quarantine": (streams.stream_reject_quarantine, sql.STREAM_REJECT_QUARANTINE),
