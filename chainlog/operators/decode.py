@@ -135,6 +135,11 @@ def decode_classified(classified: DataFrame, extra: tuple[str, ...] = ()) -> Dat
     return classified.where(F.col("reason").isNull()).select(*_decoded_projection(extra))
 
 
+def decode_as_far_as_possible(classified: DataFrame) -> DataFrame:
+    """Every row with its ``reason`` and the event columns; those of a rejected row, but for its chain and block, mean nothing."""
+    return classified.select(*_decoded_projection(("reason",)))
+
+
 def watched_logs(logs: DataFrame, watched: DataFrame, with_contract: bool = False) -> DataFrame:
     """Logs of any watched contract, with ``reason`` computed against that contract.
 

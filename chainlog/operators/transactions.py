@@ -10,7 +10,7 @@ list is sorted in place; no global sort runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlog import catalog
@@ -28,16 +28,14 @@ RECORD_EVENT_FIELDS = EVENT_ELEMENT_FIELDS[1:]
 LOG_INDEX_BUCKET = 1024
 
 
-def group_transactions(events: DataFrame) -> DataFrame:
-    """One record per (chain_id, transaction_hash) with its events in chain order.
-
-    Columns: chain_id, transaction_hash, block_number, first_log_index, caller,
-    events (array of structs in ``RECORD_EVENT_FIELDS`` order).
-    """
+def event_list(accepted: Column | None = None) -> Column:
+    """An aggregate of a transaction's events, in chain order; with ``accepted``, of those rows alone."""
     element = F.struct(*[F.col(c) for c in EVENT_ELEMENT_FIELDS])
-    grouped = events.groupBy("chain_id", "transaction_hash").agg(
-        F.array_sort(F.collect_list(element)).alias("_sorted")
-    )
+    return F.array_sort(F.collect_list(element if accepted is None else F.when(accepted, element))).alias("_sorted")
+
+
+def records_of(grouped: DataFrame) -> DataFrame:
+    """Transaction records from rows of (chain_id, transaction_hash) and their :func:`event_list`."""
     first = F.col("_sorted")[0]
     return grouped.select(
         "chain_id",
@@ -49,6 +47,15 @@ def group_transactions(events: DataFrame) -> DataFrame:
     )
 
 
+def group_transactions(events: DataFrame) -> DataFrame:
+    """One record per (chain_id, transaction_hash) with its events in chain order.
+
+    Columns: chain_id, transaction_hash, block_number, first_log_index, caller,
+    events (array of structs in ``RECORD_EVENT_FIELDS`` order).
+    """
+    return records_of(events.groupBy("chain_id", "transaction_hash").agg(event_list()))
+
+
 def transaction_summary(events: DataFrame) -> DataFrame:
     """The record header and event count, without building the event list.
 

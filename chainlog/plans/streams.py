@@ -156,7 +156,7 @@ def ingest_logs_stream(
     contract = validated_contract(spark, folder, contract)
     run = new_run_dir(spark, "stream-ingest")
     source = stored_table_stream(spark, folder, "chain_logs", max_files_per_trigger)
-    _finish(ingest.start_ingest_stream(source, run, f"{run}/_checkpoint", chain_id, contract, prefix, ONCE))
+    _finish(*ingest.start_ingest_stream(source, run, f"{run}/_checkpoint", chain_id, contract, prefix, ONCE))
     return ingest.current_messages(spark, run)
 
 

@@ -1,28 +1,18 @@
 """The continuous, restartable ingest: follow the log table and keep the message sink current.
 
-Each micro-batch of raw logs
-
-1. writes the logs that do not decode, with their reason, to the quarantine;
-2. adds its decoded events to an event store partitioned by a hash bucket
-   of the transaction key;
-3. rebuilds the message of every transaction the batch touched from all of
-   that transaction's stored events, and writes those messages to the sink
-   as a new version (the batch id); a log that arrives after its transaction
-   was published therefore ends up in a newer version of the same message,
-   with the same message id;
-4. only then records the chain's cursor (the highest block read, whether or
-   not its logs were accepted).
-
-Every write of batch ``n`` replaces exactly the partitions tagged ``n``
-(dynamic partition overwrite), and Spark replays an unfinished batch with the
-same id and the same input after a restart, so a crash at any point, even
-between the message write and the progress commit, leaves one copy of every
-message version. Readers of the sink take each message's latest version.
-
-Rebuilding a touched transaction reads only the event-store buckets of the
-transactions the batch touched, selected by the join on the bucket column
-through dynamic partition pruning; the bucket depends on the transaction key
-alone, so a transaction's events are found wherever its blocks lie.
+Spark's state store holds the events of every transaction seen. A micro-batch
+of raw logs adds to it and gives out just the transactions it changed; their
+messages go to the sink as a new version (the batch id). A log that arrives
+after its transaction was published therefore ends up in a newer version of the
+same message, with the same message id, and no earlier output is read again.
+Only then is the chain's cursor recorded: the highest block read, whether or
+not its logs were accepted. A second query writes the logs that do not decode,
+with their reason, to the quarantine.
+
+Each write of batch ``n`` replaces exactly the messages tagged ``n``, and Spark
+replays an unfinished batch with the same id, input and state after a restart,
+so a crash at any point leaves one copy of every message version. Readers of
+the sink take each message's latest version.
 """
 
 from __future__ import annotations
@@ -32,63 +22,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainlog import catalog
-from chainlog.operators import decode, transactions
+from chainlog.operators import decode
 from chainlog.operators.messages import to_messages
 from chainlog.operators.publish import RUN_SCHEMA
+from chainlog.operators.transactions import event_list, records_of
 from chainlog.sources.cursors import write_cursor
 from chainlog.sources.tables import path_exists
+from chainlog.streaming.logs import stream_reject_quarantine
 
-HASH_BUCKETS = 64
 KEY = ["chain_id", "transaction_hash"]
 
 
-def _bucket():
-    return F.pmod(F.xxhash64(*[F.col(c) for c in KEY]), F.lit(HASH_BUCKETS)).cast("int")
+def transaction_events(logs: DataFrame, chain_id: int, contract: str) -> DataFrame:
+    """The event list of each transaction of one contract, and ``high``, the highest block among its logs.
 
-
-def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    Rejected logs of the chain share one row without a hash, an empty list and their highest block.
+    """
+    accepted = F.col("reason").isNull()
+    return (
+        decode.decode_as_far_as_possible(decode.classify_logs(logs, chain_id, contract))
+        .withColumn("transaction_hash", F.when(accepted, F.col("transaction_hash")))
+        .groupBy(*KEY)
+        .agg(event_list(accepted), F.max("block_number").alias("high"))
+    )
 
 
-def process_batch(
-    batch: DataFrame,
-    batch_id: int,
-    workspace: str,
-    chain_id: int,
-    contract: str,
-    prefix: str,
-) -> None:
-    """One micro-batch of the ingest (also usable on a static slice of logs)."""
-    spark = batch.sparkSession
-    classified = decode.classify_logs(batch, chain_id, contract).persist()
+def write_changes(changed: DataFrame, batch_id: int, workspace: str, chain_id: int, prefix: str) -> None:
+    """Write the messages of the transactions that a micro-batch changed, then the cursor."""
+    changed.persist()  # a second run of the batch's plan would update its state again
     try:
-        rejected = classified.where(F.col("reason").isNotNull()).withColumn("_batch", F.lit(batch_id))
-        _write_batch(rejected, f"{workspace}/quarantine", ["_batch"])
-
-        events = decode.decode_classified(classified).select(
-            "*", _bucket().alias("_bucket"), F.lit(batch_id).alias("_batch")
-        )
-        store_schema = events.schema
-        # One file per bucket and batch: the batch's events are routed to their bucket first.
-        _write_batch(events.repartition("_bucket"), f"{workspace}/events", ["_bucket", "_batch"])
-        high = batch.where(F.col("chain_id") == chain_id).agg(F.max("block_number")).first()[0]
+        records = records_of(changed.where(F.col("transaction_hash").isNotNull()))
+        messages = to_messages(records, prefix).withColumn("_batch", F.lit(batch_id))
+        writer = messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("_batch").parquet(f"{workspace}/messages")
+        high = changed.agg(F.max("high")).first()[0]
     finally:
-        classified.unpersist()
-
-    store = (
-        spark.read.schema(store_schema)
-        .parquet(f"{workspace}/events")
-        .where(F.col("_batch") <= F.lit(batch_id))
-    )
-    mine = store.where(F.col("_batch") == F.lit(batch_id))
-    touched = mine.select(*KEY, "_bucket").distinct()
-    affected = store.join(touched, [*KEY, "_bucket"], "left_semi").drop("_bucket", "_batch")
-    records = transactions.group_transactions(affected)
-    messages = to_messages(records, prefix).withColumn("_batch", F.lit(batch_id))
-    _write_batch(messages, f"{workspace}/messages", ["_batch"])
-
+        changed.unpersist()
     if high is not None:
-        write_cursor(spark, workspace, chain_id, int(high), None)
+        write_cursor(changed.sparkSession, workspace, chain_id, high, None)
 
 
 def start_ingest_stream(
@@ -99,14 +70,18 @@ def start_ingest_stream(
     contract: str,
     prefix: str = catalog.DEFAULT_SUBJECT_PREFIX,
     trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the continuous ingest of a log stream into ``workspace``."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, workspace, chain_id, contract, prefix)
-
-    writer = logs.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the continuous ingest of a log stream into ``workspace``: the message query and the quarantine query."""
+    writer = (
+        transaction_events(logs, chain_id, contract)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda changed, n: write_changes(changed, n, workspace, chain_id, prefix))
+        .option("checkpointLocation", f"{checkpoint}/messages")
+    )
+    return (
+        (writer.trigger(**trigger) if trigger else writer).start(),
+        stream_reject_quarantine(logs, f"{workspace}/quarantine", f"{checkpoint}/quarantine", chain_id, contract, trigger),
+    )
 
 
 def current_messages(spark: SparkSession, workspace: str) -> DataFrame:
@@ -118,12 +93,4 @@ def current_messages(spark: SparkSession, workspace: str) -> DataFrame:
     latest = versions.groupBy(*KEY).agg(
         F.max_by(F.struct(*[c for c in catalog.MESSAGE_COLUMNS if c not in KEY]), "_batch").alias("m")
     )
-    return latest.select(
-        "chain_id",
-        F.col("m.block_number").alias("block_number"),
-        F.col("m.first_log_index").alias("first_log_index"),
-        "transaction_hash",
-        F.col("m.subject").alias("subject"),
-        F.col("m.message_id").alias("message_id"),
-        F.col("m.payload").alias("payload"),
-    )
+    return latest.select(*(F.col(c if c in KEY else f"m.{c}") for c in catalog.MESSAGE_COLUMNS))

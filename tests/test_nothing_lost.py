@@ -65,7 +65,8 @@ def test_repeated_and_overlapping_runs_add_nothing_twice(spark, tmp_path):
 
 def test_stream_of_rejects_moves_the_cursor_and_leaves_an_empty_sink(spark, tmp_path):
     work = str(tmp_path / "work")
-    stream_ingest.process_batch(spark.createDataFrame([_log(70, good=False)], LOGS), 0, work, CHAIN, ADDRESS, "p")
+    rejects = spark.createDataFrame([_log(70, good=False), _log(None)], LOGS)
+    stream_ingest.write_changes(stream_ingest.transaction_events(rejects, CHAIN, ADDRESS), 0, work, CHAIN, "p")
     assert stream_ingest.current_messages(spark, work).collect() == []
     assert read_cursors(spark, work).first()["last_block"] == 70
 

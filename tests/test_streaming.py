@@ -161,18 +161,17 @@ def test_ingest_stream_with_restart_and_replay_equals_batch(spark, folder, log_f
     live, work, ck = str(tmp_path / "live"), str(tmp_path / "work"), str(tmp_path / "ck")
     contract = default_contract(spark, folder)
     schema = spark.read.parquet(log_files[0]).schema
-    _stage(log_files, live, PARTS // 2)
-    source = table_stream(spark, live, max_files_per_trigger=1, schema=schema)
-    _run(ingest.start_ingest_stream(source, work, ck, catalog.DEFAULT_CHAIN_ID, contract, trigger=ONCE))
-    # A batch whose output was written but whose progress was not recorded runs again on restart:
-    # replaying the last batch here must change nothing.
-    last_batch = max(int(p.split("=")[1]) for p in os.listdir(f"{work}/messages") if p.startswith("_batch="))
-    replayed = spark.read.parquet(log_files[last_batch])
-    ingest.process_batch(replayed, last_batch, work, catalog.DEFAULT_CHAIN_ID, contract, catalog.DEFAULT_SUBJECT_PREFIX)
-    _stage(log_files, live, PARTS)
-    source = table_stream(spark, live, max_files_per_trigger=1, schema=schema)
-    _run(ingest.start_ingest_stream(source, work, ck, catalog.DEFAULT_CHAIN_ID, contract, trigger=ONCE))
-
+    for upto in (PARTS // 2, PARTS):
+        _stage(log_files, live, upto)
+        source = table_stream(spark, live, max_files_per_trigger=1, schema=schema)
+        for query in ingest.start_ingest_stream(source, work, ck, catalog.DEFAULT_CHAIN_ID, contract, trigger=ONCE):
+            _run(query)
+        # As if the run had died after writing its last batch, before recording it: the next run repeats that batch.
+        for name in (f"{upto - 1}", f".{upto - 1}.crc"):
+            os.remove(f"{ck}/messages/commits/{name}")
+
+    rejected = decode.rejected_logs(read_table(spark, folder, "chain_logs"), catalog.DEFAULT_CHAIN_ID, contract)
+    assert spark.read.parquet(f"{work}/quarantine").count() == rejected.count()
     got = ingest.current_messages(spark, work)
     records = transactions.group_transactions(
         decode.decode_events(read_table(spark, folder, "chain_logs"), catalog.DEFAULT_CHAIN_ID, contract)
