@@ -3,16 +3,15 @@
 The block interval is cut into fixed-size ranges (50 blocks by default, the
 reader's request size). Each range is one request, and consecutive ranges are
 grouped into input partitions, so executors fetch ranges in parallel while
-every request stays the size a node accepts. A request that fails is retried
-whole after a delay, up to a bounded number of attempts, after which the task
-fails and Spark's task retry takes over; a range is never split or partially
-emitted.
+every request stays the size a node accepts. A request that fails is asked
+again whole, after growing delays, so that a read rides out an outage of the node
+for as long as ``patience_s`` says; then the task fails and Spark's task retry
+takes over. A range is never split or partially emitted.
 
 The request filters by contract address and by the 19 catalogued signature
 hashes, so the node does the filtering. Replies are typed here: quantities
 (``blockNumber``, ``logIndex``) are hex text converted to integers, and hex
-text is lower-cased. A log flagged ``removed`` (dropped by a reorganisation)
-is skipped.
+text is lower-cased. Logs flagged ``removed`` stay, as in stored logs.
 
 The transport is a function ``(endpoint, request_dict) -> reply_dict``. The
 default posts JSON-RPC over HTTP; another one can be named with the
@@ -30,18 +29,24 @@ resumes after the last block it committed.
 from __future__ import annotations
 
 import importlib
+import itertools
 import json
 import time
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from chainlog import catalog
 
+T = TypeVar("T")
+
 SOURCE_NAME = "chainlog_node"
+DEFAULT_PATIENCE_S = 600.0
+LONGEST_DELAY_S = 30.0
 RAW_LOG_SCHEMA = (
     "chain_id bigint, address string, topics array<string>, data string, "
     "block_number bigint, log_index bigint, transaction_hash string"
@@ -109,14 +114,13 @@ def reply_rows(chain_id: int, reply: dict) -> list[tuple]:
         raise RuntimeError("node reply without a log list")
     rows = []
     for log in result:
-        if log.get("removed") is True:
-            continue
-        topics = log.get("topics") or []
+        if not isinstance(log.get("topics"), list):
+            raise RuntimeError("node reply with a log without topics")
         rows.append(
             (
                 chain_id,
                 _lower(log.get("address")),
-                [_lower(t) for t in topics],
+                [_lower(t) for t in log["topics"]],
                 _lower(log.get("data")),
                 _quantity(log.get("blockNumber")),
                 _quantity(log.get("logIndex")),
@@ -126,26 +130,25 @@ def reply_rows(chain_id: int, reply: dict) -> list[tuple]:
     return rows
 
 
-def fetch_range(
-    transport, endpoint: str, chain_id: int, address: str, start: int, end: int, attempts: int, delay_s: float
-) -> list[tuple]:
-    """All rows of one range, retrying the whole request on failure."""
-    last_error: Exception | None = None
-    for attempt in range(attempts):
+def until_answered(ask: Callable[[int], T], patience_s: float, delay_s: float) -> T:
+    """The first answer of ``ask(attempt)``, asked again after growing delays while ``patience_s`` lasts."""
+    deadline = time.monotonic() + patience_s
+    for attempt in itertools.count(1):
         try:
-            return reply_rows(chain_id, transport(endpoint, get_logs_request(address, start, end, attempt + 1)))
-        except Exception as exc:  # any failure of a request is retried whole
-            last_error = exc
-            if attempt + 1 < attempts:
-                time.sleep(delay_s)
-    raise RuntimeError(f"blocks {start}-{end} failed after {attempts} attempts") from last_error
+            return ask(attempt)
+        except Exception as failure:  # any failure of a request is retried whole
+            if time.monotonic() + delay_s > deadline:
+                raise RuntimeError(f"the node gave no good answer in {attempt} attempts") from failure
+        time.sleep(delay_s)
+        delay_s = min(2 * delay_s, LONGEST_DELAY_S)
 
 
 @dataclass
-class RangeGroup(InputPartition):
-    """Consecutive block ranges fetched by one task: (start, end) pairs, inclusive."""
+class BlockSpan(InputPartition):
+    """Consecutive blocks, ends included, that one task fetches range by range."""
 
-    ranges: list
+    start: int
+    end: int
 
 
 class NodeLogReader(DataSourceReader):
@@ -157,29 +160,26 @@ class NodeLogReader(DataSourceReader):
         self.end = int(options["end"])
         self.batch_blocks = int(options.get("batch_blocks", catalog.DEFAULT_BATCH_BLOCKS))
         self.ranges_per_partition = int(options.get("ranges_per_partition", 100))
-        self.attempts = int(options.get("attempts", 5))
+        self.patience_s = float(options.get("patience_s", DEFAULT_PATIENCE_S))
         self.delay_s = float(options.get("retry_delay_ms", 250)) / 1000.0
         self.transport = options.get("transport")
         if self.batch_blocks < 1:
             raise ValueError("batch_blocks must be at least 1")
 
-    def block_ranges(self) -> list[tuple[int, int]]:
-        return [
-            (s, min(s + self.batch_blocks - 1, self.end))
-            for s in range(self.start, self.end + 1, self.batch_blocks)
-        ]
-
     def partitions(self):
-        ranges = self.block_ranges()
-        step = max(1, self.ranges_per_partition)
-        return [RangeGroup(ranges[i : i + step]) for i in range(0, len(ranges), step)]
+        blocks = self.batch_blocks * max(1, self.ranges_per_partition)
+        return [BlockSpan(s, min(s + blocks - 1, self.end)) for s in range(self.start, self.end + 1, blocks)]
 
-    def read(self, partition: RangeGroup) -> Iterator[tuple]:
+    def read(self, partition: BlockSpan) -> Iterator[tuple]:
         transport = resolve_transport(self.transport)
-        for start, end in partition.ranges:
-            yield from fetch_range(
-                transport, self.endpoint, self.chain_id, self.address, start, end, self.attempts, self.delay_s
-            )
+        for start in range(partition.start, partition.end + 1, self.batch_blocks):
+            end = min(start + self.batch_blocks - 1, partition.end)
+
+            def ask(attempt: int) -> list[tuple]:
+                request = get_logs_request(self.address, start, end, attempt)
+                return reply_rows(self.chain_id, transport(self.endpoint, request))
+
+            yield from until_answered(ask, self.patience_s, self.delay_s)
 
 
 def block_number_request(request_id: int = 1) -> dict:
@@ -187,21 +187,17 @@ def block_number_request(request_id: int = 1) -> dict:
     return {"jsonrpc": "2.0", "id": request_id, "method": "eth_blockNumber", "params": []}
 
 
-def chain_head(transport, endpoint: str, attempts: int, delay_s: float) -> int:
-    """The node's latest block number, retried like a range request."""
-    last_error: Exception | None = None
-    for attempt in range(attempts):
-        try:
-            reply = transport(endpoint, block_number_request(attempt + 1))
-            head = _quantity(reply.get("result"))
-            if head is None:
-                raise RuntimeError(f"unreadable block number: {reply}")
-            return head
-        except Exception as exc:  # any failure of a request is retried whole
-            last_error = exc
-            if attempt + 1 < attempts:
-                time.sleep(delay_s)
-    raise RuntimeError(f"chain head unavailable after {attempts} attempts") from last_error
+def chain_head(transport, endpoint: str, patience_s: float, delay_s: float) -> int:
+    """The node's latest block number, asked for like a range."""
+
+    def ask(attempt: int) -> int:
+        reply = transport(endpoint, block_number_request(attempt))
+        head = _quantity(reply.get("result"))
+        if head is None:
+            raise RuntimeError(f"unreadable block number: {reply}")
+        return head
+
+    return until_answered(ask, patience_s, delay_s)
 
 
 class NodeLogStreamReader(DataSourceStreamReader):
@@ -216,7 +212,7 @@ class NodeLogStreamReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         transport = resolve_transport(self.batch.transport)
-        head = chain_head(transport, self.batch.endpoint, self.batch.attempts, self.batch.delay_s)
+        head = chain_head(transport, self.batch.endpoint, self.batch.patience_s, self.batch.delay_s)
         return {"block": max(head, self.first_block - 1)}
 
     def partitions(self, start: dict, end: dict):
@@ -226,7 +222,7 @@ class NodeLogStreamReader(DataSourceStreamReader):
             return []
         return self.batch.partitions()
 
-    def read(self, partition: RangeGroup) -> Iterator[tuple]:
+    def read(self, partition: BlockSpan) -> Iterator[tuple]:
         return self.batch.read(partition)
 
     def commit(self, end: dict) -> None:
@@ -262,7 +258,7 @@ def fetch_logs(
     chain_id: int = catalog.DEFAULT_CHAIN_ID,
     batch_blocks: int = catalog.DEFAULT_BATCH_BLOCKS,
     transport: str | None = None,
-    attempts: int = 5,
+    patience_s: float = DEFAULT_PATIENCE_S,
     retry_delay_ms: int = 250,
     ranges_per_partition: int = 100,
 ) -> DataFrame:
@@ -279,7 +275,7 @@ def fetch_logs(
         .option("start", start)
         .option("end", end)
         .option("batch_blocks", batch_blocks)
-        .option("attempts", attempts)
+        .option("patience_s", patience_s)
         .option("retry_delay_ms", retry_delay_ms)
         .option("ranges_per_partition", ranges_per_partition)
     )
@@ -296,7 +292,7 @@ def follow_node_logs(
     chain_id: int = catalog.DEFAULT_CHAIN_ID,
     batch_blocks: int = catalog.DEFAULT_BATCH_BLOCKS,
     transport: str | None = None,
-    attempts: int = 5,
+    patience_s: float = DEFAULT_PATIENCE_S,
     retry_delay_ms: int = 250,
     ranges_per_partition: int = 100,
 ) -> DataFrame:
@@ -312,7 +308,7 @@ def follow_node_logs(
         .option("chain_id", chain_id)
         .option("start", start)
         .option("batch_blocks", batch_blocks)
-        .option("attempts", attempts)
+        .option("patience_s", patience_s)
         .option("retry_delay_ms", retry_delay_ms)
         .option("ranges_per_partition", ranges_per_partition)
     )

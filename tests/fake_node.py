@@ -42,7 +42,7 @@ def expected_rows(chain_id: int, start: int, end: int) -> list[tuple]:
     rows = []
     for b in range(start, end + 1):
         for log in logs_of_block(b):
-            if log["address"].lower() != CONTRACT or log["removed"] or log["topics"][0] not in catalog.TOPIC0_HASHES:
+            if log["address"].lower() != CONTRACT or log["topics"][0] not in catalog.TOPIC0_HASHES:
                 continue
             rows.append((chain_id, CONTRACT, [t.lower() for t in log["topics"]], log["data"].lower(), b,
                          int(log["logIndex"], 16), log["transactionHash"].lower()))

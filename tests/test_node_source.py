@@ -24,9 +24,9 @@ def test_fetch_whole_ranges_with_retries(spark, tmp_path):
     assert _rows(df.collect()) == _rows(expected_rows(7, 1000, 1234))
 
 
-def test_fetch_fails_after_bounded_attempts(spark, tmp_path):
+def test_fetch_fails_when_patience_ends(spark, tmp_path):
     (tmp_path / "head").write_text("1299")
-    df = fetch_logs(spark, f"fake:{tmp_path}", CONTRACT, 1100, 1149, transport=TRANSPORT, attempts=1,
+    df = fetch_logs(spark, f"fake:{tmp_path}", CONTRACT, 1100, 1149, transport=TRANSPORT, patience_s=0,
                     retry_delay_ms=1)
     with pytest.raises(Exception):
         df.collect()
