@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainlog import catalog
 from chainlog.operators import messages, transactions
 from chainlog.plans.decoding import decoded_events
+from chainlog.session import materialize
 
 
 def transaction_records(
@@ -30,9 +31,14 @@ def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.transaction_summary(decoded_events(spark, folder))
 
 
+def _stored_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded events as a written table, for jobs that read them several times: the logs are decoded once."""
+    return materialize(decoded_events(spark, folder), "events")
+
+
 def order_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded events with their position inside their block."""
-    return transactions.order_events(decoded_events(spark, folder))
+    return transactions.order_events(_stored_events(spark, folder))
 
 
 def order_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,12 +48,12 @@ def order_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_events(spark: SparkSession, folder: str) -> DataFrame:
     """One audit row per event of each transaction record, computed without building the records."""
-    return transactions.flatten_decoded_events(decoded_events(spark, folder))
+    return transactions.flatten_decoded_events(_stored_events(spark, folder))
 
 
 def type_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive event-type pairs inside transactions, computed without building the records."""
-    return transactions.decoded_type_transitions(decoded_events(spark, folder))
+    return transactions.decoded_type_transitions(_stored_events(spark, folder))
 
 
 def range_summary(

@@ -8,6 +8,7 @@ import pytest
 
 from chainlog import catalog
 from chainlog.operators import decode, messages, transactions
+from chainlog.plans import transactions as plans
 from chainlog.plans.config import default_contract
 from chainlog.sources.tables import read_table
 
@@ -58,3 +59,9 @@ def test_python_runs_only_for_the_message_id(spark, sf_small):
     plan = _plan(messages.to_messages(transactions.group_transactions(events)))
     assert _python(plan) == 1
     assert "keccak256_text" in plan
+
+
+@pytest.mark.parametrize("job", [plans.order_events, plans.flatten_events, plans.type_transitions])
+def test_positions_are_ranked_over_events_decoded_once(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    assert "chain_logs" not in plan and "topics" not in plan
