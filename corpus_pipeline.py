@@ -26,9 +26,12 @@ def _with_text(documents: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
+    """Drop documents in which no language can be told: those without a letter.
+
+    Where no language could be learned, as from a table without labels, the others stay all the same.
+    """
     found = identify_language(docs, train_language_model(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
