@@ -8,6 +8,9 @@ read side by side, one byte of each per step.
 
 Matches of a rule are the leftmost ones that do not overlap, each as long as it can
 be; those shorter than the rule's least length are dropped.
+
+The automaton finds a private key by its heading. The key's lines, up to and including
+its END line, are then read by a pattern of their own.
 """
 
 from __future__ import annotations
@@ -28,15 +31,31 @@ STRIP_BYTES = 512
 SIDE_BY_SIDE = 16
 
 
+# What follows a private key's heading: all up to its END line, or else, in a key cut short, the lines that are base64.
+# A break between lines may be written as \n, as in JSON.
+KEY_LINES = (
+    r"(?>(?s:.*?)-----)END (?:[A-Z]+ )?PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{40,}+=*+)*+"
+    r"(?:(?:\s|\\[nr])*+(?:[A-Za-z0-9+/]++=++|[A-Za-z0-9+/]++(?=\s*\Z)))?"
+)
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: its pattern and the least length of the pattern's last group, or else of the match."""
+    """A kind of secret: its pattern and the least length of the pattern's last group, or else of the match.
+
+    A match also takes in what ``rest`` matches right after it.
+    """
 
     kind: str
     pattern: str
     least: int = 1
+    rest: str = ""
 
 
+PRIVATE_KEY = Rule(
+    "private_key", r"-----BEGIN (?:(?:RSA|EC|DSA|OPENSSH|ENCRYPTED) )?PRIVATE KEY-----", rest=KEY_LINES
+)
 RULES = (
     Rule(
         "assign",
@@ -47,7 +66,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{8,}", 24),  # counting to 24 in the automaton would triple its states
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 40),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
-    Rule("private_key", r"-----BEGIN (?:(?:RSA|EC|DSA|OPENSSH|ENCRYPTED) )?PRIVATE KEY-----"),
+    PRIVATE_KEY,
 )
 
 
@@ -60,6 +79,7 @@ class Scanner:
         self.forward = compile_automaton(trees, anywhere=True)
         self.back = [compile_automaton([backwards(tree)], anywhere=False) for tree in trees]
         self.checks = [re.compile(rule.pattern.encode()) for rule in rules]
+        self.rests = [re.compile(rule.rest.encode()) if rule.rest else None for rule in rules]
         moves, accepts = self.forward.moves, self.forward.accepts
         self._n_classes = moves.shape[1]
         self._moves = moves.ravel()
@@ -131,8 +151,10 @@ class Scanner:
             start = self._start(data, end, free.get((text, k), int(offsets[text])), self.back[k])
             if start < 0:
                 continue
-            free[text, k] = end
             match = self.checks[k].fullmatch(data[start:end].tobytes())
+            if self.rests[k] and (rest := self.rests[k].match(memoryview(data), end, int(offsets[text + 1]))):
+                end = rest.end()
+            free[text, k] = end
             if match and len(match[match.re.groups]) >= self.rules[k].least:
                 found[text].append((start, k, end))
         for text, own in enumerate(found):
@@ -183,3 +205,8 @@ def redacted(text: str, secrets: str, mark: str = "[SECRET]") -> Column:
                 greatest(so_far.at, int(s.end)) AS at),
             so_far -> concat(so_far.done, substring(coalesce({text}, ''), so_far.at + 1)))"""
     )
+
+
+def without_private_keys(text: str, mark: str = "[SECRET]") -> Column:
+    """Column ``text`` with every private key replaced by ``mark``, found without the other rules and without Python."""
+    return F.regexp_replace(text, f"{PRIVATE_KEY.pattern}(?:{PRIVATE_KEY.rest})", mark)

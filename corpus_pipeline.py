@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chainlog.llm.language_id import UNKNOWN, identify_language, train_language_model
 from chainlog.llm.line_dedup import drop_repeated_lines
 from chainlog.llm.queries import pack_documents
-from chainlog.llm.secret_scan import find_secrets, redacted
+from chainlog.llm.secret_scan import find_secrets, redacted, without_private_keys
 from chainlog.llm.simhash import near_duplicates
 from chainlog.session import materialize
 
@@ -35,8 +35,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that an earlier document holds."""
-    return _with_text(docs, drop_repeated_lines(docs))
+    """Take out lines that an earlier document holds.
+
+    Private keys are hidden first: all share their heading, and without it the lines of a key are not found any more.
+    """
+    return _with_text(docs, drop_repeated_lines(docs.withColumn("text", without_private_keys("text"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
