@@ -43,10 +43,24 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group of near-duplicates.
+
+    Of rows with the same doc_id, one stays at most. Rows without a doc_id are not compared with others and all stay.
+    """
+    content = F.xxhash64("text").alias("content")
+    known = docs.where(F.col("doc_id").isNotNull())
+    groups = near_duplicates(known.select(F.struct("doc_id", content).alias("row_key"), "text"), key="row_key")
+    first = materialize(
+        groups.where(F.col("row_key") == F.col("component_id"))
+        .groupBy("row_key.doc_id")
+        .agg(F.min("row_key.content").alias("content"), F.count(F.lit(1)).alias("n_rows")),
+        "first-documents",
+    )
+    alone, repeated = (
+        known.withColumn("content", content).join(first.where(n), ["doc_id", "content"], "left_semi").select(*docs.columns)
+        for n in ("n_rows = 1", "n_rows > 1")
+    )
+    return alone.union(repeated.dropDuplicates(["doc_id"])).union(docs.where(F.col("doc_id").isNull()))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
