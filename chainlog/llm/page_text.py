@@ -1,8 +1,8 @@
 """The main text of web pages, without what a site repeats on its pages.
 
 A page becomes a tree of elements. Menus, headers, footers, sidebars, adverts, notices, forms,
-comments and code are left out by element and class name. Site templates are found by counting: each
-element's subtree is hashed, Spark counts on how many different pages of a host each hash
+comments and code are left out by element and class name, unless they wrap the page's article. Site templates are
+found by counting: each element's subtree is hashed, Spark counts on how many different pages of a host each hash
 occurs, and subtrees that recur on many of them are left out as well.
 
 Pages count as different when their texts are, so copies of one article do not make it a template. Within
@@ -55,16 +55,22 @@ ENDS_OPEN = {
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
-# Words in a class, id or role that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead"
+# Elements that a page has, but not a form that is a part of one.
+PAGE_PARTS = frozenset("article main header footer nav h1".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A class, id or role that names page furniture: one word for it at least, and none but words for its place or kind.
+_FURNITURE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar"
-    r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+    r"|signup|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+_PLACE_WORD = (
+    r"(?:site|main|page|post|posts|article|articles|top|bottom|left|right|header|primary|secondary|global|mobile|sticky|list|items?"
+    r"|links?|buttons?|icons?|bar|box|block|area|section|container|wrap|wrapper|inner|outer|slot|unit|form|text|media|overlay|\d+)"
+)
+FURNITURE = re.compile(rf"(?:{_PLACE_WORD}[_-]+)*{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|{_PLACE_WORD}))*", re.I)
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 
 @dataclass
@@ -77,10 +83,21 @@ class Element:
     digest: int = 0
 
 
+def _is_furniture(name: str, attributes: dict[str, str]) -> bool:
+    """Whether an element's names say so, or it is hidden. A heading's id repeats its words and says nothing."""
+    if "hidden" in attributes:
+        return True
+    if name in ("html", "body", "article", "main"):
+        return False
+    names = [attributes.get(x, "") for x in ("class", "role", "id") if x != "id" or name not in HEADINGS]
+    return any(map(FURNITURE.fullmatch, " ".join(names).split()))
+
+
 def parse_page(html: str) -> Element:
     """The tree of a page; tags that are missing or in disorder are mended the way browsers mostly do."""
     root = Element("")
     path, at = [root], 0
+    forms: dict[int, Element] = {}  # those left out for being forms only
     while token := _TOKEN.search(html, at):
         if token.start() > at:
             path[-1].parts.append(html[at : token.start()])
@@ -99,15 +116,16 @@ def parse_page(html: str) -> Element:
                 del path[depth:]
         while path[-1].name in ENDS_OPEN.get(name, ()):
             path.pop()
-        names = " ".join(filter(None, (x for found in _NAMES.findall(token[3]) for x in found)))
+        attributes = {k.lower(): a or b or c for k, a, b, c in reversed(_ATTRIBUTE.findall(token[3]))}
         inner = any(x.name in ("article", "main") for x in path)
-        out = (
-            name in LEFT_OUT
-            or name == "header" and not inner
-            or name not in ("html", "body", "article", "main") and bool(FURNITURE.search(names))
-            or bool(_HIDDEN.search(token[3]))
-        )
-        element = Element(name, out)
+        named = _is_furniture(name, attributes)
+        element = Element(name, named or name in LEFT_OUT or name == "header" and not inner)
+        if name == "form" and not named:
+            forms[id(element)] = element
+        elif name in PAGE_PARTS and forms:
+            for around in path:
+                if id(around) in forms:  # it wraps a page
+                    around.left_out = False
         path[-1].parts.append(element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
@@ -117,9 +135,42 @@ def parse_page(html: str) -> Element:
             path.append(element)
     if at < len(html):
         path[-1].parts.append(html[at:])
+    _show_article(root)
     return root
 
 
+def _n_letters(element: Element) -> int:
+    """The length of the texts in ``element`` without elements left out."""
+    n, todo = 0, [element]
+    while todo:
+        for part in todo.pop().parts:
+            if isinstance(part, str):
+                n += len(part.strip())
+            elif not part.left_out:
+                todo.append(part)
+    return n
+
+
+def _show_article(root: Element) -> None:
+    """On a page without a visible article, keep the elements around one that has more text than all that is visible."""
+    covered = []
+    todo: list[tuple] = [(root, None, False)]  # (element, the entry of the one around it, left out)
+    while todo:
+        entry = todo.pop()
+        element, _, out = entry
+        if element.name in ("article", "main"):
+            if not out:
+                return
+            covered.append(entry)
+        todo += [(x, entry, out or x.left_out) for x in element.parts if isinstance(x, Element) and x.name != "template"]
+    if covered:
+        entry = max(covered, key=lambda x: _n_letters(x[0]))
+        if _n_letters(entry[0]) > _n_letters(root):
+            while entry:
+                entry[0].left_out = False
+                entry = entry[1]
+
+
 def main_part(root: Element) -> Element:
     """The only article of a page, else its only main element, else the whole page."""
     found: dict[str, list[Element]] = {"article": [], "main": []}

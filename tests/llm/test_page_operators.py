@@ -55,6 +55,20 @@ def test_main_text():
     assert text_of("<article>cut <b>off") == "cut off"
 
 
+def test_names_that_only_contain_furniture_words_stay():
+    assert text_of('<body><div class="no-sidebar"><p>Text</p></div></body>') == "Text"
+    assert text_of('<article><h2 id="social-history">A</h2><h2 id="menu">B</h2><section id="related-work"><p>C</p></section></article>') == "A\nB\nC"
+    assert text_of('<p title="The hidden gems">A</p><p data-x=" class=menu ">B</p><p hidden>C</p><p class="x site-footer">D</p>') == "A\nB"
+
+
+def test_what_wraps_the_article_stays():
+    article = "<article><p>The text of the page</p></article>"
+    assert text_of(f'<form action="/"><nav>Home</nav>{article}</form>') == "The text of the page"
+    assert text_of('<form id="page"><header>Site</header><div><p>Text</p></div></form>') == "Text"
+    assert text_of(f'<div class="widget"><p>More</p>{article}</div><p>Foot</p>') == "The text of the page"
+    assert text_of(f"<p>A longer text that is visible without it</p><aside>{article}</aside>") == "A longer text that is visible without it"
+
+
 def test_site_templates(spark):
     """A box that a host repeats goes; an article's repeated sentence and repeated articles stay."""
     page = lambda k, box: f"<body><div>{box}</div><div><p>Own text of {k}</p><section>{box} again</section></div></body>"
