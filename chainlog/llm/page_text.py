@@ -3,7 +3,8 @@
 A page becomes a tree of elements. Menus, headers, footers, sidebars, adverts, notices, forms,
 comments and code are left out by element and class name, unless they wrap the page's article. Site templates are
 found by counting: each element's subtree is hashed, Spark counts on how many different pages of a host each hash
-occurs, and subtrees that recur on many of them are left out as well.
+occurs, and subtrees that recur are left out as well. For those of a few words, which may recur by chance, it is
+the share of the host's pages that counts.
 
 Pages count as different when their texts are, so copies of one article do not make it a template. Within
 an article, headings, paragraphs, lists, quotes and tables always stay: a sentence that many articles share is still text.
@@ -26,6 +27,8 @@ from chainlog.session import materialize, ship_package
 
 LEAST_PAGES = 10
 LEAST_SHARE = 0.2
+# From so many words on, a subtree does not recur by chance.
+LONG_WORDS = 4
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -81,6 +84,7 @@ class Element:
     left_out: bool = False
     parts: list[str | Element] = field(default_factory=list)
     digest: int = 0
+    n_words: int = 0
 
 
 def _is_furniture(name: str, attributes: dict[str, str]) -> bool:
@@ -204,8 +208,8 @@ def blocks(element: Element, templates: frozenset[int] = frozenset()) -> list[st
     return [text for own in lines if (text := " ".join(unescape("".join(own)).split()))]
 
 
-def hash_subtrees(root: Element) -> list[int]:
-    """Set every kept element's digest from its name and parts; returns those that may be templates."""
+def hash_subtrees(root: Element) -> list[tuple[int, bool]]:
+    """Set every kept element's digest from its name and parts; returns those that may be templates, and whether they are long."""
     found, order, todo = [], [], [(root, False)]
     while todo:
         element, article = todo.pop()
@@ -214,30 +218,34 @@ def hash_subtrees(root: Element) -> list[int]:
         todo += [(x, article) for x in element.parts if isinstance(x, Element) and not x.left_out]
     for element, article in reversed(order):
         content = xxhash.xxh3_64(element.name)
+        element.n_words = 0
         for part in element.parts:
             if isinstance(part, str):
-                content.update(" ".join(part.split()))
+                words = part.split()
+                content.update(" ".join(words))
+                element.n_words += len(words)
             elif not part.left_out:
                 content.update(part.digest.to_bytes(8, "little"))
+                element.n_words += part.n_words
         # 0 stands for no digest, and an element that always stays keeps it.
         digest = content.intdigest() >> 1 | 1
         element.digest = digest
         if element.name not in ("", "html", "body", "article", "main", "br", "hr") and not (article and element.name in WRITTEN):
-            found.append(digest)
+            found.append((digest, element.n_words >= LONG_WORDS))
     return found
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("content", pa.int64()), ("subtree", pa.int64())])
+    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("content", pa.int64()), ("subtree", pa.int64()), ("long", pa.bool_())])
     for batch in batches:
         rows = []
         for host, page, html in zip(*(batch.column(c) for c in ("host", "page", "html"))):
             root = parse_page(html.as_py())
-            digests = hash_subtrees(root)
+            subtrees = hash_subtrees(root)
             content = xxhash.xxh3_64_intdigest("\n".join(blocks(main_part(root)))) >> 1
             # Subtree 0 stands for the page itself.
-            rows += [(host.as_py(), page.as_py(), content, d) for d in {0, *digests}]
-        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows) if rows else [[]] * 4, schema)], schema=schema)
+            rows += [(host.as_py(), page.as_py(), content, *x) for x in {(0, False), *subtrees}]
+        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
 
 
 def extract_text(
@@ -245,8 +253,8 @@ def extract_text(
 ) -> DataFrame:
     """``pages`` with ``text``: the blocks of main text, one per line, white space inside a block as one space.
 
-    A subtree is a template if it occurs on at least ``least_pages`` pages of its host with different texts and on
-    ``least_share`` of them. A null or empty page has the text ''. Pages without an address form one host.
+    A subtree is a template if it occurs on at least ``least_pages`` pages of its host with different texts and, if it has
+    fewer than ``LONG_WORDS`` words, on ``least_share`` of them. A null or empty page has the text ''. Pages without an address form one host.
     A column named ``text`` is replaced.
     """
     ship_package(pages.sparkSession)
@@ -254,14 +262,14 @@ def extract_text(
     page = F.xxhash64(url, html)
     rows = pages.select(host.alias("host"), page.alias("page"), F.col(html).alias("html")).where(F.col("html") != "")
     found = materialize(
-        rows.mapInArrow(_candidates, "host string, page bigint, content bigint, subtree bigint"), "page-subtrees"
+        rows.mapInArrow(_candidates, "host string, page bigint, content bigint, subtree bigint, long boolean"), "page-subtrees"
     )
-    spread = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
+    spread = found.select("host", "subtree", "long", "content").distinct().groupBy("host", "subtree", "long").agg(F.count(F.lit(1)).alias("n"))
     sizes = spread.where("subtree = 0").select("host", F.col("n").alias("n_pages"))
     templates = (
         spread.where((F.col("subtree") != 0) & (F.col("n") >= least_pages))
         .join(sizes, "host")
-        .where(F.col("n") >= least_share * F.col("n_pages"))
+        .where(F.col("long") | (F.col("n") >= least_share * F.col("n_pages")))
         .select("host", "subtree")
     )
     on_page = (

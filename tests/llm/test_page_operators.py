@@ -69,6 +69,14 @@ def test_what_wraps_the_article_stays():
     assert text_of(f"<p>A longer text that is visible without it</p><aside>{article}</aside>") == "A longer text that is visible without it"
 
 
+def test_repeats_on_a_small_share_of_a_large_host(spark):
+    """A notice on some pages goes, however many others the host has; a short phrase may recur by chance."""
+    notice = "<div>Our shop is closed this week</div>"
+    rows = [(k, f"http://a.org/{k}", f"<article><p>Text {k}</p>{notice if k < 12 else ''}<div>Yes</div></article>" if k < 24 else f"<p>Text {k}</p>") for k in range(200)]
+    got = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == {k: f"Text {k}" + "\nYes" * (k < 24) for k in range(200)}
+
+
 def test_site_templates(spark):
     """A box that a host repeats goes; an article's repeated sentence and repeated articles stay."""
     page = lambda k, box: f"<body><div>{box}</div><div><p>Own text of {k}</p><section>{box} again</section></div></body>"
