@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlog.llm import byte_bpe, chunk_fingerprints, language_id, packing, page_text, perplexity, secret_scan, simhash
+from chainlog.llm.hard_negatives import mine_hard_negatives
+from chainlog.llm.license_notices import find_licenses
 from chainlog.llm.line_dedup import drop_repeated_lines
 from chainlog.llm.url_filter import judge_urls
+from chainlog.llm.vector_clusters import cluster_vectors
+from chainlog.llm.whole_vectors import whole_components
 from chainlog.session import materialize, ship_package
 
 HELD_OUT_FOLDS = 5
@@ -133,3 +137,48 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     found = page_text.extract_text(pages)
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its cluster, the squared distance to its centroid, and the inertia and digest of the cluster."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", whole_components("embedding", 64).alias("vector"))
+    assigned, clusters = cluster_vectors(vectors)
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").cast("bigint").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    # One row per cluster.
+    return assigned.join(F.broadcast(described), "cluster").select("vec_id", "cluster", "distance", *described.columns[1:])
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Per anchor and similar vector of its label: the vectors of other labels that come nearest below it.
+
+    Every hundredth vector is an anchor, and every seventh goes by the next label, as if mislabelled.
+    """
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = embeddings.select("vec_id", label.alias("label"), whole_components("embedding", 256).alias("vector"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the places of license names, and the labels of these and of notices that may have errors."""
+    found = find_licenses(_documents(spark, folder, "doc_id", "text"))
+    names = F.filter("licenses", lambda x: x["is_phrase"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    words = F.transform(names, lambda x: x["first_word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("bigint").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["likeness"])), F.lit(0.0)).alias("score"),
+        F.transform("licenses", lambda x: F.concat_ws(":", x["label"], x["start"].cast("string"), x["end"].cast("string"))).alias("places"),
+    )
