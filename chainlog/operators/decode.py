@@ -135,9 +135,9 @@ def decode_classified(classified: DataFrame, extra: tuple[str, ...] = ()) -> Dat
     return classified.where(F.col("reason").isNull()).select(*_decoded_projection(extra))
 
 
-def decode_as_far_as_possible(classified: DataFrame) -> DataFrame:
-    """Every row with its ``reason`` and the event columns; those of a rejected row, but for its chain and block, mean nothing."""
-    return classified.select(*_decoded_projection(("reason",)))
+def decode_as_far_as_possible(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every row with its ``reason``, ``extra`` columns and the event columns; the last, but for chain and block, mean nothing in a rejected row."""
+    return classified.select(*_decoded_projection(("reason", *extra)))
 
 
 def watched_logs(logs: DataFrame, watched: DataFrame, with_contract: bool = False) -> DataFrame:

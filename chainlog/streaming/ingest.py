@@ -1,23 +1,24 @@
 """The continuous, restartable ingest: follow the log table and keep the message sink current.
 
-Spark's state store holds the events of every transaction seen. A micro-batch
-of raw logs adds to it and gives out just the transactions it changed; their
-messages go to the sink as a new version (the batch id). A log that arrives
-after its transaction was published therefore ends up in a newer version of the
-same message, with the same message id, and no earlier output is read again.
-Only then is the chain's cursor recorded: the highest block read, whether or
-not its logs were accepted. A second query writes the logs that do not decode,
-with their reason, to the quarantine.
-
-Each write of batch ``n`` replaces exactly the messages tagged ``n``, and Spark
-replays an unfinished batch with the same id, input and state after a restart,
+Time is cut into spans by when logs arrive. Spark's state store holds the events that each transaction got in
+the current span, so its size follows the span and not the chain's history. A micro-batch of raw logs adds to it and
+gives out just the transactions it changed. Their event lists are archived, and a small index keeps a number per
+transaction and batch. A transaction that had events in an earlier span is found by that index, and only the
+archived batches it names are read. So a log that arrives after its transaction was published, be it
+a minute or a year, ends up in a newer version of the same message, with the same message id.
+
+Only then is the chain's cursor recorded: the highest block read, whether or not its logs were accepted. A
+second query writes the logs that do not decode, with their reason, to the quarantine.
+
+Each write of batch ``n`` replaces exactly what is tagged ``n``, and Spark
+replays an unfinished batch with the same id, time, input and state after a restart,
 so a crash at any point leaves one copy of every message version. Readers of
 the sink take each message's latest version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,30 +32,75 @@ from chainlog.sources.tables import path_exists
 from chainlog.streaming.logs import stream_reject_quarantine
 
 KEY = ["chain_id", "transaction_hash"]
+STATE_SPAN = "1 day"
 
 
-def transaction_events(logs: DataFrame, chain_id: int, contract: str) -> DataFrame:
-    """The event list of each transaction of one contract, and ``high``, the highest block among its logs.
+def transaction_events(logs: DataFrame, chain_id: int, contract: str, span: str = STATE_SPAN) -> DataFrame:
+    """The events that each transaction of one contract got in a ``span`` of arrival time, and ``high``, their highest block.
 
     Rejected logs of the chain share one row without a hash, an empty list and their highest block.
     """
     accepted = F.col("reason").isNull()
+    # The time of the micro-batch: it never runs back, so no log is ever too late for the state.
+    arrived = logs.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "0 seconds")
     return (
-        decode.decode_as_far_as_possible(decode.classify_logs(logs, chain_id, contract))
+        decode.decode_as_far_as_possible(decode.classify_logs(arrived, chain_id, contract), ("arrived",))
         .withColumn("transaction_hash", F.when(accepted, F.col("transaction_hash")))
-        .groupBy(*KEY)
+        .groupBy(F.window("arrived", span).alias("span"), *KEY)
         .agg(event_list(accepted), F.max("block_number").alias("high"))
+        .withColumn("span", F.col("span.start"))
+    )
+
+
+def _key_number() -> Column:
+    """A short number of a transaction; different ones seldom share it, and then only a file more is read."""
+    return F.hash(*KEY).alias("key")
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write what belongs to a micro-batch, in place of what an unfinished run of it has left."""
+    writer = rows.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("_batch").parquet(path)
+
+
+def earlier_batches(changed: DataFrame, workspace: str) -> list[int]:
+    """The batches of earlier spans that hold events of the transactions in ``changed``."""
+    spark, path = changed.sparkSession, f"{workspace}/event-index"
+    if not path_exists(spark, path):
+        return []
+    index = spark.read.schema("span timestamp, key int, _batch bigint").parquet(path)
+    mine = changed.select("span", _key_number()).distinct().withColumnRenamed("span", "own_span")
+    return [r[0] for r in index.join(mine, "key").where("span < own_span").select("_batch").distinct().collect()]
+
+
+def with_earlier_events(changed: DataFrame, workspace: str) -> DataFrame:
+    """``changed`` with each transaction's events of all spans."""
+    batches = earlier_batches(changed, workspace)
+    if not batches:
+        return changed
+    columns = ["span", *KEY, "_sorted"]
+    archive = changed.sparkSession.read.schema(changed.select(*columns).schema.add("_batch", "long")).parquet(f"{workspace}/events")
+    own = changed.select(*KEY, F.col("span").alias("own_span"))
+    # A transaction that several batches of one span changed has its whole list in the last of them.
+    earlier = (
+        archive.where(F.col("_batch").isin(batches))
+        .join(own, KEY)
+        .where("span < own_span")
+        .groupBy("span", *KEY)
+        .agg(F.max_by("_sorted", "_batch").alias("_sorted"))
     )
+    lists = changed.select(*columns).unionByName(earlier)
+    return lists.groupBy(*KEY).agg(F.array_sort(F.flatten(F.collect_list("_sorted"))).alias("_sorted"))
 
 
 def write_changes(changed: DataFrame, batch_id: int, workspace: str, chain_id: int, prefix: str) -> None:
-    """Write the messages of the transactions that a micro-batch changed, then the cursor."""
+    """Write the messages of the transactions that a micro-batch changed, archive its events, then write the cursor."""
     changed.persist()  # a second run of the batch's plan would update its state again
     try:
-        records = records_of(changed.where(F.col("transaction_hash").isNotNull()))
-        messages = to_messages(records, prefix).withColumn("_batch", F.lit(batch_id))
-        writer = messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("_batch").parquet(f"{workspace}/messages")
+        transactions = changed.where(F.col("transaction_hash").isNotNull())
+        _write_batch(to_messages(records_of(with_earlier_events(transactions, workspace)), prefix), f"{workspace}/messages", batch_id)
+        _write_batch(transactions.select("span", *KEY, "_sorted"), f"{workspace}/events", batch_id)
+        _write_batch(transactions.select("span", _key_number()).sort("key"), f"{workspace}/event-index", batch_id)
         high = changed.agg(F.max("high")).first()[0]
     finally:
         changed.unpersist()
@@ -70,10 +116,14 @@ def start_ingest_stream(
     contract: str,
     prefix: str = catalog.DEFAULT_SUBJECT_PREFIX,
     trigger: dict | None = None,
+    span: str = STATE_SPAN,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the continuous ingest of a log stream into ``workspace``: the message query and the quarantine query."""
+    """Start the continuous ingest of a log stream into ``workspace``: the message query and the quarantine query.
+
+    Events stay in the state store for the ``span`` of arrival time in which they came. It can't be changed for a running workspace.
+    """
     writer = (
-        transaction_events(logs, chain_id, contract)
+        transaction_events(logs, chain_id, contract, span)
         .writeStream.outputMode("update")
         .foreachBatch(lambda changed, n: write_changes(changed, n, workspace, chain_id, prefix))
         .option("checkpointLocation", f"{checkpoint}/messages")

@@ -157,14 +157,16 @@ def test_backlog_stream_equals_pending_messages(spark, folder, tmp_path):
     assert _rows(latest_version(spark, str(tmp_path / "backlog")).select(*expected.columns)) == _rows(expected)
 
 
-def test_ingest_stream_with_restart_and_replay_equals_batch(spark, folder, log_files, tmp_path):
+@pytest.mark.parametrize("span", ["1 day", "1 second"])
+def test_ingest_stream_with_restart_and_replay_equals_batch(spark, folder, log_files, tmp_path, span):
+    """With a span of a second, each batch finds the events of all earlier ones outside its state."""
     live, work, ck = str(tmp_path / "live"), str(tmp_path / "work"), str(tmp_path / "ck")
     contract = default_contract(spark, folder)
     schema = spark.read.parquet(log_files[0]).schema
     for upto in (PARTS // 2, PARTS):
         _stage(log_files, live, upto)
         source = table_stream(spark, live, max_files_per_trigger=1, schema=schema)
-        for query in ingest.start_ingest_stream(source, work, ck, catalog.DEFAULT_CHAIN_ID, contract, trigger=ONCE):
+        for query in ingest.start_ingest_stream(source, work, ck, catalog.DEFAULT_CHAIN_ID, contract, trigger=ONCE, span=span):
             _run(query)
         # As if the run had died after writing its last batch, before recording it: the next run repeats that batch.
         for name in (f"{upto - 1}", f".{upto - 1}.crc"):
@@ -179,3 +181,34 @@ def test_ingest_stream_with_restart_and_replay_equals_batch(spark, folder, log_f
     expected = messages.to_messages(records).select(*got.columns)
     assert _rows(got) == _rows(expected)
     assert got.count() == got.select("chain_id", "transaction_hash").distinct().count()
+
+
+def test_ingest_state_is_bounded_and_only_needed_batches_are_read(spark, folder, log_files, tmp_path):
+    """A log of the first file comes again after all others, when its transaction has long left the state."""
+    live, work, ck = str(tmp_path / "live"), str(tmp_path / "work"), str(tmp_path / "ck")
+    contract = default_contract(spark, folder)
+    events = decode.decode_events(spark.read.parquet(log_files[0]), catalog.DEFAULT_CHAIN_ID, contract)
+    late = events.orderBy("block_number", "log_index").select("transaction_hash", "log_index").first()
+    first = pq.read_table(log_files[0])
+    row = next(i for i, r in enumerate(first.select(["transaction_hash", "log_index"]).to_pylist()) if (r["transaction_hash"] or "").lower() == late[0] and r["log_index"] == late[1])
+    last = str(tmp_path / "late.parquet")
+    pq.write_table(first.slice(row, 1), last)
+    files = [*log_files, last]
+    in_state = []
+    for upto in range(1, len(files) + 1):
+        _stage(files, live, upto)
+        time.sleep(1)
+        source = table_stream(spark, live, max_files_per_trigger=1, schema=spark.read.parquet(last).schema)
+        query, rejects = ingest.start_ingest_stream(source, work, ck, catalog.DEFAULT_CHAIN_ID, contract, trigger=ONCE, span="1 second")
+        _run(query)
+        _run(rejects)
+        in_state.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    n_messages = ingest.current_messages(spark, work).count()
+    assert max(in_state) < n_messages / 2
+    same = lambda path: spark.read.parquet(f"{work}/{path}").where(F.col("transaction_hash") == late[0])
+    changed = same("events").withColumn("span", F.current_timestamp())
+    assert set(ingest.earlier_batches(changed, work)) == {r["_batch"] for r in same("events").collect()}
+    versions = {r["_batch"]: r["payload"].count('"logIndex"') for r in same("messages").collect()}
+    assert len(versions) < len(files)
+    newest, before = sorted(versions)[-1], sorted(versions)[-2]
+    assert versions[newest] == versions[before] + 1
