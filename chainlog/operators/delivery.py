@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlog import catalog
-from chainlog.functions.ranking import chain_positions, index_bucket
+from chainlog.functions.ranking import with_positions
 from chainlog.functions.timecols import utc_hour
 from chainlog.session import ship_package
 
@@ -29,6 +29,8 @@ ATTEMPT_COLUMNS = [
     "first_log_index",
     "published_at",
 ]
+# Windows of the duplicate rule that are worked on together.
+WINDOWS_PER_STRETCH = 64
 
 
 def interval_micros(interval: str) -> int:
@@ -112,58 +114,81 @@ def _fold_partitions(rows: DataFrame, window_us: int, key: list[str]) -> DataFra
     return ordered.mapInPandas(fold, schema)
 
 
-def _join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join on ``keys`` in which null equals null."""
+def _join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join on ``keys`` in which null equals null."""
     other = right.withColumnsRenamed({k: f"_other_{k}" for k in keys})
-    return left.join(other, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]).drop(*[f"_other_{k}" for k in keys])
+    joined = left.join(other, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys], how)
+    return joined.drop(*[f"_other_{k}" for k in keys])
 
 
-def window_segments(rows: DataFrame, window_us: int) -> DataFrame:
-    """``rows`` with ``_seg``: the time of the attempt that starts their independent segment.
+def ways_through(times: np.ndarray, end_of_first_window: int, window_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a stretch of one message's sends may be entered, and the last send accepted from each entry.
 
-    An attempt at least one window after the previous attempt of its message
-    is accepted whatever came before, so it starts a segment whose outcome
-    does not depend on earlier attempts. Previous attempts are found inside
-    window-wide time buckets (a bucket holds the attempts of one window of
-    time) and, for a bucket's first attempt, from the previous bucket's
-    latest time; the segment start is a running maximum inside the bucket,
-    else over earlier buckets. Every window covers one bucket or the bucket
-    list of one message, never all attempts of a message.
+    Which send of the stretch is accepted first depends on what came before, but it is one in the first window
+    or the next after it. Each send points to the next that would be accepted after it; doubling the pointers
+    leads all of them to their last one in few steps. ``times`` is sorted.
     """
-    msg = ["chain_id", "transaction_hash"]
-    x = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(window_us)).cast("bigint"))
-    in_bucket = Window.partitionBy(*msg, "_b").orderBy("_t", "attempt_id")
-    x = x.withColumn("_prev", F.lag("_t").over(in_bucket))
-    buckets = x.groupBy(*msg, "_b").agg(F.max("_t").alias("_bmax"))
-    over_buckets = Window.partitionBy(*msg).orderBy("_b")
-    buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(over_buckets))
-    x = _join_with_nulls(x, buckets.select(*msg, "_b", "_prev_bmax"), [*msg, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
-    x = x.withColumn("_sure", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(window_us)), F.col("_t")))
-    x = x.withColumn(
-        "_sure_here", F.max("_sure").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    last_sure = x.groupBy(*msg, "_b").agg(F.max("_sure").alias("_bsure"))
-    last_sure = last_sure.withColumn(
-        "_sure_before", F.max("_bsure").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    x = _join_with_nulls(x, last_sure.select(*msg, "_b", "_sure_before"), [*msg, "_b"])
-    return x.select(*ATTEMPT_COLUMNS, "_t", F.coalesce("_sure_here", "_sure_before").alias("_seg"))
+    after = np.searchsorted(times, times + window_us)
+    last = np.where(after < len(times), after, np.arange(len(times)))
+    while (further := last[last]).tolist() != last.tolist():
+        last = further
+    entries = np.unique(times[: np.searchsorted(times, end_of_first_window) + 1], return_index=True)[1]
+    return times[entries], times[last[entries]]
+
+
+def _first_accepted(rows: DataFrame, stretch_us: int, window_us: int) -> DataFrame:
+    """(message, _stretch, _from): from when on sends of a stretch count, given all stretches of the message before it.
 
+    Stretches are worked on apart from each other. What is left for one after the other is to choose the way through each,
+    for which a sorted pass holds one stretch's ways and the time of the last accepted send.
+    """
+    key = [*MESSAGE_KEY, "_stretch"]
+
+    def ways(group: pd.DataFrame) -> pd.DataFrame:
+        start = int(group["_stretch"].iloc[0]) * stretch_us
+        entries, exits = ways_through(np.sort(group["_t"].to_numpy(np.int64)), start + window_us, window_us)
+        return group.iloc[:1][key].assign(entries=[entries], exits=[exits])
 
-def dedup_messages(attempts: DataFrame, window: str = catalog.DEFAULT_DUPLICATE_WINDOW) -> DataFrame:
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        message, last = None, 0
+        for pdf in batches:
+            first = []
+            for chain, tx, entries, exits in zip(pdf["_chain"], pdf["transaction_hash"], pdf["entries"], pdf["exits"]):
+                if (chain, tx) != message:
+                    message, last = (chain, tx), entries[0] - window_us
+                k = int(np.searchsorted(entries, last + window_us))
+                first.append(entries[k] if k < len(entries) else np.iinfo(np.int64).max)
+                last = exits[k] if k < len(entries) else last
+            yield pdf[key].assign(_from=first)
+
+    kinds = "chain_id bigint, transaction_hash string, _stretch bigint"
+    found = rows.select(*key, "_t").groupBy(*key).applyInPandas(ways, f"{kinds}, entries array<bigint>, exits array<bigint>")
+    # The chain as text, so that a null among them does not turn the others to floats.
+    ordered = found.withColumn("_chain", F.col("chain_id").cast("string")).repartition(*MESSAGE_KEY).sortWithinPartitions(*key)
+    return ordered.mapInPandas(choose, f"{kinds}, _from bigint")
+
+
+def dedup_messages(
+    attempts: DataFrame, window: str = catalog.DEFAULT_DUPLICATE_WINDOW, windows_per_stretch: int = WINDOWS_PER_STRETCH
+) -> DataFrame:
     """Attempts the stream keeps under its duplicate window (the rest are dropped repeats).
 
-    Each message's attempts are cut into independent segments
-    (:func:`window_segments`), so those of a message sent very often spread
-    over many tasks. Segments are hash-partitioned and sorted by
+    Time is cut into stretches of many windows. Most messages lie in one; for the others, :func:`_first_accepted`
+    finds from which send on each stretch counts. Then stretches no longer depend on each other, and a message that is sent without
+    a pause spreads over many tasks. They are hash-partitioned and sorted by
     (published_at, attempt_id); a vectorised pass then streams through each
-    partition carrying only (segment, last accepted time).
+    partition carrying only (stretch, last accepted time).
     """
     ship_package(attempts.sparkSession)
     window_us = interval_micros(window)
+    stretch_us = window_us * windows_per_stretch
     rows = attempts.select(*ATTEMPT_COLUMNS, F.unix_micros("published_at").alias("_t"))
-    return _fold_partitions(window_segments(rows, window_us), window_us, [*MESSAGE_KEY, "_seg"])
+    rows = rows.withColumn("_stretch", F.floor(F.col("_t") / F.lit(stretch_us)).cast("bigint"))
+    several = rows.groupBy(*MESSAGE_KEY).agg(F.min("_stretch").alias("a"), F.max("_stretch").alias("b")).where("a < b")
+    long = _join_with_nulls(rows, several.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
+    key = [*MESSAGE_KEY, "_stretch"]
+    counted = _join_with_nulls(rows, _first_accepted(long, stretch_us, window_us), key, "left")
+    return _fold_partitions(counted.where(F.col("_from").isNull() | (F.col("_t") >= F.col("_from"))), window_us, key)
 
 
 def retain_messages(
@@ -213,14 +238,7 @@ def pending_messages(attempts: DataFrame, acks: DataFrame, with_position: bool =
     )
     if not with_position:
         return pending
-    return chain_positions(
-        pending.withColumn("_ib", index_bucket("first_log_index")),
-        "chain_id",
-        ["block_number", "_ib"],
-        ["first_log_index", "transaction_hash"],
-        block_position=None,
-        chain_position="position",
-    ).select(*MESSAGE_KEY, "block_number", "first_log_index", "first_attempt_at", "position")
+    return with_positions(pending, ["chain_id", "block_number", "first_log_index", "transaction_hash"], {"position": 1})
 
 
 def ack_latency_by_hour(attempts: DataFrame, acks: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlog import catalog
-from chainlog.functions.ranking import chain_positions, index_bucket
+from chainlog.functions.ranking import with_positions
 
 # Fields of one element of a record's ``events`` array. block_number and
 # log_index come first so that sorting the array puts it in chain order; the
@@ -24,9 +24,6 @@ EVENT_ELEMENT_FIELDS = ("block_number", "log_index", "caller", "type") + catalog
 # after sorting it is dropped from each element, as on the wire.
 RECORD_EVENT_FIELDS = EVENT_ELEMENT_FIELDS[1:]
 
-# Width of the log-index buckets that positions inside a block are ranked in.
-LOG_INDEX_BUCKET = 1024
-
 
 def event_list(accepted: Column | None = None) -> Column:
     """An aggregate of a transaction's events, in chain order; with ``accepted``, of those rows alone."""
@@ -75,64 +72,24 @@ def transaction_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def order_events(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFrame:
+def order_events(events: DataFrame) -> DataFrame:
     """Events with ``position``: their 1-based rank in (chain_id, block_number) by log index.
 
     Position is data, so any later stage can restore chain order without a
-    global sort. Rows are ranked inside buckets of ``bucket`` consecutive log
-    indexes of a block and shifted by the number of events in the block's
-    earlier buckets, so even a block holding a huge number of logs is ranked
-    by many tasks. Repeated logs (equal log index) take consecutive positions.
+    global sort. Repeated logs (equal log index) take consecutive positions.
     """
-    keyed = events.withColumn("_lb", index_bucket("log_index", bucket))
-    ranked = chain_positions(
-        keyed,
-        ["chain_id", "block_number"],
-        "_lb",
-        ["log_index", "transaction_hash", "caller", "type", *catalog.PAYLOAD_COLUMNS],
-        block_position=None,
-        chain_position="position",
-        chunk_blocks=bucket,
-    )
-    return ranked.select(*events.columns, "position")
+    order = ["chain_id", "block_number", "log_index", "transaction_hash", "caller", "type", *catalog.PAYLOAD_COLUMNS]
+    return with_positions(events, order, {"position": 2})
 
 
 def order_transactions(transactions: DataFrame) -> DataFrame:
     """Publication order: block_position within a block and chain_position within the chain.
 
     Ties on first log index (interleaved transactions) are broken by hash.
-    Both ranks are taken inside buckets of one block and a range of first log
-    indexes, shifted by the counts of earlier buckets (of the block for
-    block_position, of the chain for chain_position), so no window holds a
-    whole chain or a whole block.
     """
     keys = transactions.select("chain_id", "transaction_hash", "block_number", "first_log_index")
-    order = ["first_log_index", "transaction_hash"]
-    in_block = chain_positions(
-        keys.withColumn("_ib", index_bucket("first_log_index", LOG_INDEX_BUCKET)),
-        ["chain_id", "block_number"],
-        "_ib",
-        order,
-        block_position=None,
-        chain_position="block_position",
-        chunk_blocks=LOG_INDEX_BUCKET,
-    )
-    ranked = chain_positions(
-        in_block,
-        "chain_id",
-        ["block_number", "_ib"],
-        order,
-        block_position=None,
-        chain_position="chain_position",
-    )
-    return ranked.select(
-        "chain_id",
-        "transaction_hash",
-        "block_number",
-        "first_log_index",
-        "block_position",
-        "chain_position",
-    )
+    order = ["chain_id", "block_number", "first_log_index", "transaction_hash"]
+    return with_positions(keys, order, {"block_position": 2, "chain_position": 1})
 
 
 def flatten_events(transactions: DataFrame) -> DataFrame:
@@ -159,26 +116,13 @@ def flatten_events(transactions: DataFrame) -> DataFrame:
     )
 
 
-def event_positions(events: DataFrame, bucket: int = LOG_INDEX_BUCKET) -> DataFrame:
+def event_positions(events: DataFrame) -> DataFrame:
     """Decoded events with ``event_position``: their 1-based place in their transaction record.
 
-    The order is the record's (block, log index, then the remaining fields).
-    Events are ranked inside buckets of one block and ``bucket`` log indexes
-    and shifted by the counts of the transaction's earlier buckets, so a
-    transaction with a huge number of events is ranked by many tasks and its
-    events are never gathered in one place.
+    The order is the record's (block, log index, then the remaining fields). The events of
+    a huge transaction are ranked by many tasks and never gathered in one place.
     """
-    keyed = events.withColumn("_lb", index_bucket("log_index", bucket))
-    ranked = chain_positions(
-        keyed,
-        ["chain_id", "transaction_hash"],
-        ["block_number", "_lb"],
-        list(EVENT_ELEMENT_FIELDS),
-        block_position=None,
-        chain_position="event_position",
-        chunk_blocks=1,
-    )
-    return ranked.select(*events.columns, "event_position")
+    return with_positions(events, ["chain_id", "transaction_hash", *EVENT_ELEMENT_FIELDS], {"event_position": 2})
 
 
 def flatten_decoded_events(events: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from chainlog import catalog
 from chainlog.operators import cursor as cursor_ops
 from chainlog.operators import decode, delivery, transactions
+from chainlog.operators.filters import normalized_address
 from chainlog.operators.publish import publish_messages
 from chainlog.plans.config import default_contract, latest_head, validated_contract
 from chainlog.session import new_run_dir
@@ -150,7 +151,7 @@ def resume_ingest(
     watched = read_table(spark, folder, "watched_contracts")
     row = (
         watched.where(
-            (F.col("chain_id") == chain_id) & (F.lower(F.trim("address")) == F.lit(contract.strip().lower()))
+            (F.col("chain_id") == chain_id) & (normalized_address(F.col("address")) == normalized_address(contract))
         )
         .agg(F.min("start_block"))
         .first()

@@ -6,6 +6,10 @@ against known vectors elsewhere) is registered as a DuckDB function.
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +65,20 @@ def test_resume_ingest(spark, folder, tmp_path):
     assert_same_rows(got, cols, expected)
 
 
+def test_resume_ingest_starts_at_an_address_typed_with_white_space(spark, sf_small, tmp_path):
+    """The configuration is altered for the test, and no cursor is stored."""
+    for table in Path(sf_small).glob("*.parquet"):
+        (tmp_path / table.name).symlink_to(table)
+    for name, change in (
+        ("watched_contracts", lambda t: t.set_column(t.schema.get_field_index("address"), "address", pa.array([f"\t{a} " for a in t["address"].to_pylist()]))),
+        ("reader_cursors", lambda t: t.slice(0, 0)),
+    ):
+        table = pq.read_table(f"{sf_small}/{name}.parquet")
+        (tmp_path / f"{name}.parquet").unlink()
+        pq.write_table(change(table), tmp_path / f"{name}.parquet")
+    assert ingest.resume_ingest(spark, str(tmp_path), workspace=str(tmp_path / "work")).count() > 0
+
+
 def test_resume_ingest_fails_without_a_start(spark, tmp_path):
     from chainlog.operators.cursor import resume_start
 

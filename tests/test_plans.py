@@ -10,6 +10,7 @@ from chainlog import catalog
 from chainlog.operators import decode, messages, transactions
 from chainlog.plans import transactions as plans
 from chainlog.plans.config import default_contract
+from chainlog.session import materialize
 from chainlog.sources.tables import read_table
 
 
@@ -65,3 +66,11 @@ def test_python_runs_only_for_the_message_id(spark, sf_small):
 def test_positions_are_ranked_over_events_decoded_once(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
     assert "chain_logs" not in plan and "topics" not in plan
+
+
+def test_publication_order_takes_one_decode_and_few_shuffles(spark, sf_small, monkeypatch):
+    written = []
+    monkeypatch.setattr("chainlog.functions.ranking.materialize", lambda df, name: written.append(_plan(df)) or materialize(df, name))
+    written.append(_plan(plans.order_transactions(spark, sf_small)))
+    assert sum(p.count("chain_logs.parquet") for p in written) == 1
+    assert sum(map(_exchanges, written)) <= 2  # a third one sums up the partitions

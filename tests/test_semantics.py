@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlog import catalog
 from chainlog.functions.keccak import keccak256_hex
+from chainlog.functions.ranking import with_positions
 from chainlog.operators import cursor, decode, delivery, messages, publish, transactions
 
 LOG_SCHEMA = (
@@ -226,7 +227,7 @@ def test_retention_boundary(spark):
     assert kept == [2, 3, 4]
 
 
-def test_positions_over_buckets_equal_a_plain_window(spark):
+def test_positions_over_partitions_equal_a_plain_window(spark, many_partitions):
     import random
 
     from pyspark.sql import Window
@@ -238,7 +239,7 @@ def test_positions_over_buckets_equal_a_plain_window(spark):
             rows.append(log("add", A(rnd.randint(1, 3)), [W(rnd.randint(0, 255))] * 3, rnd.randint(0, 40), block=block))
     rows += rows[:5]  # repeated logs
     events = decode.decode_events(spark.createDataFrame(rows, LOG_SCHEMA), 421614, A(0x11))
-    got = transactions.order_events(events, bucket=4)
+    got = transactions.order_events(events)
     w = Window.partitionBy("chain_id", "block_number").orderBy("log_index")
     plain = events.withColumn("_r", F.row_number().over(w))
     # Positions must be 1..n per block, in log-index order (ties in any order).
@@ -306,13 +307,25 @@ def test_record_free_flatten_and_transitions_equal_the_record_versions(spark):
 
     assert canon(transactions.flatten_decoded_events(events)) == canon(transactions.flatten_events(records))
     assert canon(transactions.decoded_type_transitions(events)) == canon(transactions.type_transitions(records))
-    small = transactions.event_positions(events, bucket=8).groupBy("chain_id", "transaction_hash").agg(
+    small = transactions.event_positions(events).groupBy("chain_id", "transaction_hash").agg(
         F.count(F.lit(1)).alias("n"), F.max("event_position").alias("m"), F.count_distinct("event_position").alias("d")
     )
     assert all(r.n == r.m == r.d for r in small.collect())
 
 
-def test_publication_order_over_small_buckets_equals_plain_ranks(spark, monkeypatch):
+@pytest.fixture
+def many_partitions(spark):
+    """Sorts keep all their partitions, however few rows those have."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_publication_order_over_many_partitions_equals_plain_ranks(spark, many_partitions):
     import random
 
     rnd = random.Random(5)
@@ -321,7 +334,6 @@ def test_publication_order_over_small_buckets_equals_plain_ranks(spark, monkeypa
         for i in range(150)
     ]
     keys = spark.createDataFrame(rows, "chain_id bigint, transaction_hash string, block_number bigint, first_log_index bigint")
-    monkeypatch.setattr(transactions, "LOG_INDEX_BUCKET", 2)
     got = {(r.chain_id, r.transaction_hash): (r.block_position, r.chain_position)
            for r in transactions.order_transactions(keys).collect()}
     want = {}
@@ -333,6 +345,28 @@ def test_publication_order_over_small_buckets_equals_plain_ranks(spark, monkeypa
     assert got == want
 
 
+def test_positions_cover_rows_without_a_place_and_equal_rows(spark, many_partitions):
+    rows = [(chain, block, k % 3) for k in range(40) for chain in (None, 1) for block in (None, 7, 8)]
+    table = spark.createDataFrame(rows, "chain_id bigint, block_number bigint, log_index bigint").repartition(4)
+    got = with_positions(table, ["chain_id", "block_number", "log_index"], {"in_block": 2, "in_chain": 1}).collect()
+    nulls_first = sorted(got, key=lambda r: (r.chain_id or 0, r.in_chain))
+    assert [tuple(r)[:3] for r in nulls_first] == sorted(rows, key=lambda r: tuple(-1 if x is None else x for x in r))
+    assert sorted(r.in_chain for r in got) == sorted([*range(1, 121)] * 2)
+    assert sorted(r.in_block for r in got) == sorted([*range(1, 41)] * 6)
+
+
+def test_backlog_keeps_messages_without_a_block(spark):
+    """Made-up sends of which two have no block or log index."""
+    rows = [(1, 5, W(1), 10, 0, T0), (2, 5, W(2), None, 0, T0), (3, 5, W(3), 10, None, T0)]
+    sends = spark.createDataFrame(
+        rows, "attempt_id bigint, chain_id bigint, transaction_hash string, block_number bigint, "
+        "first_log_index bigint, published_at timestamp",
+    )
+    acks = spark.createDataFrame([], "chain_id bigint, transaction_hash string")
+    got = delivery.pending_messages(sends, acks).collect()
+    assert sorted((r.position, r.transaction_hash) for r in got) == [(1, W(2)), (2, W(3)), (3, W(1))]
+
+
 def test_load_logs_from_json_lines_and_parquet(spark, tmp_path):
     from chainlog.sources.logs import load_logs
 
@@ -353,7 +387,8 @@ def test_load_logs_from_json_lines_and_parquet(spark, tmp_path):
         load_logs(spark, str(path), "json")
 
 
-def test_hot_message_segments_give_the_same_window(spark):
+@pytest.mark.parametrize("stretch", [1, 2, 5, 64])
+def test_messages_sent_without_pause_are_folded_in_stretches(spark, stretch):
     import random
 
     rnd = random.Random(17)
@@ -363,7 +398,7 @@ def test_hot_message_segments_give_the_same_window(spark):
         for _ in range(rnd.randint(1, 120)):
             t += rnd.choice([0, 0, 0.5, 3, 9.99, 10, 10.01, 25, 70])
             aid += 1
-            rows.append((aid, 421614, W(key), 1000, 0, T0 + dt.timedelta(minutes=t)))
+            rows.append((aid, 421614 if key else None, W(key), 1000, 0, T0 + dt.timedelta(minutes=t)))
     df = spark.createDataFrame(
         rows, "attempt_id bigint, chain_id bigint, transaction_hash string, block_number bigint, "
         "first_log_index bigint, published_at timestamp",
@@ -375,5 +410,4 @@ def test_hot_message_segments_give_the_same_window(spark):
             if last is None or r[5] - last >= dt.timedelta(minutes=10):
                 expected.add(r[0])
                 last = r[5]
-    # Every message above 20 attempts takes the segmented path, the others the plain fold.
-    assert {r.attempt_id for r in delivery.dedup_messages(df).collect()} == expected
+    assert {r.attempt_id for r in delivery.dedup_messages(df, windows_per_stretch=stretch).collect()} == expected
