@@ -40,7 +40,7 @@ _MARKS = frozenset(".,;:!?")
 class WordEncoder:
     """Token ids of texts, by a tokenizer that never joins what white space parts; known words are looked up.
 
-    The tokenizer must ignore the case of ASCII letters, and part a letter from
+    The tokenizer must ignore the case of ASCII letters, and part what it normalises to a letter at the end from
     the mark after it. New words with other letters go to it in one text, with one of its special tokens between them.
     """
 
@@ -53,15 +53,24 @@ class WordEncoder:
         self._break = special.content
         self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._letters: dict[str, bool] = {"": False}
         self._most = known_words
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _ends_in_letter(self, character: str) -> bool:
+        """Whether the tokenizer sees a letter, and not a combining mark, at the end of this one."""
+        if character not in self._letters:
+            normalizer = self._tokenizer.normalizer
+            normal = normalizer.normalize_str(character) if normalizer else character
+            self._letters[character] = character.isalpha() and normal[-1:].isalpha()
+        return self._letters[character]
+
     def _learn(self, words: list[str]) -> None:
         known = self._known
         stems = [w.lower() if w.isascii() else w for w in words]
-        marks = [s[-1] if s[-1:] in _MARKS and s[-2:-1].isalpha() else "" for s in stems]
+        marks = [s[-1] if s[-1:] in _MARKS and self._ends_in_letter(s[-2:-1]) else "" for s in stems]
         stems = [s[:-1] if mark else s for s, mark in zip(stems, marks)]
         new = []
         for word in {*stems, *marks}:

@@ -77,6 +77,18 @@ def test_secrets(documents, no_documents, rows):
     assert find_secrets(no_documents).count() == 0
 
 
+def test_known_words_have_the_tokenizers_ids(tokenizer_dir):
+    """A mark after each letter of every script: where it joins a combining mark, it must not be cut off."""
+    from tokenizers import Tokenizer
+
+    source = Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8")
+    letters = [chr(c) for c in range(0x250)] + [chr(c) for c in range(0x250, 0x30000) if chr(c).isalpha() and (c % 7 == 0 or 0x590 < c < 0x1200)]
+    texts = [f"Ab{c}{mark} z" for c in letters for mark in ".,"] + ["BELEDİYESİ, x"]
+    want = Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)
+    got = packing.WordEncoder(source).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [x.ids for x in want]
+
+
 def test_packing(documents, no_documents, rows, tokenizer_dir):
     from tokenizers import Tokenizer
 
