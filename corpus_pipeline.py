@@ -17,12 +17,24 @@ from chainlog.llm.secret_scan import find_secrets, redacted, without_private_key
 from chainlog.llm.simhash import near_duplicates
 from chainlog.session import materialize
 
+WORKED_ON = ("doc_id", "text", "lang")
 
-def _with_text(documents: DataFrame, changed: DataFrame) -> DataFrame:
-    """``changed`` with the columns of ``documents``, and ``n_chars``, where there is one, counted anew."""
-    return changed.select(
-        *(F.length("text").cast(kind).alias(c) if c == "n_chars" else F.col(c) for c, kind in documents.dtypes)
-    )
+
+def _sealed(documents: DataFrame) -> DataFrame:
+    """The columns that operators work on, and the others as one, which no name of an operator's own columns can hit."""
+    others = [c for c in documents.columns if c not in WORKED_ON]
+    sealed = F.struct(*others) if others else F.struct(F.lit(None).alias("nothing"))
+    return documents.select(*(c for c in documents.columns if c in WORKED_ON), sealed.alias("sealed"))
+
+
+def _opened(changed: DataFrame, documents: DataFrame) -> DataFrame:
+    """``changed`` with the columns of ``documents`` again."""
+    return changed.select(*(F.col(c if c in WORKED_ON else f"sealed.`{c}`").alias(c) for c in documents.columns))
+
+
+def _counted(changed: DataFrame) -> DataFrame:
+    """``changed`` with ``n_chars``, where there is one, counted anew."""
+    return changed.select(*(F.length("text").cast(kind).alias(c) if c == "n_chars" else F.col(c) for c, kind in changed.dtypes))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +42,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Where no language could be learned, as from a table without labels, the others stay all the same.
     """
-    found = identify_language(docs, train_language_model(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    found = identify_language(_sealed(docs), train_language_model(docs))
+    return _opened(found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")), docs)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +51,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Private keys are hidden first: all share their heading, and without it the lines of a key are not found any more.
     """
-    return _with_text(docs, drop_repeated_lines(docs.withColumn("text", without_private_keys("text"))))
+    kept = drop_repeated_lines(_sealed(docs).withColumn("text", without_private_keys("text")))
+    return _counted(_opened(kept, docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +60,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows with the same doc_id, one stays at most. Rows without a doc_id are not compared with others and all stay.
     """
-    content = F.xxhash64("text").alias("content")
-    known = docs.where(F.col("doc_id").isNotNull())
-    groups = near_duplicates(known.select(F.struct("doc_id", content).alias("row_key"), "text"), key="row_key")
+    known = _sealed(docs.where(F.col("doc_id").isNotNull())).withColumn("content", F.xxhash64("text"))
+    groups = near_duplicates(known.select(F.struct("doc_id", "content").alias("row_key"), "text"), key="row_key")
     first = materialize(
         groups.where(F.col("row_key") == F.col("component_id"))
         .groupBy("row_key.doc_id")
@@ -57,16 +69,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         "first-documents",
     )
     alone, repeated = (
-        known.withColumn("content", content).join(first.where(n), ["doc_id", "content"], "left_semi").select(*docs.columns)
-        for n in ("n_rows = 1", "n_rows > 1")
+        _opened(known.join(first.where(n), ["doc_id", "content"], "left_semi"), docs) for n in ("n_rows = 1", "n_rows > 1")
     )
     return alone.union(repeated.dropDuplicates(["doc_id"])).union(docs.where(F.col("doc_id").isNull()))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in the place of every secret."""
-    found = find_secrets(docs)
-    return _with_text(docs, found.withColumn("text", redacted("text", "secrets")))
+    found = find_secrets(_sealed(docs))
+    return _counted(_opened(found.withColumn("text", redacted("text", "secrets")), docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
