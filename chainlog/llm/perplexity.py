@@ -1,168 +1,135 @@
 """Quality rules for documents, with a language model's perplexity as one of them.
 
-The model is a modified Kneser-Ney model of four-letter sequences for each language. Letters are
-folded to 32 symbols (a-z, space, digits, marks and three for bytes of longer characters), so a
-sequence is a 20-bit number and a language's model never has more than 2^20
-entries, however much text it was counted on. Spark counts the sequences of all
-documents; each language's counts become sorted arrays of sequence numbers and
-log-probabilities, which are small enough to go to every task.
+The model is a modified Kneser-Ney model of five-byte sequences for each language, with upper and lower case and all marks
+kept apart. It has an entry for every sequence in the corpus and so grows with it. No task and not the driver holds it whole:
+documents lie in blocks, each block asks for the sequences it has, sorted and once each, and Spark joins these with the model.
+Blocks are stored bucketed, so that answers come to them and texts are not shuffled.
 
 A document is rejected when its perplexity lies outside its language's band: far above, it does not read like
-the language; far below, it repeats itself.
+the language; far below, it repeats itself. Surprise is counted per letter, so that marks strewn
+between words add to it and never dilute it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlog.llm.text_batches import WHITE_SPACE, pieces, segment_sums
-from chainlog.session import materialize, ship_package
+from chainlog.llm.text_batches import WHITE_SPACE, pieces, segment_sums, utf8
+from chainlog.session import materialize, new_run_dir, ship_package
 
-ORDER = 4
-SYMBOL_BITS = 5
-N_SYMBOLS = 1 << SYMBOL_BITS
+ORDER = 5
+BLOCK_BYTES = 32 << 20
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-SPREADS_BELOW = 4.0
-SPREADS_ABOVE = 20.0
+SPREADS_BELOW = 5.0
+SPREADS_ABOVE = 3.5
 LEAST_SPREAD = 0.2
 
+# A sequence is a number: its bytes, and above them the lowest bits of its language's hash.
+_LANGUAGE_BITS = 23
+_LANGUAGE = ((1 << _LANGUAGE_BITS) - 1) << 8 * ORDER
 
-def _symbol(b: int) -> int:
-    if b >= 192:
-        return 29
-    if b >= 128:
-        return 30 + b % 2
-    letter = chr(b).lower()
-    return ord(letter) - 96 if letter.isalpha() else 27 if letter.isdigit() else 0 if letter in WHITE_SPACE else 28
 
+def byte_sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For every byte of the texts the number of the sequence that ends with it; line breaks stand before a text."""
+    before = ORDER - 1
+    padded = np.concatenate([np.zeros(before, np.uint8), data])
+    codes = np.zeros(len(data), np.int64)
+    for k in range(ORDER):
+        codes = codes << 8 | padded[k : k + len(data)]
+    for k in range(before):  # the first bytes of a text must not see the one before it
+        at = offsets[:-1] + k
+        at = at[at < offsets[1:]]
+        own = (1 << 8 * (k + 1)) - 1
+        codes[at] = codes[at] & own | int.from_bytes(b"\n" * ORDER, "big") & ~own
+    return codes
+
+
+def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number blocks of about ``BLOCK_BYTES`` of text in the order of rows; they differ between tasks."""
+    block, filled = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        _, offsets = utf8(batch.column("text"))
+        numbers = []
+        for size in np.diff(offsets).tolist():
+            if filled and filled + size > BLOCK_BYTES:
+                block, filled = block + 1, 0
+            filled += size
+            numbers.append(block)
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *batch.columns], names=["block", *batch.schema.names])
 
-_SYMBOL = np.array([_symbol(b) for b in range(256)], np.uint32)
 
+def _sequences(texts: pa.Array, languages: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(sequences with their languages, bytes, offsets, numbers of the texts) of some texts at a time."""
+    at = 0
+    for some, data, offsets in pieces(texts):
+        own = languages[at : at + len(some)]
+        yield byte_sequences(data, offsets) | np.repeat(own, np.diff(offsets)), data, offsets, np.arange(at, at + len(some))
+        at += len(some)
 
-def letter_sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(numbers of the four-symbol sequences of all texts, their offsets by text); shorter texts have none."""
-    symbols = _SYMBOL[data]
-    n = max(len(symbols) - ORDER + 1, 0)
-    codes = np.zeros(n, np.uint32)
-    for k in range(ORDER):
-        codes = codes << np.uint32(SYMBOL_BITS) | symbols[k : k + n]
-    counts = np.maximum(np.diff(offsets) - ORDER + 1, 0)
-    inside = np.ones(n, bool)
-    for back in range(1, ORDER):  # a sequence must not reach into the next text
-        at = offsets[1:] - back
-        inside[at[(at >= 0) & (at < n)]] = False
-    return codes[inside], np.concatenate([[0], np.cumsum(counts)])
 
+def _column(table: pa.Table, name: str) -> pa.Array:
+    column = table.column(name).combine_chunks()
+    return pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
-    for batch in batches:
-        languages, at = np.array(batch.column("language").to_pylist(), object), 0
-        for texts, data, offsets in pieces(batch.column("text")):
-            codes, starts = letter_sequences(data, offsets)
-            own = languages[at : at + len(texts)]
-            at += len(texts)
-            for language in set(own):
-                mine = codes[np.repeat(own == language, np.diff(starts))]
-                total = counts.setdefault(language, np.zeros(N_SYMBOLS**ORDER, np.int64))
-                if len(mine) > len(total) // 8:
-                    total += np.bincount(mine, minlength=len(total))
-                else:
-                    np.add.at(total, mine, 1)
-    for language, total in counts.items():
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"language": [language] * len(seen), "code": seen, "n": total[seen]})
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney takes off a count of 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-
-
-def kneser_ney(codes: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order from 1 to four: (sequences, log-probabilities, contexts, log-weights of the shorter context).
-
-    Sequences and contexts are sorted. The counts of shorter sequences are the
-    numbers of different symbols seen before them.
-    """
-    counts = np.zeros((N_SYMBOLS,) * ORDER, np.int64)
-    counts.ravel()[codes] = n
-    by_order = [counts]
-    while by_order[0].ndim > 1:
-        by_order.insert(0, (by_order[0] > 0).sum(axis=0))
-    model, shorter = [], np.full(N_SYMBOLS, 1 / N_SYMBOLS)
-    for own in by_order:
-        discount = _discounts(own)[np.minimum(own, 3)]
-        total = np.maximum(own.sum(axis=-1, keepdims=True), 1)
-        rest = np.where(own.sum(axis=-1, keepdims=True) > 0, discount.sum(axis=-1, keepdims=True) / total, 1.0)
-        shorter = (own - discount) / total + rest * shorter
-        seen = np.flatnonzero(own)
-        contexts = np.flatnonzero(own.sum(axis=-1))
-        model.append((seen, np.log(shorter.ravel()[seen]), contexts, np.log(np.maximum(rest.ravel()[contexts], 1e-9))))
-    return model
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(where each wanted key is in the sorted keys, whether it is there)."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def log_probabilities(model: list[tuple[np.ndarray, ...]], codes: np.ndarray) -> np.ndarray:
-    """The log-probability of each sequence's last symbol after the ones before it."""
-    found = np.zeros(len(codes), np.float64)
-    left = np.arange(len(codes))
-    for order in range(len(model), 0, -1):
-        sequences, logs, contexts, weights = model[order - 1]
-        own = codes[left] & np.uint32((1 << SYMBOL_BITS * order) - 1)
-        at, seen = _find(sequences, own)
-        found[left[seen]] += logs[at[seen]]
-        left, own = left[~seen], own[~seen]
-        at, known = _find(contexts, own >> np.uint32(SYMBOL_BITS))
-        found[left[known]] += weights[at[known]]
-    found[left] -= np.log(N_SYMBOLS)
-    return found
-
-
-def train_letter_models(texts: DataFrame) -> dict[str, list[tuple[np.ndarray, ...]]]:
-    """A model per ``language`` from the whole ``text`` of every row; both columns must be there, languages not null."""
-    counted = (
-        texts.select("language", "text")
-        .mapInArrow(_count, "language string, code bigint, n bigint")
-        .groupBy("language", "code")
-        .agg(F.sum("n").alias("n"))
-    )
 
-    def build(counts: pd.DataFrame) -> pd.DataFrame:
-        model = kneser_ney(counts["code"].to_numpy(), counts["n"].to_numpy())
-        return pd.DataFrame(
-            [
-                (counts["language"].iloc[0], k, a.astype("<u4").tobytes(), b.astype("<f4").tobytes(), c.astype("<u4").tobytes(), d.astype("<f4").tobytes())
-                for k, (a, b, c, d) in enumerate(model)
-            ],
-            columns=["language", "k", "sequences", "logs", "contexts", "weights"],
-        )
+def _distinct(rows: pa.Table) -> pa.Table:
+    """The different sequences of a block and how often it has each."""
+    found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for codes, *_ in _sequences(_column(rows, "text"), _column(rows, "language").to_numpy()):
+        own, n = np.unique(codes, return_counts=True)
+        found.append(own)
+        counts.append(n)
+    codes, place = np.unique(np.concatenate(found), return_inverse=True)
+    n = np.bincount(place, np.concatenate(counts), len(codes)).astype(np.int64)
+    block = rows.column("block")[0].as_py()
+    return pa.table({"block": np.full(len(codes), block), "sequence": codes, "n": n})
 
-    schema = "language string, k int, sequences binary, logs binary, contexts binary, weights binary"
-    models: dict[str, list[tuple[np.ndarray, ...]]] = {}
-    for r in counted.groupBy("language").applyInPandas(build, schema).orderBy("language", "k").collect():
-        models.setdefault(r["language"], []).append(
-            tuple(np.frombuffer(r[c], kind) for c, kind in (("sequences", "<u4"), ("logs", "<f4"), ("contexts", "<u4"), ("weights", "<f4")))
-        )
-    return models
+
+def _shorter(order: int) -> Column:
+    """``sequence`` with only its last ``order`` bytes."""
+    return F.col("sequence").bitwiseAND(F.lit(_LANGUAGE | (1 << 8 * order) - 1))
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """(sequence, log_probability) of the last byte after the ones before it, from (sequence, n) of the longest sequences.
+
+    The count of a shorter sequence is the number of different bytes seen before it. Each order takes a
+    discount off its counts, which depends on how many sequences were seen once, twice and so on, and gives it to the next shorter one.
+    """
+    by_order = {ORDER: counts}
+    for order in range(ORDER - 1, 0, -1):
+        longer = by_order[order + 1]
+        by_order[order] = longer.groupBy(_shorter(order).alias("sequence")).agg(F.count(F.lit(1)).alias("n"))
+    language = F.col("sequence").bitwiseAND(F.lit(_LANGUAGE))
+    shorter = None
+    for order in range(1, ORDER + 1):
+        own = by_order[order].withColumn("language", language)
+        seen = [F.greatest(F.count_if(F.col("n") == k), F.lit(1)) for k in (1, 2, 3, 4)]
+        y = seen[0] / (seen[0] + 2 * seen[1])
+        off = [F.greatest(F.lit(0.1), F.least(F.lit(float(k)), k - (k + 1) * y * seen[k] / seen[k - 1])) for k in (1, 2, 3)]
+        discounts = own.groupBy("language").agg(F.array(*off).alias("off"))
+        # A context has at most 256 next bytes.
+        context = Window.partitionBy("language", F.shiftright(_shorter(order).bitwiseXOR(F.col("language")), 8))
+        own = own.join(discounts, "language").withColumn("off", F.col("off")[F.least(F.col("n"), F.lit(3)).cast("int") - 1])
+        total, given = F.sum("n").over(context), F.sum("off").over(context)
+        own = own.select("sequence", ((F.col("n") - F.col("off")) / total).alias("p"), (given / total).alias("rest"))
+        if shorter is None:
+            shorter = own.select("sequence", (F.col("p") + F.col("rest") / 256).alias("p"))
+            continue
+        less = shorter.select(F.col("sequence").alias("_shorter"), F.col("p").alias("_p"))
+        own = own.join(less, _shorter(order - 1) == F.col("_shorter"))
+        shorter = own.select("sequence", (F.col("p") + F.col("rest") * F.col("_p")).alias("p"))
+    return shorter.select("sequence", F.log("p").alias("log_probability"))
 
 
 @dataclass
@@ -207,70 +174,75 @@ def count_text(text: str | None) -> TextCounts:
     )
 
 
+_MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, surprise double"
+
+
+def _measured(rows: pa.Table, known: pa.Table) -> pa.Table:
+    """Counts and surprise per letter of a block's texts, given the log-probabilities of its sequences."""
+    sequences, logs = (_column(known, c).to_numpy() for c in ("sequence", "log_probability"))
+    order = np.argsort(sequences)
+    sequences, logs = sequences[order], logs[order]
+    texts = _column(rows, "text")
+    surprise = np.zeros(len(texts))
+    for codes, data, offsets, own in _sequences(texts, _column(rows, "language").to_numpy()):
+        letters = (((data | 32) >= 97) & ((data | 32) <= 122)) | (data >= 192)
+        total = -segment_sums(logs[np.searchsorted(sequences, codes)], offsets) if len(codes) else np.zeros(len(own))
+        surprise[own] = total / np.maximum(segment_sums(letters.astype(np.int64), offsets), 1)
+    counts = [count_text(x.as_py()) for x in texts]
+    names = [x.split(" ")[0] for x in _MEASURES.split(", ")]
+    columns = [*(pa.array([getattr(c, n) for c in counts], pa.int64()) for n in names[:-1]), pa.array(surprise)]
+    return pa.table([rows.column("key"), rows.column("language"), *columns], names=["key", "language", *names])
+
+
+def measure_texts(rows: DataFrame) -> DataFrame:
+    """(key, language, counts, surprise) of each row (key, language, text), the language being a number below the bytes of a sequence."""
+    spark = rows.sparkSession
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    blocked = rows.select("key", "language", "text").mapInArrow(_into_blocks, f"block bigint, key {kinds['key']}, language bigint, text string")
+    name, n_buckets = f"text_blocks_{uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = blocked.write.option("path", new_run_dir(spark, "text-blocks")).option("compression", "zstd")
+    writer.bucketBy(n_buckets, "block").mode("overwrite").saveAsTable(name)
+    try:
+        blocks = spark.table(name)
+        wanted = materialize(blocks.groupBy("block").applyInArrow(_distinct, "block bigint, sequence bigint, n bigint"), "sequences")
+        model = kneser_ney(materialize(wanted.groupBy("sequence").agg(F.sum("n").alias("n")), "sequence-counts"))
+        known = wanted.select("block", "sequence").join(model, "sequence").select("block", "sequence", F.col("log_probability").cast("float"))
+        found = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+            _measured, f"key {kinds['key']}, language bigint, {_MEASURES}"
+        )
+        return materialize(found, "text-measures")
+    finally:
+        spark.sql(f"DROP TABLE {name}")  # its files stay, as it only names their folder
+
+
 def judge_quality(
     documents: DataFrame, key: str = "doc_id", text: str = "text", language: str | Column = "lang"
 ) -> DataFrame:
-    """(key, counts, base_failed, log_perplexity, kept) for each row of ``documents``.
+    """(key, counts, base_failed, surprise, kept) for each row of ``documents``.
 
     ``base_failed``: fewer than ``LEAST_WORDS`` words, or more than half of them repeated. Other
-    documents are kept if the logarithm of their perplexity per letter is within their language's band around
+    documents are kept if their surprise, the logarithm of their perplexity per letter, is within their language's band around
     the median. As chance moves short texts more, deviations are multiplied by the root of the number of words; the band
-    reaches ``SPREADS_BELOW`` of their quartile distances down and ``SPREADS_ABOVE`` up, further because good documents
-    may quote other languages. Rows without a language form one of their own. A null or empty text has no words. Other columns are not read.
+    reaches ``SPREADS_BELOW`` of their quartile distances down and ``SPREADS_ABOVE`` up.
+    Rows without a language form one of their own. A null or empty text has no words. Other columns are not read.
     """
     ship_package(documents.sparkSession)
     own_language = F.coalesce(F.col(language) if isinstance(language, str) else language, F.lit(""))
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), own_language.alias("language"))
-    models = documents.sparkSession.sparkContext.broadcast(train_letter_models(rows))
-
-    @F.arrow_udf(
-        "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,"
-        " log_perplexity: double>"
-    )
-    def measured(column: pa.Array, languages: pa.Array) -> pa.Array:
-        names = np.array(languages.to_pylist(), object)
-        counts, logs, at = [], [np.zeros(0)], 0
-        for texts, data, offsets in pieces(column):
-            counts += [count_text(x) for x in texts.to_pylist()]
-            codes, starts = letter_sequences(data, offsets)
-            own = names[at : at + len(texts)]
-            at += len(texts)
-            each = np.zeros(len(codes))
-            for name in set(own):
-                mine = np.repeat(own == name, np.diff(starts))
-                each[mine] = log_probabilities(models.value[name], codes[mine]) if name in models.value else 0.0
-            logs.append(-segment_sums(each, starts) / np.maximum(np.diff(starts), 1))
-        fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-        return pa.StructArray.from_arrays(
-            [*(pa.array([getattr(c, f) for c in counts], pa.int64()) for f in fields), pa.array(np.concatenate(logs))],
-            names=[*fields, "log_perplexity"],
-        )
-
-    found = rows.select("key", "language", measured.asNondeterministic()("text", "language").alias("m"))
-    found = materialize(
-        found.select(
-            "key",
-            "language",
-            "m.*",
-            (
-                (F.col("m.n_words") < LEAST_WORDS)
-                | (100 * F.col("m.n_repeat_words") > MOST_REPEATED_PERCENT * F.col("m.n_words"))
-            ).alias("base_failed"),
-        ),
-        "text-measures",
-    )
+    number = F.shiftleft(F.xxhash64(own_language).bitwiseAND(F.lit((1 << _LANGUAGE_BITS) - 1)), 8 * ORDER)
+    rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), number.alias("language"))
+    too_poor = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    found = measure_texts(rows).withColumn("base_failed", too_poor)
     judged = found.where(~F.col("base_failed"))
-    middles = judged.groupBy("language").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
-    deviation = (F.col("log_perplexity") - F.col("middle")) * F.sqrt("n_words")
+    middles = judged.groupBy("language").agg(F.percentile_approx("surprise", 0.5, 1000).alias("middle"))
+    deviation = (F.col("surprise") - F.col("middle")) * F.sqrt("n_words")
     bands = (
-        judged.join(F.broadcast(middles), "language")
+        judged.join(middles, "language")
         .groupBy("language", "middle")
         .agg(F.percentile_approx(deviation, [0.25, 0.75], 1000).alias("q"))
         .select("language", "middle", F.greatest(F.lit(LEAST_SPREAD), F.col("q")[1] - F.col("q")[0]).alias("spread"))
     )
     inside = deviation.between(-SPREADS_BELOW * F.col("spread"), SPREADS_ABOVE * F.col("spread"))
-    # Both small tables have one row per language, like the models that every task already has.
-    return found.join(F.broadcast(bands), "language", "left").select(
+    return found.join(bands, "language", "left").select(
         F.col("key").alias(key),
         "n_words",
         "word_chars",
@@ -278,6 +250,6 @@ def judge_quality(
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        "log_perplexity",
+        "surprise",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
     )

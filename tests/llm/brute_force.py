@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -84,3 +85,30 @@ def text_counts(text):
     repeated = {i + k for i, w in enumerate(zip(own, own[1:], own[2:])) if windows[w] > 1 for k in range(3)}
     lines = [x for x in (text or "").split("\n") if words(x)]
     return len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
+
+
+def surprises(texts, order=5):
+    """The surprise per letter of each text under a modified Kneser-Ney model of all of them, one byte after the other."""
+    padded = [b"\n" * (order - 1) + t.encode() for t in texts]
+    counts = {order: Counter(t[i : i + order] for t in padded for i in range(len(t) - order + 1))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(sequence[1:] for sequence in counts[k + 1])
+    off, total, given = {}, Counter(), Counter()
+    for k, own in counts.items():
+        seen = [max(1, sum(n == x for n in own.values())) for x in (1, 2, 3, 4)]
+        y = seen[0] / (seen[0] + 2 * seen[1])
+        off[k] = [max(0.1, min(x, x - (x + 1) * y * seen[x] / seen[x - 1])) for x in (1, 2, 3)]
+        for sequence, n in own.items():
+            total[k, sequence[:-1]] += n
+            given[k, sequence[:-1]] += off[k][min(n, 3) - 1]
+
+    def probability(sequence):
+        k = len(sequence)
+        if not k:
+            return 1 / 256
+        n, context = counts[k][sequence], (k, sequence[:-1])
+        return (n - off[k][min(n, 3) - 1] + given[context] * probability(sequence[1:])) / total[context]
+
+    letters = lambda text: sum(65 <= b <= 90 or 97 <= b <= 122 or b >= 192 for b in text.encode())
+    log = lambda t: -sum(math.log(probability(t[i : i + order])) for i in range(len(t) - order + 1))
+    return [log(t) / max(1, letters(text)) for t, text in zip(padded, texts)]

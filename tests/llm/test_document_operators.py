@@ -187,11 +187,44 @@ def test_perplexity_rejects_what_does_not_read_like_its_language(spark):
     assert dropped == {k for k in range(400) if k % 40 == 7}
 
 
-def test_letter_model_is_a_distribution():
-    data = np.frombuffer(Path(__file__).read_bytes(), np.uint8)
-    codes, _ = perplexity.letter_sequences(data, np.array([0, len(data)]))
-    seen, n = np.unique(codes, return_counts=True)
-    model = perplexity.kneser_ney(seen, n)
-    for context in (int(codes[10]) >> 5, 0b11111_11110_11101, int(codes[99]) >> 5):
-        every = (np.uint32(context) << np.uint32(5)) + np.arange(32, dtype=np.uint32)
-        assert abs(np.exp(perplexity.log_probabilities(model, every)).sum() - 1) < 1e-6
+def test_strewn_marks_shouting_and_tables_are_rejected(spark):
+    """Made-up prose of which a few texts were spoilt; the rest stays. What many texts did would be a habit of the language."""
+    import random
+
+    rng = random.Random(2)
+    syllables = ["the", "an", "er", "on", "re", "ou", "ly", "st", "ble", "ing"]
+    words = lambda: ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(150)]
+    spoil = {
+        1: lambda own: " ".join(w + rng.choice(["%%%", "***", "###"]) for w in own),
+        2: lambda own: " ".join(own).upper(),
+        3: lambda own: " | ".join(own),
+    }
+    rows = [(k, spoil.get(k, " ".join)(words()), "en") for k in range(600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    dropped = {r["doc_id"] for r in perplexity.judge_quality(table).where("not kept").collect()}
+    assert dropped == set(spoil)
+
+
+@pytest.mark.parametrize("block_bytes", [300, perplexity.BLOCK_BYTES])
+def test_surprise_is_that_of_a_plain_model(spark, rows, monkeypatch, block_bytes):
+    monkeypatch.setattr(perplexity, "BLOCK_BYTES", block_bytes)
+    texts = [(doc, (text or "")[:400], "ab"[doc % 2]) for doc, text in rows]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string, lang string").repartition(3)
+    got = {r["doc_id"]: r["surprise"] for r in perplexity.judge_quality(table).collect()}
+    for language in "ab":
+        own = [(doc, text) for doc, text, x in texts if x == language]
+        for (doc, _), surprise in zip(own, brute_force.surprises([text for _, text in own])):
+            assert abs(got[doc] - surprise) < 1e-4
+
+
+def test_the_model_grows_with_the_text(spark):
+    import random
+
+    def entries(n):
+        rng = random.Random(3)
+        text = "".join(rng.choices("abcdefghij ", k=n))
+        counts = Counter(perplexity.byte_sequences(np.frombuffer(text.encode(), np.uint8), np.array([0, n])).tolist())
+        model = perplexity.kneser_ney(spark.createDataFrame(list(counts.items()), "sequence bigint, n bigint"))
+        return model.count()
+
+    assert entries(20_000) > 1.5 * entries(10_000)
