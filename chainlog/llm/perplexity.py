@@ -120,7 +120,8 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         discounts = own.groupBy("language").agg(F.array(*off).alias("off"))
         # A context has at most 256 next bytes.
         context = Window.partitionBy("language", F.shiftright(_shorter(order).bitwiseXOR(F.col("language")), 8))
-        own = own.join(discounts, "language").withColumn("off", F.col("off")[F.least(F.col("n"), F.lit(3)).cast("int") - 1])
+        # One row per language; a shuffle by language would put each in one task.
+        own = own.join(F.broadcast(discounts), "language").withColumn("off", F.col("off")[F.least(F.col("n"), F.lit(3)).cast("int") - 1])
         total, given = F.sum("n").over(context), F.sum("off").over(context)
         own = own.select("sequence", ((F.col("n") - F.col("off")) / total).alias("p"), (given / total).alias("rest"))
         if shorter is None:
@@ -236,13 +237,13 @@ def judge_quality(
     middles = judged.groupBy("language").agg(F.percentile_approx("surprise", 0.5, 1000).alias("middle"))
     deviation = (F.col("surprise") - F.col("middle")) * F.sqrt("n_words")
     bands = (
-        judged.join(middles, "language")
+        judged.join(F.broadcast(middles), "language")
         .groupBy("language", "middle")
         .agg(F.percentile_approx(deviation, [0.25, 0.75], 1000).alias("q"))
         .select("language", "middle", F.greatest(F.lit(LEAST_SPREAD), F.col("q")[1] - F.col("q")[0]).alias("spread"))
     )
     inside = deviation.between(-SPREADS_BELOW * F.col("spread"), SPREADS_ABOVE * F.col("spread"))
-    return found.join(bands, "language", "left").select(
+    return found.join(F.broadcast(bands), "language", "left").select(
         F.col("key").alias(key),
         "n_words",
         "word_chars",
