@@ -1,11 +1,12 @@
 """The main text of web pages, without what a site repeats on its pages.
 
-A page becomes a tree of elements. Menus, headers, footers, sidebars, adverts, notices, forms,
+A page becomes a tree of elements, in a time that grows with its length only. Menus, headers, footers, sidebars, adverts, notices, forms,
 comments and code are left out by element and class name, unless they wrap the page's article. Site templates are
 found by counting: each element's subtree is hashed, Spark counts on how many different pages of a host each hash
 occurs, and subtrees that recur are left out as well. For those of a few words, which may recur by chance, it is
 the share of the host's pages that counts.
 
+Each page is parsed once: what is stored of it are its main texts and which of them every subtree holds.
 Pages count as different when their texts are, so copies of one article do not make it a template. Within
 an article, headings, paragraphs, lists, quotes and tables always stay: a sentence that many articles share is still text.
 """
@@ -13,10 +14,11 @@ an article, headings, paragraphs, lists, quotes and tables always stay: a senten
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -69,10 +71,12 @@ _FURNITURE_WORD = (
 )
 _PLACE_WORD = (
     r"(?:site|main|page|post|posts|article|articles|top|bottom|left|right|header|primary|secondary|global|mobile|sticky|list|items?"
-    r"|links?|buttons?|icons?|bar|box|block|area|section|container|wrap|wrapper|inner|outer|slot|unit|form|text|media|overlay|\d+)"
+    r"|user|users|reader|readers|visitor|inline|in|native|feed|links?|buttons?|icons?|bar|box|block|area|section|container|wrap|wrapper|inner|outer|slot|unit|form|text|media|overlay|\d+)"
 )
 FURNITURE = re.compile(rf"(?:{_PLACE_WORD}[_-]+)*{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|{_PLACE_WORD}))*", re.I)
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Nothing in it is tried twice, so that a tag without an end costs one look at the rest of the page.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+_RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
 _ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 
@@ -87,6 +91,16 @@ class Element:
     n_words: int = 0
 
 
+@dataclass
+class _Open:
+    """An element whose end has not come yet."""
+
+    element: Element
+    # Where on the path the nearest element that parts blocks is, and whether an article or main element is around.
+    block: int
+    inner: bool
+
+
 def _is_furniture(name: str, attributes: dict[str, str]) -> bool:
     """Whether an element's names say so, or it is hidden. A heading's id repeats its words and says nothing."""
     if "hidden" in attributes:
@@ -100,79 +114,92 @@ def _is_furniture(name: str, attributes: dict[str, str]) -> bool:
 def parse_page(html: str) -> Element:
     """The tree of a page; tags that are missing or in disorder are mended the way browsers mostly do."""
     root = Element("")
-    path, at = [root], 0
-    forms: dict[int, Element] = {}  # those left out for being forms only
-    while token := _TOKEN.search(html, at):
+    path, at, last_end = [_Open(root, 0, False)], 0, html.rfind(">")
+    n_open: Counter[str] = Counter()
+    forms: list[tuple[int, Element]] = []  # open ones left out for being forms only, with their place on the path
+
+    def close(depth: int) -> None:
+        for x in path[depth:]:
+            n_open[x.element.name] -= 1
+        del path[depth:]
+        while forms and forms[-1][0] >= depth:
+            forms.pop()
+
+    while token := _TOKEN.search(html, at) if at <= last_end or html.find("<!", at) >= 0 else None:
         if token.start() > at:
-            path[-1].parts.append(html[at : token.start()])
+            path[-1].element.parts.append(html[at : token.start()])
         at = token.end()
         if not token[2]:
             continue
         name = token[2].lower()
         if token[1]:
-            depth = next((k for k in range(len(path) - 1, 0, -1) if path[k].name == name), 0)
-            if depth:
-                del path[depth:]
+            if n_open[name]:
+                depth = len(path) - 1
+                while path[depth].element.name != name:
+                    depth -= 1
+                close(depth)
             continue
-        if name in ENDS_PARAGRAPH:
-            depth = next((k for k in range(len(path) - 1, 0, -1) if path[k].name not in INLINE), 0)
-            if path[depth].name == "p":
-                del path[depth:]
-        while path[-1].name in ENDS_OPEN.get(name, ()):
-            path.pop()
+        if name in ENDS_PARAGRAPH and path[path[-1].block].element.name == "p":
+            close(path[-1].block)
+        while path[-1].element.name in ENDS_OPEN.get(name, ()):
+            close(len(path) - 1)
         attributes = {k.lower(): a or b or c for k, a, b, c in reversed(_ATTRIBUTE.findall(token[3]))}
-        inner = any(x.name in ("article", "main") for x in path)
         named = _is_furniture(name, attributes)
-        element = Element(name, named or name in LEFT_OUT or name == "header" and not inner)
-        if name == "form" and not named:
-            forms[id(element)] = element
-        elif name in PAGE_PARTS and forms:
-            for around in path:
-                if id(around) in forms:  # it wraps a page
-                    around.left_out = False
-        path[-1].parts.append(element)
+        element = Element(name, named or name in LEFT_OUT or name == "header" and not path[-1].inner)
+        if name in PAGE_PARTS:
+            for _, form in forms:  # it wraps a page
+                form.left_out = False
+            forms.clear()
+        path[-1].element.parts.append(element)
         if name in RAW:
-            end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+            end = _RAW_END[name].search(html, at) if html.find("</", at) >= 0 else None
             element.parts.append(html[at : end.start() if end else len(html)])
             at = end.end() if end else len(html)
         elif name not in VOID and not token[3].rstrip().endswith("/"):
-            path.append(element)
+            if name == "form" and not named:
+                forms.append((len(path), element))
+            n_open[name] += 1
+            inner = path[-1].inner or name in ("article", "main")
+            path.append(_Open(element, path[-1].block if name in INLINE else len(path), inner))
     if at < len(html):
-        path[-1].parts.append(html[at:])
+        path[-1].element.parts.append(html[at:])
     _show_article(root)
     return root
 
 
-def _n_letters(element: Element) -> int:
-    """The length of the texts in ``element`` without elements left out."""
-    n, todo = 0, [element]
-    while todo:
-        for part in todo.pop().parts:
-            if isinstance(part, str):
-                n += len(part.strip())
-            elif not part.left_out:
-                todo.append(part)
-    return n
+def _elements(root: Element) -> list[tuple[Element, int]]:
+    """Every element with the place of the one around it, which comes before it; -1 for the root."""
+    found = [(root, -1)]
+    for k, (element, _) in enumerate(found):  # grows on the way
+        found += [(x, k) for x in element.parts if isinstance(x, Element)]
+    return found
 
 
 def _show_article(root: Element) -> None:
     """On a page without a visible article, keep the elements around one that has more text than all that is visible."""
+    found = _elements(root)
+    out = [False] * len(found)
     covered = []
-    todo: list[tuple] = [(root, None, False)]  # (element, the entry of the one around it, left out)
-    while todo:
-        entry = todo.pop()
-        element, _, out = entry
+    for k, (element, around) in enumerate(found):
+        out[k] = element.left_out or around >= 0 and out[around]
+        if element.name == "template":
+            element.left_out = True
         if element.name in ("article", "main"):
-            if not out:
+            if not (around >= 0 and out[around]):
                 return
-            covered.append(entry)
-        todo += [(x, entry, out or x.left_out) for x in element.parts if isinstance(x, Element) and x.name != "template"]
-    if covered:
-        entry = max(covered, key=lambda x: _n_letters(x[0]))
-        if _n_letters(entry[0]) > _n_letters(root):
-            while entry:
-                entry[0].left_out = False
-                entry = entry[1]
+            covered.append(k)
+    if not covered:
+        return
+    # The length of the texts in each element without elements left out.
+    length = [sum(len(x.strip()) for x in element.parts if isinstance(x, str)) for element, _ in found]
+    for k in range(len(found) - 1, 0, -1):
+        if not found[k][0].left_out:
+            length[found[k][1]] += length[k]
+    best = max(covered, key=length.__getitem__)
+    if length[best] > length[0]:
+        while best >= 0:
+            found[best][0].left_out = False
+            best = found[best][1]
 
 
 def main_part(root: Element) -> Element:
@@ -189,23 +216,50 @@ def main_part(root: Element) -> Element:
     return next((own[0] for own in found.values() if len(own) == 1), root)
 
 
-def blocks(element: Element, templates: frozenset[int] = frozenset()) -> list[str]:
-    """The texts of the blocks in page order, without elements left out and those whose digest is in ``templates``."""
-    lines: list[list[str]] = [[]]
-    todo: list[str | Element | None] = [element]
+@dataclass
+class Outline:
+    """The texts of a page's main part, the block that each belongs to, and the stretch of texts that each subtree holds."""
+
+    texts: list[str] = field(default_factory=list)
+    lines: list[int] = field(default_factory=list)
+    subtrees: list[tuple[int, int, int, bool]] = field(default_factory=list)
+
+
+def outline(part: Element) -> Outline:
+    """The outline of ``part``; of its subtrees those that may be templates and hold a text."""
+    may_repeat = dict(hash_subtrees(part))
+    found, line = Outline(), 0
+    todo: list[str | Element | tuple[int, int, bool]] = [part]
     while todo:
-        part = todo.pop()
-        if part is None:
-            lines.append([])
-        elif isinstance(part, str):
-            lines[-1].append(part)
-        elif not part.left_out and part.digest not in templates:
-            apart = part.name not in INLINE
-            if apart:
-                lines.append([])
-                todo.append(None)
-            todo += reversed(part.parts)
-    return [text for own in lines if (text := " ".join(unescape("".join(own)).split()))]
+        x = todo.pop()
+        if isinstance(x, str):
+            found.texts.append(x)
+            found.lines.append(line)
+        elif isinstance(x, tuple):  # the end of an element
+            digest, first, apart = x
+            line += apart
+            if digest in may_repeat and len(found.texts) > first:
+                found.subtrees.append((digest, first, len(found.texts), may_repeat[digest]))
+        elif not x.left_out:
+            apart = x.name not in INLINE
+            line += apart
+            todo.append((x.digest, len(found.texts), apart))
+            todo += reversed(x.parts)
+    return found
+
+
+def blocks(page: Outline, templates: frozenset[int] = frozenset()) -> list[str]:
+    """The texts of the blocks in page order, without subtrees whose digest is in ``templates``."""
+    stay, past = [], 0
+    for first, end in sorted((a, -b) for digest, a, b, _ in page.subtrees if digest in templates):
+        if -end > past:
+            stay += range(past, first)
+            past = max(past, -end)
+    stay += range(past, len(page.texts))
+    own: dict[int, list[str]] = {}
+    for k in stay:
+        own.setdefault(page.lines[k], []).append(page.texts[k])
+    return [text for parts in own.values() if (text := " ".join(unescape("".join(parts)).split()))]
 
 
 def hash_subtrees(root: Element) -> list[tuple[int, bool]]:
@@ -227,69 +281,78 @@ def hash_subtrees(root: Element) -> list[tuple[int, bool]]:
             elif not part.left_out:
                 content.update(part.digest.to_bytes(8, "little"))
                 element.n_words += part.n_words
-        # 0 stands for no digest, and an element that always stays keeps it.
-        digest = content.intdigest() >> 1 | 1
-        element.digest = digest
+        element.digest = content.intdigest() >> 1 | 1
         if element.name not in ("", "html", "body", "article", "main", "br", "hr") and not (article and element.name in WRITTEN):
-            found.append((digest, element.n_words >= LONG_WORDS))
+            found.append((element.digest, element.n_words >= LONG_WORDS))
     return found
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("content", pa.int64()), ("subtree", pa.int64()), ("long", pa.bool_())])
-    for batch in batches:
-        rows = []
-        for host, page, html in zip(*(batch.column(c) for c in ("host", "page", "html"))):
-            root = parse_page(html.as_py())
-            subtrees = hash_subtrees(root)
-            content = xxhash.xxh3_64_intdigest("\n".join(blocks(main_part(root)))) >> 1
-            # Subtree 0 stands for the page itself.
-            rows += [(host.as_py(), page.as_py(), content, *x) for x in {(0, False), *subtrees}]
-        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
+_SUBTREES = pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("long", pa.bool_())])
+_OUTLINE = (
+    "struct<content: bigint, texts: array<string>, lines: array<int>,"
+    " subtrees: array<struct<subtree: bigint, first: int, end: int, long: boolean>>>"
+)
+
+
+def _lists(rows: list[list], kind: pa.DataType) -> pa.ListArray:
+    ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+    flat = [x for own in rows for x in own]
+    if pa.types.is_struct(kind):
+        columns = zip(*flat) if flat else [[]] * kind.num_fields
+        values = pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip(columns, kind)], fields=list(kind))
+    else:
+        values = pa.array(flat, kind)
+    return pa.ListArray.from_arrays(ends, values)
 
 
 def extract_text(
     pages: DataFrame, url: str = "url", html: str = "html", least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE
 ) -> DataFrame:
-    """``pages`` with ``text``: the blocks of main text, one per line, white space inside a block as one space.
+    """``pages`` with ``text`` in place of ``html``: the blocks of main text, one per line, white space inside a block as one space.
 
     A subtree is a template if it occurs on at least ``least_pages`` pages of its host with different texts and, if it has
     fewer than ``LONG_WORDS`` words, on ``least_share`` of them. A null or empty page has the text ''. Pages without an address form one host.
     A column named ``text`` is replaced.
     """
     ship_package(pages.sparkSession)
+
+    @F.arrow_udf(_OUTLINE)
+    def outlined(htmls: pa.Array) -> pa.Array:
+        found = [outline(main_part(parse_page(x.as_py() or ""))) for x in htmls]
+        content = [xxhash.xxh3_64_intdigest("\n".join(blocks(x))) >> 1 for x in found]
+        columns = [
+            pa.array(content, pa.int64()),
+            _lists([x.texts for x in found], pa.string()),
+            _lists([x.lines for x in found], pa.int32()),
+            _lists([x.subtrees for x in found], _SUBTREES),
+        ]
+        return pa.StructArray.from_arrays(columns, names=["content", "texts", "lines", "subtrees"])
+
+    @F.arrow_udf("string")
+    def main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
+        texts = []
+        for page, own in zip(pages, templates):
+            page = page.as_py()
+            subtrees = [tuple(x.values()) for x in page["subtrees"]] if own.is_valid else []
+            texts.append("\n".join(blocks(Outline(page["texts"], page["lines"], subtrees), frozenset(own.as_py() or ()))))
+        return pa.array(texts, pa.string())
+
+    kept = [c for c in pages.columns if c not in (html, "text")]
     host = F.coalesce(url_host(url), F.lit(""))
-    page = F.xxhash64(url, html)
-    rows = pages.select(host.alias("host"), page.alias("page"), F.col(html).alias("html")).where(F.col("html") != "")
-    found = materialize(
-        rows.mapInArrow(_candidates, "host string, page bigint, content bigint, subtree bigint, long boolean"), "page-subtrees"
+    parsed = pages.select(
+        F.monotonically_increasing_id().alias("page"), host.alias("host"), F.struct(*kept).alias("row"), outlined.asNondeterministic()(html).alias("found")
     )
+    parsed = materialize(parsed, "page-outlines")
+    found = parsed.select("page", "host", "found.content", F.explode("found.subtrees").alias("s")).select("page", "host", "content", "s.subtree", "s.long")
     spread = found.select("host", "subtree", "long", "content").distinct().groupBy("host", "subtree", "long").agg(F.count(F.lit(1)).alias("n"))
-    sizes = spread.where("subtree = 0").select("host", F.col("n").alias("n_pages"))
+    sizes = parsed.select("host", "found.content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
     templates = (
-        spread.where((F.col("subtree") != 0) & (F.col("n") >= least_pages))
+        spread.where(F.col("n") >= least_pages)
         .join(sizes, "host")
         .where(F.col("long") | (F.col("n") >= least_share * F.col("n_pages")))
         .select("host", "subtree")
     )
-    on_page = (
-        found.join(templates, ["host", "subtree"])
-        .groupBy("page")
-        .agg(F.collect_set("subtree").alias("templates"))
-    )
-
-    @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, templates: pa.Array) -> pa.Array:
-        texts = []
-        for source, own in zip(htmls, templates):
-            root = parse_page(source.as_py() or "")
-            if own.is_valid:
-                hash_subtrees(root)
-            texts.append("\n".join(blocks(main_part(root), frozenset(own.as_py() or ()))))
-        return pa.array(texts, pa.string())
-
-    joined = pages.select(F.struct("*").alias("row"), page.alias("page")).join(on_page, "page", "left")
-    return joined.select(
-        *(F.col("row").getField(c).alias(c) for c in pages.columns if c != "text"),
-        main_text.asNondeterministic()(F.col("row").getField(html), "templates").alias("text"),
-    )
+    on_page = found.join(templates, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
+    text = main_text(F.struct("found.texts", "found.lines", "found.subtrees"), "templates")
+    columns = [text.alias("text") if c == html else F.col("row").getField(c).alias(c) for c in pages.columns if c != "text" or c == html]
+    return parsed.join(on_page, "page", "left").select(*columns)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 
-from chainlog.llm.page_text import blocks, extract_text, hash_subtrees, main_part, parse_page
+from chainlog.llm.page_text import blocks, extract_text, hash_subtrees, main_part, outline, parse_page
 from chainlog.llm.url_filter import judge_urls
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"), ("x.org", "/a", "block"), ("y.org", "", "block")]
@@ -44,7 +45,7 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 
 
 def text_of(html):
-    return "\n".join(blocks(main_part(parse_page(html))))
+    return "\n".join(blocks(outline(main_part(parse_page(html)))))
 
 
 def test_main_text():
@@ -86,7 +87,7 @@ def test_site_templates(spark):
     rows += [(k, f"http://d.org/{k}", "<body><div>All the same</div></body>") for k in range(90, 120)]
     rows += [(120, None, None), (121, "http://a.org/", ""), (121, "http://a.org/", "")]
     got = extract_text(spark.createDataFrame([(*r, "clash") for r in rows], "page_id bigint, url string, html string, page string"))
-    assert got.columns == ["page_id", "url", "html", "page", "text"]
+    assert got.columns == ["page_id", "url", "text", "page"]
     texts = {r["page_id"]: r["text"] for r in got.collect()}
     assert got.count() == len(rows)
     for k in range(30):
@@ -100,3 +101,35 @@ def test_site_templates(spark):
 def test_equal_subtrees_have_equal_digests():
     a, b = (parse_page(f"<div><section> {x} </section></div>") for x in ("one  two", "one two"))
     assert hash_subtrees(a) == hash_subtrees(b)
+
+
+def test_broken_pages_take_a_time_that_grows_with_their_length():
+    """Megabytes of tags without an end, deep nesting and unclosed quotes; each would take hours if looked at again and again."""
+    n = 200_000
+    start = time.process_time()
+    assert text_of("<a " * n) == " ".join(["<a"] * n)
+    assert text_of("<div>" * n + "deep") == "deep"
+    assert text_of("<b><p>" * n + "deep") == "deep"
+    assert text_of("<aside><article>x " * (n // 4)).startswith("x")
+    assert text_of("<form><i>" * n + "<h1>Head</h1>") == "Head"
+    assert text_of("<script>" * n) == ""
+    assert text_of("text" + "</p>" * n + "<a title=\"" * n).startswith("text")
+    assert text_of("<p>one</b>" * n).startswith("one\none")
+    assert time.process_time() - start < 60
+
+
+def test_comments_and_adverts_inside_an_article_go():
+    inside = '<div class="user-comments"><p>Nice</p></div><div class="inline-promo">Buy</div><div class="feature-story"><p>More text</p></div>'
+    assert text_of(f"<article><p>Text</p>{inside}</article>") == "Text\nMore text"
+
+
+def test_repeated_parts_go_by_counting_alone(spark):
+    """A made-up site whose names say nothing: what its pages repeat goes, and with the counting off it stays."""
+    menu = '<div class="a1"><div>Home</div><div>Shop of many things</div><div>About our company</div></div>'
+    box = '<div class="b2"><span>Leave a reply here</span> <span>Send it</span></div>'
+    advert = '<div class="c3">Buy two and get one free</div>'
+    page = lambda k: f'<body>{menu}<div class="d4"><div>Story number {k}</div>{advert if k % 2 else ""}<div>It was {k * k} times told</div></div>{box}</body>'
+    table = spark.createDataFrame([(k, f"http://a.org/{k}", page(k)) for k in range(40)], "page_id bigint, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_text(table).collect()} == {k: f"Story number {k}\nIt was {k * k} times told" for k in range(40)}
+    uncounted = extract_text(table, least_pages=1000).collect()
+    assert all("About our company" in r["text"] and "Leave a reply" in r["text"] for r in uncounted)
