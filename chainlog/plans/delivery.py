@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlog import catalog
-from chainlog.operators import audit, cursor, delivery
+from chainlog.operators import audit, cursor, delivery, repair
 from chainlog.operators.decode import watched_events
 from chainlog.plans.config import watched_contract
 from chainlog.session import materialize, new_run_dir
@@ -112,3 +112,18 @@ def audit_delivery(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "publish_attempts"),
         _t(spark, folder, "delivery_acks"),
     )
+
+
+def repair_delivery(
+    spark: SparkSession, folder: str, prefix: str = catalog.DEFAULT_SUBJECT_PREFIX, workspace: str | None = None
+) -> DataFrame:
+    """Send every message again that the audit finds missing, unacknowledged or with a wrong header; then move the cursors."""
+    workspace = workspace or new_run_dir(spark, "repair")
+    events = watched_events(_t(spark, folder, "chain_logs"), _t(spark, folder, "watched_contracts"))
+    sent = repair.repair_delivery(events, audit_delivery(spark, folder), f"{workspace}/messages", prefix)
+    # With everything sent, no message holds a cursor back any more.
+    nothing = sent.select("chain_id", "block_number").limit(0)
+    stored = _t(spark, folder, "reader_cursors")
+    for row in cursor.commit_cursor(_t(spark, folder, "block_ranges"), nothing, stored).where("moved").collect():
+        write_cursor(spark, workspace, row.chain_id, row.last_block, stored)
+    return sent

@@ -841,7 +841,7 @@ once AS (
 SELECT *, count(*) OVER (PARTITION BY chain_id, block_number, log_index) > 1 AS contested FROM once
 """
 
-AUDIT_DELIVERY = _WATCHED_ONCE + """,
+_AUDIT = """
 e AS (
     SELECT chain_id, transaction_hash, count(*) AS events, min((block_number, log_index)) AS header FROM events GROUP BY 1, 2
 ),
@@ -859,7 +859,8 @@ t AS (
     FROM e FULL JOIN a ON e.chain_id = a.chain_id AND e.transaction_hash = a.transaction_hash
 ),
 blocks AS (SELECT DISTINCT chain_id, unnest(range(start_block, end_block + 1)) AS block_number FROM block_ranges),
-acked AS (SELECT DISTINCT chain_id, lower(transaction_hash) AS transaction_hash, true AS acked FROM delivery_acks)
+acked AS (SELECT DISTINCT chain_id, lower(transaction_hash) AS transaction_hash, true AS acked FROM delivery_acks),
+audit AS (
 SELECT t.*, CASE WHEN events = 0 THEN 'unexpected'
                  WHEN attempts > 0 AND acked THEN 'delivered'
                  WHEN attempts > 0 THEN 'unacknowledged'
@@ -867,4 +868,25 @@ SELECT t.*, CASE WHEN events = 0 THEN 'unexpected'
                  ELSE 'missing' END AS status
 FROM t LEFT JOIN acked USING (chain_id, transaction_hash)
 LEFT JOIN blocks b ON b.chain_id = t.chain_id AND b.block_number = t.block_number
+)"""
+AUDIT_DELIVERY = _WATCHED_ONCE + "," + _AUDIT + " SELECT * FROM audit"
+
+# Messages that must be sent again; needs keccak256(text), like the published messages above.
+REPAIR_DELIVERY_WITH_IDS = _ENCODED.replace(_DEFAULT_SOURCE, _WATCHED_ONCE_SOURCE) + "," + _AUDIT + """,
+needed AS (
+    SELECT chain_id, transaction_hash, CASE WHEN status IN ('missing', 'unacknowledged') THEN status ELSE 'wrong_header' END AS reason
+    FROM audit WHERE status IN ('missing', 'unacknowledged') OR status = 'delivered' AND NOT header_matches
+)
+SELECT r.chain_id, r.block_number, r.first_log_index, r.transaction_hash, 'confidential.tx.' || r.transaction_hash AS subject,
+       keccak256(CAST(r.chain_id AS VARCHAR) || ':' || r.transaction_hash) AS message_id, n2.payload, reason,
+       row_number() OVER (PARTITION BY r.chain_id ORDER BY r.block_number, r.first_log_index, r.transaction_hash) AS position
+FROM records r JOIN needed USING (chain_id, transaction_hash) JOIN encoded n2 USING (chain_id, transaction_hash)
+"""
+
+# Messages of all logs followed from the nodes, whatever their contract.
+INGEST_FROM_NODE_WITH_IDS = _ENCODED.replace(_DEFAULT_SOURCE, f"""
+src AS (SELECT f.*, lower(f.address) AS w_address, CAST(NULL AS BIGINT) AS contract_id FROM ({FOLLOW_NODE_LOGS}) f)""") + """
+SELECT r.chain_id, r.block_number, r.first_log_index, r.transaction_hash, 'confidential.tx.' || r.transaction_hash AS subject,
+       keccak256(CAST(r.chain_id AS VARCHAR) || ':' || r.transaction_hash) AS message_id, e.payload
+FROM records r JOIN encoded e USING (chain_id, transaction_hash)
 """

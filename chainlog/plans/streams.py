@@ -18,7 +18,7 @@ from chainlog.operators import decode
 from chainlog.plans.config import default_contract, validated_contract
 from chainlog.session import new_run_dir
 from chainlog.sources.tables import read_table
-from chainlog.streaming import counts, delivery, ingest, logs, replies
+from chainlog.streaming import counts, delivery, ingest, logs, node_ingest, replies
 from chainlog.streaming.sources import stored_table_stream
 from chainlog.streaming.state import latest_version
 
@@ -73,20 +73,42 @@ def stream_logs(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return logs.followed_logs(spark, run, heads())
 
 
+def _first_requests(spark: SparkSession, folder: str) -> DataFrame:
+    requests = read_table(spark, folder, "node_replies")
+    return requests.groupBy("chain_id").agg(F.min("from_block").alias("start_block"))
+
+
 def follow_node_logs(
     spark: SparkSession, folder: str, starts: DataFrame | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Follow the recorded node replies up to each chain's head, from ``starts`` or the first block asked for."""
     run = new_run_dir(spark, "follow-node")
     heads = lambda: read_table(spark, folder, "chain_heads").select("chain_id", "head_block")
-    if starts is None:
-        requests = read_table(spark, folder, "node_replies")
-        starts = requests.groupBy("chain_id").agg(F.min("from_block").alias("start_block"))
+    starts = starts or _first_requests(spark, folder)
     source = stored_table_stream(spark, folder, "node_replies", max_files_per_trigger)
     _finish(replies.follow_node_logs(source, starts, heads, run, f"{run}/_checkpoint", ONCE))
     return replies.followed_node_logs(spark, run, heads())
 
 
+def ingest_from_node(
+    spark: SparkSession,
+    folder: str,
+    starts: DataFrame | None = None,
+    prefix: str = catalog.DEFAULT_SUBJECT_PREFIX,
+    workspace: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """From the recorded node replies of all chains to one message per transaction, with cursors and quarantine."""
+    return node_ingest.ingest_from_node(
+        stored_table_stream(spark, folder, "node_replies", max_files_per_trigger),
+        starts or _first_requests(spark, folder),
+        lambda: read_table(spark, folder, "chain_heads").select("chain_id", "head_block"),
+        workspace or new_run_dir(spark, "node-ingest"),
+        read_table(spark, folder, "reader_cursors"),
+        prefix,
+    )
+
+
 def stream_event_type_counts(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -165,6 +187,7 @@ __all__ = [
     "stream_reject_quarantine",
     "stream_logs",
     "follow_node_logs",
+    "ingest_from_node",
     "stream_event_type_counts",
     "stream_logs_per_window",
     "dedup_stream",

@@ -35,16 +35,16 @@ KEY = ["chain_id", "transaction_hash"]
 STATE_SPAN = "1 day"
 
 
-def transaction_events(logs: DataFrame, chain_id: int, contract: str, span: str = STATE_SPAN) -> DataFrame:
-    """The events that each transaction of one contract got in a ``span`` of arrival time, and ``high``, their highest block.
+def transaction_events(classified: DataFrame, span: str = STATE_SPAN) -> DataFrame:
+    """The events that each transaction got in a ``span`` of arrival time, and ``high``, their highest block.
 
-    Rejected logs of the chain share one row without a hash, an empty list and their highest block.
+    ``classified`` has logs with the ``reason`` why they are rejected. Rejected logs of a chain share one row without a hash, an empty list and their highest block.
     """
     accepted = F.col("reason").isNull()
     # The time of the micro-batch: it never runs back, so no log is ever too late for the state.
-    arrived = logs.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "0 seconds")
+    arrived = classified.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "0 seconds")
     return (
-        decode.decode_as_far_as_possible(decode.classify_logs(arrived, chain_id, contract), ("arrived",))
+        decode.decode_as_far_as_possible(arrived, ("arrived",))
         .withColumn("transaction_hash", F.when(accepted, F.col("transaction_hash")))
         .groupBy(F.window("arrived", span).alias("span"), *KEY)
         .agg(event_list(accepted), F.max("block_number").alias("high"))
@@ -93,19 +93,32 @@ def with_earlier_events(changed: DataFrame, workspace: str) -> DataFrame:
     return lists.groupBy(*KEY).agg(F.array_sort(F.flatten(F.collect_list("_sorted"))).alias("_sorted"))
 
 
-def write_changes(changed: DataFrame, batch_id: int, workspace: str, chain_id: int, prefix: str) -> None:
-    """Write the messages of the transactions that a micro-batch changed, archive its events, then write the cursor."""
+def write_changes(changed: DataFrame, batch_id: int, workspace: str, prefix: str, move_cursors: bool = True) -> None:
+    """Write the messages of the transactions that a micro-batch changed, archive its events, then write the cursors."""
     changed.persist()  # a second run of the batch's plan would update its state again
     try:
         transactions = changed.where(F.col("transaction_hash").isNotNull())
         _write_batch(to_messages(records_of(with_earlier_events(transactions, workspace)), prefix), f"{workspace}/messages", batch_id)
         _write_batch(transactions.select("span", *KEY, "_sorted"), f"{workspace}/events", batch_id)
         _write_batch(transactions.select("span", _key_number()).sort("key"), f"{workspace}/event-index", batch_id)
-        high = changed.agg(F.max("high")).first()[0]
+        high = changed.groupBy("chain_id").agg(F.max("high").alias("high")).where("high IS NOT NULL").collect()
     finally:
         changed.unpersist()
-    if high is not None:
-        write_cursor(changed.sparkSession, workspace, chain_id, high, None)
+    for chain in high if move_cursors else ():
+        write_cursor(changed.sparkSession, workspace, chain["chain_id"], chain["high"], None)
+
+
+def start_messages(
+    classified: DataFrame, workspace: str, checkpoint: str, prefix: str, trigger: dict | None, span: str, move_cursors: bool = True
+) -> StreamingQuery:
+    """Start keeping the messages of a stream of classified logs, of any chains, current in ``workspace``."""
+    writer = (
+        transaction_events(classified, span)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda changed, n: write_changes(changed, n, workspace, prefix, move_cursors))
+        .option("checkpointLocation", checkpoint)
+    )
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def start_ingest_stream(
@@ -122,14 +135,9 @@ def start_ingest_stream(
 
     Events stay in the state store for the ``span`` of arrival time in which they came. It can't be changed for a running workspace.
     """
-    writer = (
-        transaction_events(logs, chain_id, contract, span)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda changed, n: write_changes(changed, n, workspace, chain_id, prefix))
-        .option("checkpointLocation", f"{checkpoint}/messages")
-    )
+    classified = decode.classify_logs(logs, chain_id, contract)
     return (
-        (writer.trigger(**trigger) if trigger else writer).start(),
+        start_messages(classified, workspace, f"{checkpoint}/messages", prefix, trigger, span),
         stream_reject_quarantine(logs, f"{workspace}/quarantine", f"{checkpoint}/quarantine", chain_id, contract, trigger),
     )
 

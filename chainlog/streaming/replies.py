@@ -122,3 +122,9 @@ def followed_node_logs(spark: SparkSession, workspace: str, heads: DataFrame) ->
     written = spark.read.schema(RAW_LOG_SCHEMA + ", batch bigint").parquet(f"{workspace}/logs")
     due = _released(logs, ranges, positions, next_positions(positions, ranges, heads))
     return written.where(F.col("batch") < version).select(*LOG_COLUMNS).union(due)
+
+
+def positions(spark: SparkSession, workspace: str) -> DataFrame:
+    """(chain_id, last_block): how far each chain has been followed."""
+    version = latest_committed(spark, f"{workspace}/state")
+    return spark.createDataFrame([], _POSITIONS) if version is None else _read_state(spark, workspace, version)[0]

@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from chainlog import catalog
 from chainlog.functions.keccak import keccak256_hex
 from chainlog.plans import duckdb_sql as sql
-from chainlog.plans import ingest
+from chainlog.plans import delivery, ingest, streams
+from chainlog.sources.cursors import read_cursors
 from chainlog.sources.tables import committed_versions, read_table, version_path
+from chainlog.streaming import node_ingest
+from chainlog.streaming.replies import positions
+from chainlog.streaming.sources import table_stream
 from compare import assert_same_rows, duck_rows
 
 
@@ -90,6 +94,40 @@ def test_resume_ingest_fails_without_a_start(spark, tmp_path):
         resume_start(others, 2, 500)
 
 
+def test_repair_delivery_and_its_rerun(spark, folder, tmp_path):
+    path, con = folder
+    work = str(tmp_path / "work")
+    cols, expected = duck_rows(con, sql.REPAIR_DELIVERY_WITH_IDS)
+    assert expected
+    assert_same_rows(delivery.repair_delivery(spark, path, workspace=work), cols, expected)
+    assert delivery.repair_delivery(spark, path, workspace=work).count() == 0
+    stored = {r.chain_id: r.last_block for r in read_table(spark, path, "reader_cursors").collect()}
+    moved = {r.chain_id: r.last_block for r in read_cursors(spark, work, read_table(spark, path, "reader_cursors")).collect()}
+    assert moved != stored and all(moved[c] >= block for c, block in stored.items())
+
+
+def test_ingest_from_node_in_two_runs(spark, folder, tmp_path):
+    """The second run finds the rest of the replies and takes up where the first one stopped."""
+    path, con = folder
+    replies = pq.read_table(f"{path}/node_replies.parquet").sort_by("received_at")
+    table, work = tmp_path / "replies", str(tmp_path / "work")
+    starts = streams._first_requests(spark, path)
+    table.mkdir()
+    half = len(replies) // 2
+    for k, part in enumerate((replies.slice(0, half), replies.slice(half))):
+        pq.write_table(part, table / f"part-{k}.parquet")
+        source = table_stream(spark, str(table), schema=read_table(spark, path, "node_replies").schema)
+        heads = lambda: read_table(spark, path, "chain_heads").select("chain_id", "head_block")
+        got = node_ingest.ingest_from_node(source, starts, heads, work, read_table(spark, path, "reader_cursors"))
+    cols, expected = duck_rows(con, sql.INGEST_FROM_NODE_WITH_IDS)
+    assert expected
+    assert_same_rows(got, cols, expected)
+    followed = {r.chain_id: r.last_block for r in positions(spark, work).collect()}
+    cursors = {r.chain_id: r.last_block for r in read_cursors(spark, work).collect()}
+    stored = {r.chain_id: r.last_block for r in read_table(spark, path, "reader_cursors").collect()}
+    assert all(cursors[c] == max(block, stored.get(c, block)) for c, block in followed.items())
+
+
 def test_message_ids(spark, folder):
     from chainlog.plans import transactions as tx_plans
 

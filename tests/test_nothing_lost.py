@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from chainlog import catalog
-from chainlog.operators.decode import decode_events
+from chainlog.operators.decode import classify_logs, decode_events
 from chainlog.operators.messages import decode_messages, encode_messages, rejected_messages
 from chainlog.operators.transactions import event_positions, group_transactions, order_transactions
 from chainlog.plans.ingest import ingest_block_range
@@ -66,7 +66,7 @@ def test_repeated_and_overlapping_runs_add_nothing_twice(spark, tmp_path):
 def test_stream_of_rejects_moves_the_cursor_and_leaves_an_empty_sink(spark, tmp_path):
     work = str(tmp_path / "work")
     rejects = spark.createDataFrame([_log(70, good=False), _log(None)], LOGS)
-    stream_ingest.write_changes(stream_ingest.transaction_events(rejects, CHAIN, ADDRESS), 0, work, CHAIN, "p")
+    stream_ingest.write_changes(stream_ingest.transaction_events(classify_logs(rejects, CHAIN, ADDRESS)), 0, work, "p")
     assert stream_ingest.current_messages(spark, work).collect() == []
     assert read_cursors(spark, work).first()["last_block"] == 70
 
