@@ -15,19 +15,23 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlog.llm.blocks import BlockNumbers, store_blocks
 from chainlog.llm.url_filter import url_host
-from chainlog.session import materialize, ship_package
+from chainlog.session import ship_package
 
 LEAST_PAGES = 10
+BLOCK_BYTES = 16 << 20
 LEAST_SHARE = 0.2
 # From so many words on, a subtree does not recur by chance.
 LONG_WORDS = 4
@@ -288,12 +292,6 @@ def hash_subtrees(root: Element) -> list[tuple[int, bool]]:
 
 
 _SUBTREES = pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("long", pa.bool_())])
-_OUTLINE = (
-    "struct<content: bigint, texts: array<string>, lines: array<int>,"
-    " subtrees: array<struct<subtree: bigint, first: int, end: int, long: boolean>>>"
-)
-
-
 def _lists(rows: list[list], kind: pa.DataType) -> pa.ListArray:
     ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
     flat = [x for own in rows for x in own]
@@ -305,6 +303,42 @@ def _lists(rows: list[list], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, values)
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's outline in place of its markup, with a number for the page and one for its block."""
+    blocks_of, page = BlockNumbers(BLOCK_BYTES), TaskContext.get().partitionId() << 40
+    for batch in batches:
+        found, numbers = [], []
+        for html in batch.column("html"):
+            html = html.as_py() or ""
+            found.append(outline(main_part(parse_page(html))))
+            numbers.append(blocks_of.next(len(html)))
+        columns = {
+            "block": pa.array(numbers, pa.int64()),
+            "page": pa.array(range(page, page + len(found)), pa.int64()),
+            "host": batch.column("host"),
+            "row": batch.column("row"),
+            "content": pa.array([xxhash.xxh3_64_intdigest("\n".join(blocks(x))) >> 1 for x in found], pa.int64()),
+            "texts": _lists([x.texts for x in found], pa.string()),
+            "lines": _lists([x.lines for x in found], pa.int32()),
+            "subtrees": _lists([x.subtrees for x in found], _SUBTREES),
+        }
+        page += len(found)
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _texts(pages: pa.Table, templates: pa.Table) -> pa.Table:
+    """The main texts of a block's pages, given the templates on each."""
+    repeated: dict[int, set[int]] = {}
+    for page, subtree in zip(*(templates.column(c).to_pylist() for c in ("of_page", "subtree"))):
+        repeated.setdefault(page, set()).add(subtree)
+    texts = []
+    for page, own, lines, subtrees in zip(*(pages.column(c) for c in ("page", "texts", "lines", "subtrees"))):
+        gone = frozenset(repeated.get(page.as_py(), ()))
+        spans = [tuple(x.values()) for x in subtrees.as_py()] if gone else []
+        texts.append("\n".join(blocks(Outline(own.as_py(), lines.as_py(), spans), gone)))
+    return pa.table({"row": pages.column("row"), "text": pa.array(texts, pa.string())})
+
+
 def extract_text(
     pages: DataFrame, url: str = "url", html: str = "html", least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE
 ) -> DataFrame:
@@ -315,44 +349,25 @@ def extract_text(
     A column named ``text`` is replaced.
     """
     ship_package(pages.sparkSession)
-
-    @F.arrow_udf(_OUTLINE)
-    def outlined(htmls: pa.Array) -> pa.Array:
-        found = [outline(main_part(parse_page(x.as_py() or ""))) for x in htmls]
-        content = [xxhash.xxh3_64_intdigest("\n".join(blocks(x))) >> 1 for x in found]
-        columns = [
-            pa.array(content, pa.int64()),
-            _lists([x.texts for x in found], pa.string()),
-            _lists([x.lines for x in found], pa.int32()),
-            _lists([x.subtrees for x in found], _SUBTREES),
-        ]
-        return pa.StructArray.from_arrays(columns, names=["content", "texts", "lines", "subtrees"])
-
-    @F.arrow_udf("string")
-    def main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
-        texts = []
-        for page, own in zip(pages, templates):
-            page = page.as_py()
-            subtrees = [tuple(x.values()) for x in page["subtrees"]] if own.is_valid else []
-            texts.append("\n".join(blocks(Outline(page["texts"], page["lines"], subtrees), frozenset(own.as_py() or ()))))
-        return pa.array(texts, pa.string())
-
     kept = [c for c in pages.columns if c not in (html, "text")]
     host = F.coalesce(url_host(url), F.lit(""))
-    parsed = pages.select(
-        F.monotonically_increasing_id().alias("page"), host.alias("host"), F.struct(*kept).alias("row"), outlined.asNondeterministic()(html).alias("found")
-    )
-    parsed = materialize(parsed, "page-outlines")
-    found = parsed.select("page", "host", "found.content", F.explode("found.subtrees").alias("s")).select("page", "host", "content", "s.subtree", "s.long")
+    rows = pages.select(host.alias("host"), F.struct(*kept).alias("row"), F.col(html).alias("html"))
+    row = f"row {rows.schema['row'].dataType.simpleString()}"
+    subtree = "struct<subtree: bigint, first: int, end: int, long: boolean>"
+    schema = f"block bigint, page bigint, host string, {row}, content bigint, texts array<string>, lines array<int>, subtrees array<{subtree}>"
+    parsed = store_blocks(rows.mapInArrow(_outlines, schema), "page_outlines")
+    found = parsed.select("block", "page", "host", "content", F.explode("subtrees").alias("s"))
+    found = found.select("block", "page", "host", "content", "s.subtree", "s.long")
     spread = found.select("host", "subtree", "long", "content").distinct().groupBy("host", "subtree", "long").agg(F.count(F.lit(1)).alias("n"))
-    sizes = parsed.select("host", "found.content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
+    sizes = parsed.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
     templates = (
         spread.where(F.col("n") >= least_pages)
         .join(sizes, "host")
         .where(F.col("long") | (F.col("n") >= least_share * F.col("n_pages")))
         .select("host", "subtree")
     )
-    on_page = found.join(templates, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
-    text = main_text(F.struct("found.texts", "found.lines", "found.subtrees"), "templates")
-    columns = [text.alias("text") if c == html else F.col("row").getField(c).alias(c) for c in pages.columns if c != "text" or c == html]
-    return parsed.join(on_page, "page", "left").select(*columns)
+    on_page = found.join(templates, ["host", "subtree"]).select(F.col("block").alias("of_block"), F.col("page").alias("of_page"), "subtree")
+    done = parsed.groupBy("block").cogroup(on_page.groupBy("of_block")).applyInArrow(_texts, f"{row}, text string")
+    return done.select(
+        *(F.col("text") if c == html else F.col("row").getField(c).alias(c) for c in pages.columns if c != "text" or c == html)
+    )

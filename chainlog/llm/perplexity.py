@@ -14,16 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlog.llm.blocks import BlockNumbers, store_blocks
 from chainlog.llm.text_batches import WHITE_SPACE, pieces, segment_sums, utf8
-from chainlog.session import materialize, new_run_dir, ship_package
+from chainlog.session import materialize, ship_package
 
 ORDER = 5
 BLOCK_BYTES = 32 << 20
@@ -56,15 +55,9 @@ def byte_sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number blocks of about ``BLOCK_BYTES`` of text in the order of rows; they differ between tasks."""
-    block, filled = TaskContext.get().partitionId() << 32, 0
+    blocks = BlockNumbers(BLOCK_BYTES)
     for batch in batches:
-        _, offsets = utf8(batch.column("text"))
-        numbers = []
-        for size in np.diff(offsets).tolist():
-            if filled and filled + size > BLOCK_BYTES:
-                block, filled = block + 1, 0
-            filled += size
-            numbers.append(block)
+        numbers = [blocks.next(size) for size in np.diff(utf8(batch.column("text"))[1]).tolist()]
         yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *batch.columns], names=["block", *batch.schema.names])
 
 
@@ -197,23 +190,16 @@ def _measured(rows: pa.Table, known: pa.Table) -> pa.Table:
 
 def measure_texts(rows: DataFrame) -> DataFrame:
     """(key, language, counts, surprise) of each row (key, language, text), the language being a number below the bytes of a sequence."""
-    spark = rows.sparkSession
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     blocked = rows.select("key", "language", "text").mapInArrow(_into_blocks, f"block bigint, key {kinds['key']}, language bigint, text string")
-    name, n_buckets = f"text_blocks_{uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = blocked.write.option("path", new_run_dir(spark, "text-blocks")).option("compression", "zstd")
-    writer.bucketBy(n_buckets, "block").mode("overwrite").saveAsTable(name)
-    try:
-        blocks = spark.table(name)
-        wanted = materialize(blocks.groupBy("block").applyInArrow(_distinct, "block bigint, sequence bigint, n bigint"), "sequences")
-        model = kneser_ney(materialize(wanted.groupBy("sequence").agg(F.sum("n").alias("n")), "sequence-counts"))
-        known = wanted.select("block", "sequence").join(model, "sequence").select("block", "sequence", F.col("log_probability").cast("float"))
-        found = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-            _measured, f"key {kinds['key']}, language bigint, {_MEASURES}"
-        )
-        return materialize(found, "text-measures")
-    finally:
-        spark.sql(f"DROP TABLE {name}")  # its files stay, as it only names their folder
+    blocks = store_blocks(blocked, "text_blocks")
+    wanted = materialize(blocks.groupBy("block").applyInArrow(_distinct, "block bigint, sequence bigint, n bigint"), "sequences")
+    model = kneser_ney(materialize(wanted.groupBy("sequence").agg(F.sum("n").alias("n")), "sequence-counts"))
+    known = wanted.select("block", "sequence").join(model, "sequence").select("block", "sequence", F.col("log_probability").cast("float"))
+    found = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        _measured, f"key {kinds['key']}, language bigint, {_MEASURES}"
+    )
+    return materialize(found, "text-measures")
 
 
 def judge_quality(
