@@ -39,8 +39,12 @@ def whole(vector, scale):
     return [int(np.floor(scale * float(x))) for x in vector]
 
 
+def usable_width(rows, width):
+    return [r for r in rows if r[1] is not None and len(r[1]) == width and all(x is not None and abs(x) < 1e6 for x in r[1])]
+
+
 def usable(rows):
-    return [r for r in rows if r[1] is not None and len(r[1]) == WIDTH and all(x is not None and abs(x) < 1e6 for x in r[1])]
+    return usable_width(rows, WIDTH)
 
 
 def test_whole_components(spark, embeddings, made_up):
