@@ -38,6 +38,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a sub-folder ``column=value`` in ``path``; none if the folder is missing."""
+    fs, p = _fs_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
+
+
 COMMIT_MARKER = "_COMMITTED"
 
 

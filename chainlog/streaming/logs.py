@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from chainlog.catalog import LOG_COLUMNS
 from chainlog.operators import decode
 from chainlog.session import bounded_broadcast
 from chainlog.sources.logs import normalize_logs
-from chainlog.sources.tables import commit_version, is_committed, latest_committed, version_path
+from chainlog.sources.tables import commit_version, is_committed, latest_committed, partition_values, version_path
 from chainlog.streaming.state import apply_batch
 
 
@@ -68,35 +68,83 @@ _LOG_SCHEMA = (
 )
 
 
-def _with_covered(logs: DataFrame, heads: DataFrame) -> DataFrame:
-    """``logs`` with ``_covered``: whether the chain has a head and it has reached the row's block."""
-    known = bounded_broadcast(heads.select("chain_id", F.col("head_block").alias("_head")))
-    covered = F.coalesce(F.col("block_number") <= F.col("_head"), F.lit(False))
-    return logs.join(known, "chain_id", "left").select(*LOG_COLUMNS, covered.alias("_covered"))
+_HEADS = "chain_id bigint, head_block bigint"
+
+# Blocks whose waiting logs share a folder.
+SPAN_BLOCKS = 100_000
+
+
+def _span(block: Column) -> Column:
+    return F.greatest(F.floor(block / F.lit(SPAN_BLOCKS)), F.lit(0)).cast("bigint")
+
+
+def _reached(spark: SparkSession, workspace: str, version: int | None) -> DataFrame:
+    """The greatest head seen of each chain up to a version; empty before the first one."""
+    if version is None:
+        return spark.createDataFrame([], _HEADS)
+    return spark.read.schema(_HEADS).parquet(version_path(f"{workspace}/heads", version))
+
+
+def _risen(before: DataFrame, now: DataFrame) -> DataFrame:
+    """(chain_id, head_block, _before) of every chain in either table; a head never falls."""
+    known = before.select("chain_id", F.col("head_block").alias("_before"))
+    return now.join(known, "chain_id", "full").select(
+        "chain_id", F.greatest("head_block", "_before").alias("head_block"), "_before"
+    )
+
+
+def _released(spark: SparkSession, workspace: str, risen: DataFrame, below: int) -> DataFrame:
+    """Logs of the batches ``below`` one that waited for blocks which their chain's head has now reached.
+
+    Only the folders of those blocks are listed and read.
+    """
+    store = f"{workspace}/waiting"
+    up = risen.where(F.col("_before").isNull() | (F.col("head_block") > F.col("_before")))
+    up = up.where(F.col("chain_id").isin([int(c) for c in partition_values(spark, store, "chain_id") if c.isdigit()]))
+    folders = []
+    for r in up.select("chain_id", _span(F.col("_before")).alias("low"), _span(F.col("head_block")).alias("high")).collect():
+        chain = f"{store}/chain_id={r['chain_id']}"
+        spans = (int(x) for x in partition_values(spark, chain, "span"))
+        folders += [f"{chain}/span={x}" for x in spans if (r["low"] or 0) <= x <= r["high"]]
+    if not folders:
+        return spark.createDataFrame([], _LOG_SCHEMA)
+    waiting = spark.read.schema(_LOG_SCHEMA + ", span bigint, batch bigint").option("basePath", store).parquet(*folders)
+    passed = (F.col("block_number") <= F.col("head_block")) & (F.col("block_number") > F.coalesce("_before", F.col("block_number") - 1))
+    return waiting.where(F.col("batch") < below).join(bounded_broadcast(up), "chain_id").where(passed).select(*LOG_COLUMNS)
 
 
 def follow_batch(batch: DataFrame, batch_id: int, heads: Callable[[], DataFrame], workspace: str) -> None:
-    """Write the rows of one micro-batch, and of those still waiting, that the heads now cover.
+    """Write the logs of one micro-batch up to the heads, and the earlier ones that the heads have reached since.
 
-    The rest waits in the next version of ``{workspace}/waiting``. That version
-    is committed last, so a batch that died half-way is written anew in full
-    and one that was finished is left alone.
+    The others are added to ``{workspace}/waiting``, in folders by chain and block, where they stay: a log is
+    released by the one batch in which its chain's head passes its block, so nothing is ever rewritten, and a chain
+    without a head costs nothing. The heads of a batch are committed before anything else. A batch that died
+    half-way therefore splits its logs the same way again and replaces what it wrote; a finished one is left alone.
     """
     spark = batch.sparkSession
-    waiting, target = f"{workspace}/waiting", batch_id + 1
-    if is_committed(spark, waiting, target):
+    done, seen, target = f"{workspace}/batches", f"{workspace}/heads", batch_id + 1
+    if is_committed(spark, done, target):
         return
-    rows = normalize_logs(batch).where(F.col("block_number").isNotNull())
-    earlier = latest_committed(spark, waiting, below=target)
-    if earlier is not None:
-        rows = rows.unionByName(spark.read.schema(_LOG_SCHEMA).parquet(version_path(waiting, earlier)))
-    marked = _with_covered(rows, heads()).persist()
-    try:
-        marked.where("_covered").drop("_covered").write.mode("overwrite").parquet(f"{workspace}/logs/batch={batch_id}")
-        marked.where("NOT _covered").drop("_covered").write.mode("overwrite").parquet(version_path(waiting, target))
-        commit_version(spark, waiting, target)
-    finally:
-        marked.unpersist()
+    before = _reached(spark, workspace, latest_committed(spark, seen, below=target))
+    if not is_committed(spark, seen, target):
+        _risen(before, heads()).select("chain_id", "head_block").write.mode("overwrite").parquet(version_path(seen, target))
+        commit_version(spark, seen, target)
+    risen = _risen(before, _reached(spark, workspace, target))
+
+    known = bounded_broadcast(risen.select("chain_id", F.col("head_block").alias("_head")))
+    rows = normalize_logs(batch).where(F.col("block_number").isNotNull()).join(known, "chain_id", "left")
+    covered = F.coalesce(F.col("block_number") <= F.col("_head"), F.lit(False))
+    ready = rows.where(covered).select(*LOG_COLUMNS).unionByName(_released(spark, workspace, risen, batch_id))
+    ready.write.mode("overwrite").parquet(f"{workspace}/logs/batch={batch_id}")
+    early = rows.where(~covered).select(*LOG_COLUMNS, _span(F.col("block_number")).alias("span"), F.lit(batch_id).alias("batch"))
+    (
+        early.hint("rebalance", "chain_id", "span")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("chain_id", "span", "batch")
+        .parquet(f"{workspace}/waiting")
+    )
+    commit_version(spark, done, target)
 
 
 def stream_logs(
@@ -116,15 +164,15 @@ def stream_logs(
 
 def followed_logs(spark: SparkSession, workspace: str, heads: DataFrame) -> DataFrame:
     """The logs that :func:`stream_logs` has written, and those waiting that ``heads`` has reached since."""
-    version = latest_committed(spark, f"{workspace}/waiting")
+    version = latest_committed(spark, f"{workspace}/batches")
     if version is None:
         return spark.createDataFrame([], _LOG_SCHEMA)
-    waiting = spark.read.schema(_LOG_SCHEMA).parquet(version_path(f"{workspace}/waiting", version))
     written = spark.read.schema(_LOG_SCHEMA + ", batch bigint").parquet(f"{workspace}/logs")
+    risen = _risen(_reached(spark, workspace, version), heads)
     return (
         written.where(F.col("batch") < version)
         .select(*LOG_COLUMNS)
-        .unionByName(_with_covered(waiting, heads).where("_covered").drop("_covered"))
+        .unionByName(_released(spark, workspace, risen, version))
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlog import catalog
@@ -12,7 +13,7 @@ from chainlog.operators.messages import decode_messages, encode_messages, reject
 from chainlog.operators.transactions import event_positions, group_transactions, order_transactions
 from chainlog.plans.ingest import ingest_block_range
 from chainlog.sources.cursors import read_cursors
-from chainlog.sources.tables import latest_committed
+from chainlog.sources.tables import commit_version, latest_committed
 from chainlog.streaming import ingest as stream_ingest
 from chainlog.streaming.logs import follow_batch, followed_logs
 
@@ -44,6 +45,44 @@ def test_logs_past_the_head_wait_for_it(spark, tmp_path):
         assert blocks(25) == [10, 10, 20, 22]
 
 
+def test_waiting_logs_are_written_once_and_read_when_their_blocks_come(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chainlog.streaming.logs.SPAN_BLOCKS", 10)
+    work = str(tmp_path / "work")
+    heads = lambda *rows: spark.createDataFrame(list(rows), "chain_id bigint, head_block bigint")
+    other = [(CHAIN + 1, *_log(b)[1:]) for b in (3, 40)]
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in (tmp_path / "work" / "waiting").rglob("*.parquet")}
+    follow_batch(spark.createDataFrame([_log(b) for b in (1, 15, 15, 95)] + other, LOGS), 0, lambda: heads((CHAIN, 9)), work)
+    waiting = files()
+    assert waiting
+    nothing = spark.createDataFrame([], LOGS)
+    follow_batch(nothing, 1, lambda: heads((CHAIN, 20)), work)
+    follow_batch(spark.createDataFrame([_log(18)], LOGS), 2, lambda: heads((CHAIN, 12)), work)  # a node that lags
+    follow_batch(nothing, 3, lambda: heads((CHAIN, 20), (CHAIN + 1, 5)), work)
+    assert files() == waiting
+    got = followed_logs(spark, work, heads((CHAIN, 95), (CHAIN + 1, 5))).select("chain_id", "block_number").collect()
+    assert sorted(map(tuple, got)) == [(CHAIN, b) for b in (1, 15, 15, 18, 95)] + [(CHAIN + 1, 3)]
+
+
+def test_a_batch_that_died_is_split_the_same_way_again(spark, tmp_path, monkeypatch):
+    work = str(tmp_path / "work")
+    heads = lambda block: spark.createDataFrame([(CHAIN, block)], "chain_id bigint, head_block bigint")
+    batch = spark.createDataFrame([_log(10), _log(20), _log(30)], LOGS)
+
+    def fail(spark, table, version):
+        if table.endswith("/batches"):
+            raise OSError("storage is away")
+        commit_version(spark, table, version)
+
+    with monkeypatch.context() as broken:
+        broken.setattr("chainlog.streaming.logs.commit_version", fail)
+        with pytest.raises(OSError):
+            follow_batch(batch, 0, lambda: heads(15), work)
+    assert followed_logs(spark, work, heads(99)).isEmpty()
+    follow_batch(batch, 0, lambda: heads(25), work)  # the head has moved since
+    follow_batch(spark.createDataFrame([], LOGS), 1, lambda: heads(25), work)
+    assert sorted(r["block_number"] for r in followed_logs(spark, work, heads(25)).collect()) == [10, 20]
+
+
 def test_repeated_and_overlapping_runs_add_nothing_twice(spark, tmp_path):
     work = str(tmp_path / "work")
     logs = spark.createDataFrame(

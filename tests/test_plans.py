@@ -8,6 +8,8 @@ import pytest
 
 from chainlog import catalog
 from chainlog.operators import decode, messages, transactions
+from chainlog.operators.publish import sent_before
+from chainlog.plans import ingest
 from chainlog.plans import transactions as plans
 from chainlog.plans.config import default_contract
 from chainlog.session import materialize
@@ -74,3 +76,12 @@ def test_publication_order_takes_one_decode_and_few_shuffles(spark, sf_small, mo
     written.append(_plan(plans.order_transactions(spark, sf_small)))
     assert sum(p.count("chain_logs.parquet") for p in written) == 1
     assert sum(map(_exchanges, written)) <= 2  # a third one sums up the partitions
+
+
+def test_the_replay_check_reads_no_stored_payload(spark, sf_small, tmp_path):
+    sink = str(tmp_path / "messages")
+    assert ingest.publish_new_messages(spark, sf_small, sink=sink).count()
+    plan = _plan(sent_before(spark, sink, 0, 10**9))
+    read = re.search(r"ReadSchema: struct<([^>]*)>", plan)[1]
+    assert sorted(c.split(":")[0] for c in read.split(",")) == ["block_number", "chain_id", "payload_digest", "transaction_hash"]
+    assert "GreaterThanOrEqual(block_number,0)" in plan
