@@ -9,8 +9,8 @@ read side by side, one byte of each per step.
 Matches of a rule are the leftmost ones that do not overlap, each as long as it can
 be; those shorter than the rule's least length are dropped.
 
-The automaton finds a private key by its heading. The key's lines, up to and including
-its END line, are then read by a pattern of their own.
+The automaton finds a private key by its heading and a JSON web token by its first letters. The key's lines, up to
+and including its END line, and the token's parts are then read by patterns of their own.
 """
 
 from __future__ import annotations
@@ -34,15 +34,15 @@ SIDE_BY_SIDE = 16
 # What follows a private key's heading: all up to its END line, or else, in a key cut short, the lines that are base64.
 # A break between lines may be written as \n, as in JSON.
 KEY_LINES = (
-    r"(?>(?s:.*?)-----)END (?:[A-Z]+ )?PRIVATE KEY-----"
-    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{40,}+=*+)*+"
+    r"(?>(?s:.*?)-----)END (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{40,}+=*+)*+"
     r"(?:(?:\s|\\[nr])*+(?:[A-Za-z0-9+/]++=++|[A-Za-z0-9+/]++(?=\s*\Z)))?"
 )
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: its pattern and the least length of the pattern's last group, or else of the match.
+    """A kind of secret: its pattern and the least length of the pattern's last group, or else of the whole match.
 
     A match also takes in what ``rest`` matches right after it.
     """
@@ -54,7 +54,9 @@ class Rule:
 
 
 PRIVATE_KEY = Rule(
-    "private_key", r"-----BEGIN (?:(?:RSA|EC|DSA|OPENSSH|ENCRYPTED) )?PRIVATE KEY-----", rest=KEY_LINES
+    "private_key",
+    r"-----BEGIN (?:(?:(?:RSA|EC|DSA|OPENSSH|ENCRYPTED) )?PRIVATE KEY|PGP PRIVATE KEY BLOCK)-----",
+    rest=KEY_LINES,
 )
 RULES = (
     Rule(
@@ -67,6 +69,11 @@ RULES = (
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 40),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
     PRIVATE_KEY,
+    Rule("github_fine", r"github_pat_[A-Za-z0-9_]+", 40),
+    Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]+", 24),
+    Rule("stripe", r"[rs]k_live_[A-Za-z0-9]+", 24),
+    # Its three open parts in the automaton would give that six times the states.
+    Rule("web_token", r"eyJ", 40, rest=r"[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++"),
 )
 
 
@@ -155,7 +162,7 @@ class Scanner:
             if self.rests[k] and (rest := self.rests[k].match(memoryview(data), end, int(offsets[text + 1]))):
                 end = rest.end()
             free[text, k] = end
-            if match and len(match[match.re.groups]) >= self.rules[k].least:
+            if match and (len(match[match.re.groups]) if match.re.groups else end - start) >= self.rules[k].least:
                 found[text].append((start, k, end))
         for text, own in enumerate(found):
             if own:

@@ -77,6 +77,23 @@ def test_secrets(documents, no_documents, rows):
     assert find_secrets(no_documents).count() == 0
 
 
+def test_tokens_of_known_services(spark):
+    """All tokens are made up."""
+    tokens = {
+        "github": "ghp_" + "a1B2" * 9,
+        "github_fine": "github_pat_" + "11AB" * 5 + "_" + "x9Yz" * 14,
+        "slack": "xoxb-" + "1234567890-" * 2 + "AbCd" * 6,
+        "stripe": "sk_live_" + "4eC3" * 6,
+        "web_token": ".".join(["eyJ" + "hbGc" * 5, "eyJ" + "zdWI" * 6, "s-_9" * 8]),
+    }
+    rows = [(kind, f"é use {token}, then go") for kind, token in tokens.items()]
+    rows += [("", f"{token[:12]} is too short") for token in tokens.values()]
+    found = find_secrets(spark.createDataFrame(rows, "kind string, text string")).collect()
+    for r in found:
+        end = 6 + len(tokens.get(r["kind"], ""))
+        assert [tuple(s) for s in r["secrets"]] == ([(r["kind"], 6, end)] if r["kind"] else [])
+
+
 def test_known_words_have_the_tokenizers_ids(tokenizer_dir):
     """A mark after each letter of every script: where it joins a combining mark, it must not be cut off."""
     from tokenizers import Tokenizer
