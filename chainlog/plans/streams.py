@@ -126,13 +126,8 @@ def stream_logs_per_window(
     """Logs, incomplete logs and distinct blocks per chain and ten-minute ingestion window."""
     run = new_run_dir(spark, "stream-windows")
     source = stored_table_stream(spark, folder, "chain_logs", max_files_per_trigger)
-    _finish(logs.stream_logs_per_window(source, f"{run}/windows", f"{run}/_checkpoint", trigger=ONCE))
-    table = latest_version(spark, f"{run}/windows")
-    if table is None:
-        return spark.createDataFrame(
-            [], "chain_id bigint, window_start timestamp, logs bigint, null_metadata bigint, blocks bigint"
-        )
-    return table
+    _finish(*logs.stream_logs_per_window(source, f"{run}/windows", f"{run}/_checkpoint", trigger=ONCE))
+    return logs.logs_per_window(spark, f"{run}/windows")
 
 
 def dedup_stream(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainlog.streaming.state import apply_batch, latest_version
+from chainlog.streaming.state import add_batch, apply_batch, latest_version
 
 KEY = ["chain_id", "type"]
 
@@ -51,21 +51,7 @@ def start_event_type_counts(
     first_seen = events.select(*KEY, F.lower("transaction_hash").alias("transaction_hash")).dropDuplicates()
 
     def add_transactions(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_new"))
-        previous = latest_version(spark, tx_path)
-        if previous is None:
-            changes = new.select(*KEY, F.col("_new").cast("bigint").alias("transactions"))
-        else:
-            changes = new.join(previous, KEY, "left").select(
-                *KEY,
-                (F.coalesce(F.col("transactions"), F.lit(0)) + F.col("_new")).cast("bigint").alias("transactions"),
-            )
-        changes = changes.persist()
-        try:
-            apply_batch(tx_path, batch_id, changes, KEY)
-        finally:
-            changes.unpersist()
+        add_batch(tx_path, batch_id, batch.groupBy(*KEY).agg(F.count(F.lit(1)).alias("transactions")), KEY)
 
     return [
         _writer(per_type, merge_events, f"{checkpoint}/events", "update", trigger),

@@ -21,7 +21,7 @@ from chainlog.operators import decode
 from chainlog.session import bounded_broadcast
 from chainlog.sources.logs import normalize_logs
 from chainlog.sources.tables import commit_version, is_committed, latest_committed, partition_values, version_path
-from chainlog.streaming.state import apply_batch
+from chainlog.streaming.state import add_batch, join_keys, latest_version
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
@@ -183,50 +183,47 @@ def latest_heads(heads: DataFrame) -> DataFrame:
     )
 
 
+_WINDOW = ["chain_id", "window_start"]
+
+
 def stream_logs_per_window(
-    logs: DataFrame,
-    result_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Logs per chain and ten-minute window of ingestion time, kept current in ``result_path``.
-
-    A streaming aggregation keyed by (chain, window) holds the running counts
-    and the set of distinct blocks of each open window; the number of blocks a
-    chain produces in ten minutes is fixed by its block rate, so that set stays
-    small however many logs a block holds. Windows never close: a row counts
-    however late it comes, at the price of one state row per chain and ten
-    minutes. Each micro-batch emits only the windows it changed, and those rows
-    replace their previous version in the result table.
+    logs: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Logs, incomplete logs and distinct blocks per chain and ten-minute window of ingestion time, kept current.
+
+    Two queries read the logs. One adds each micro-batch's counts to the totals and needs no state. The other
+    keeps the blocks seen in each window as keys in the state store, spread over all its partitions, and adds up
+    those never seen before; so a backfill may put any number of blocks into one window. Windows never close: a row
+    counts however late it comes. :func:`logs_per_window` reads the result.
     """
-    incomplete = (
-        F.col("block_number").isNull() | F.col("log_index").isNull() | F.col("transaction_hash").isNull()
-    )
-    counts = (
-        logs.groupBy("chain_id", F.window("ingested_at", "10 minutes").alias("_w"))
-        .agg(
-            F.count(F.lit(1)).alias("logs"),
-            F.count(F.when(incomplete, F.lit(1))).alias("null_metadata"),
-            F.collect_set("block_number").alias("_blocks"),
+    windowed = logs.select("*", F.window("ingested_at", "10 minutes")["start"].alias("window_start"))
+    incomplete = F.col("block_number").isNull() | F.col("log_index").isNull() | F.col("transaction_hash").isNull()
+
+    def add_logs(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*_WINDOW).agg(
+            F.count(F.lit(1)).alias("logs"), F.count(F.when(incomplete, F.lit(1))).alias("null_metadata")
         )
-    )
+        add_batch(f"{result_path}/logs", batch_id, counts, _WINDOW)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(
-            "chain_id",
-            F.col("_w.start").alias("window_start"),
-            F.col("logs").cast("bigint").alias("logs"),
-            F.col("null_metadata").cast("bigint").alias("null_metadata"),
-            F.size("_blocks").cast("bigint").alias("blocks"),
-        ).persist()
-        try:
-            apply_batch(result_path, batch_id, changes, ["chain_id", "window_start"])
-        finally:
-            changes.unpersist()
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option(
-        "checkpointLocation", checkpoint
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    def add_blocks(batch: DataFrame, batch_id: int) -> None:
+        add_batch(f"{result_path}/blocks", batch_id, batch.groupBy(*_WINDOW).agg(F.count(F.lit(1)).alias("blocks")), _WINDOW)
+
+    blocks = windowed.where(F.col("block_number").isNotNull()).select(*_WINDOW, "block_number").dropDuplicates()
+    started = []
+    for name, rows, add in (("logs", windowed, add_logs), ("blocks", blocks, add_blocks)):
+        writer = rows.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint}/{name}")
+        started.append((writer.trigger(**trigger) if trigger else writer).start())
+    return started
+
+
+def logs_per_window(spark: SparkSession, result_path: str) -> DataFrame:
+    """The current totals of :func:`stream_logs_per_window`, one row per chain and window."""
+    logs, blocks = (latest_version(spark, f"{result_path}/{name}") for name in ("logs", "blocks"))
+    if logs is None:
+        return spark.createDataFrame(
+            [], "chain_id bigint, window_start timestamp, logs bigint, null_metadata bigint, blocks bigint"
+        )
+    if blocks is None:
+        return logs.withColumn("blocks", F.lit(0).cast("bigint"))
+    counted = join_keys(logs, blocks, _WINDOW, "left")
+    return counted.withColumn("blocks", F.coalesce("blocks", F.lit(0).cast("bigint")))

@@ -16,6 +16,9 @@ volume of data streamed through them.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,13 @@ def latest_version(spark: SparkSession, table_path: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(version_path(table_path, version))
 
 
+def join_keys(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:
+    """``left`` joined with ``right`` on ``key``, where null equals null; the key columns are those of ``left``."""
+    renamed = right.withColumnsRenamed({c: f"_key_{c}" for c in key})
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key))
+    return left.join(renamed, same, how).drop(*(f"_key_{c}" for c in key))
+
+
 def apply_batch(
     table_path: str,
     batch_id: int,
@@ -52,10 +62,25 @@ def apply_batch(
     kept = kept.select(*columns)
     if earlier is not None:
         previous = spark.read.parquet(version_path(table_path, earlier))
-        unchanged = previous.join(changes.select(*key).distinct(), key, "left_anti")
+        unchanged = join_keys(previous, changes.select(*key).distinct(), key, "left_anti")
         table = unchanged.select(*columns).unionByName(kept)
     else:
         table = kept
     table.write.mode("overwrite").parquet(version_path(table_path, target))
     commit_version(spark, table_path, target)
     return True
+
+
+def add_batch(table_path: str, batch_id: int, added: DataFrame, key: list[str]) -> bool:
+    """Add the numbers in ``added``, one row per key, to the totals of a result table; False if they were added before."""
+    previous = latest_version(added.sparkSession, table_path)
+    if previous is not None:
+        totals = previous.select(*key, *(F.col(c).alias(f"_old_{c}") for c in added.columns if c not in key))
+        added = join_keys(added, totals, key, "left").select(
+            *key, *((F.col(c) + F.coalesce(f"_old_{c}", F.lit(0))).alias(c) for c in added.columns if c not in key)
+        )
+    changes = added.persist()
+    try:
+        return apply_batch(table_path, batch_id, changes, key)
+    finally:
+        changes.unpersist()

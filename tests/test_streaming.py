@@ -23,7 +23,7 @@ from chainlog.sources.tables import read_table
 from chainlog.streaming import counts, ingest, logs
 from chainlog.streaming import delivery as sdelivery
 from chainlog.streaming.sources import table_stream
-from chainlog.streaming.state import latest_version
+from chainlog.streaming.state import add_batch, latest_version
 
 PARTS = 6
 ONCE = {"availableNow": True}
@@ -105,7 +105,8 @@ def test_type_counts_and_windows_with_restart(spark, folder, log_files, tmp_path
         for q in counts.start_event_type_counts(events, str(tmp_path / "counts"), str(tmp_path / "ck1"), ONCE):
             _run(q)
         source = table_stream(spark, live, max_files_per_trigger=1, schema=schema)
-        _run(logs.stream_logs_per_window(source, str(tmp_path / "win"), str(tmp_path / "ck2"), trigger=ONCE))
+        for q in logs.stream_logs_per_window(source, str(tmp_path / "win"), str(tmp_path / "ck2"), trigger=ONCE):
+            _run(q)
 
     batch_events = decode.watched_events(read_table(spark, folder, "chain_logs"), watched)
     expected = batch_events.groupBy("chain_id", "type").agg(
@@ -120,10 +121,19 @@ def test_type_counts_and_windows_with_restart(spark, folder, log_files, tmp_path
         F.count(F.when(incomplete, 1)).alias("null_metadata"),
         F.count_distinct("block_number").alias("blocks"),
     )
-    got = latest_version(spark, str(tmp_path / "win")).select(*expected_win.columns)
+    got = logs.logs_per_window(spark, str(tmp_path / "win")).select(*expected_win.columns)
     assert _rows(got) == _rows(expected_win)
 
 
+def test_totals_of_a_missing_key_are_kept_in_one_row(spark, tmp_path):
+    table = str(tmp_path / "totals")
+    rows = lambda *r: spark.createDataFrame(list(r), "chain_id bigint, type string, n bigint")
+    assert add_batch(table, 0, rows((None, "a", 2), (1, "a", 5)), ["chain_id", "type"])
+    for first in (True, False):  # the second run is a replay
+        assert add_batch(table, 1, rows((None, "a", 3), (1, None, 1)), ["chain_id", "type"]) == first
+    assert set(map(tuple, latest_version(spark, table).collect())) == {(None, "a", 5), (1, "a", 5), (1, None, 1)}
+
+
 def test_dedup_stream_over_many_batches_equals_batch_rule(spark, folder, tmp_path):
     files = _split(f"{folder}/publish_attempts.parquet", str(tmp_path / "split"), "published_at", parts=8)
     live = str(tmp_path / "live")
