@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlog import catalog
@@ -323,14 +323,29 @@ def _state_delta(attempts: DataFrame, acks: DataFrame) -> DataFrame:
     return per_attempt.join(per_ack, MESSAGE_KEY, "full")
 
 
+def _day(time: str) -> Column:
+    """Days since 1970 in UTC, whatever the session's time zone; -1 without a time."""
+    return F.coalesce(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)), F.lit(-1)).cast("bigint")
+
+
+def _not_absorbed(rows: DataFrame, absorbed: str, key: str, version: int | None) -> DataFrame:
+    """``rows`` whose ``key`` no version up to ``version`` took in; reads only the ids of the days found in ``rows``."""
+    if version is None:
+        return rows
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    ids = rows.sparkSession.read.schema(f"{key} bigint, v bigint, day bigint").parquet(absorbed)
+    return rows.join(ids.where((F.col("v") <= version) & F.col("day").isin(days)).select(key), key, "left_anti")
+
+
 def merge_delivery_state(state_path: str, attempts: DataFrame, acks: DataFrame) -> DataFrame:
     """Upsert per-message delivery state from send attempts and acknowledgements.
 
-    The state table is versioned: each merge writes a new version holding the
-    merged state and the ids of the attempts and acknowledgements it absorbed,
-    and commits it last. Inputs whose ids an earlier version absorbed are
+    The state table is versioned: each merge writes the ids of the attempts and
+    acknowledgements it absorbs, in folders by day, and a new version of the
+    state, and commits it last. Inputs whose ids an earlier version absorbed are
     skipped, so merging the same rows again changes nothing, and merging new
     rows updates counts and times of existing messages instead of adding rows.
+    An id always comes with the same time, so only its own day is looked up.
     Acknowledgements that arrive before any attempt of their message are kept
     in the state and counted once the attempt arrives; until then the
     message is not reported.
@@ -339,17 +354,12 @@ def merge_delivery_state(state_path: str, attempts: DataFrame, acks: DataFrame)
 
     spark = attempts.sparkSession
     versions = committed_versions(spark, state_path)
-    old = None
-    if versions:
-        paths = [version_path(state_path, v) for v in versions]
-        old = spark.read.parquet(f"{paths[-1]}/state")
-        seen_attempts = spark.read.parquet(*[f"{p}/attempt_ids" for p in paths])
-        seen_acks = spark.read.parquet(*[f"{p}/ack_ids" for p in paths])
-        attempts = attempts.join(seen_attempts, "attempt_id", "left_anti")
-        acks = acks.join(seen_acks, "ack_id", "left_anti")
-    new_attempt_ids = attempts.select("attempt_id")
-    new_ack_ids = acks.select("ack_id")
-    if old is not None and new_attempt_ids.limit(1).count() == 0 and new_ack_ids.limit(1).count() == 0:
+    last = versions[-1] if versions else None
+    old = spark.read.parquet(f"{version_path(state_path, last)}/state") if versions else None
+    sent_ids, ack_ids = f"{state_path}/attempt_ids", f"{state_path}/ack_ids"
+    attempts = _not_absorbed(attempts.withColumn("day", _day("published_at")), sent_ids, "attempt_id", last)
+    acks = _not_absorbed(acks.withColumn("day", _day("acked_at")), ack_ids, "ack_id", last)
+    if old is not None and attempts.isEmpty() and acks.isEmpty():
         merged = old
     else:
         delta = _state_delta(attempts, acks)
@@ -376,11 +386,12 @@ def merge_delivery_state(state_path: str, attempts: DataFrame, acks: DataFrame)
                 (F.coalesce("ack_count", F.lit(0)) + F.coalesce("d_ack_count", F.lit(0))).cast("bigint").alias("ack_count"),
                 F.least("first_ack_at", "d_first_ack_at").alias("first_ack_at"),
             )
-        version = (versions[-1] + 1) if versions else 1
+        version = (last or 0) + 1
         target = version_path(state_path, version)
         merged.write.mode("overwrite").parquet(f"{target}/state")
-        new_attempt_ids.write.mode("overwrite").parquet(f"{target}/attempt_ids")
-        new_ack_ids.write.mode("overwrite").parquet(f"{target}/ack_ids")
+        for rows, key, path in ((attempts, "attempt_id", sent_ids), (acks, "ack_id", ack_ids)):
+            by_day = rows.select(key, "day").hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+            by_day.parquet(version_path(path, version))
         commit_version(spark, state_path, version)
         merged = spark.read.parquet(f"{target}/state")
     return merged.where(F.col("attempts") > 0).select(

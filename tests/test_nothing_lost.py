@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlog import catalog
+from chainlog.operators import delivery
 from chainlog.operators.decode import classify_logs, decode_events
 from chainlog.operators.messages import decode_messages, encode_messages, rejected_messages
 from chainlog.operators.transactions import event_positions, group_transactions, order_transactions
@@ -143,3 +144,24 @@ def test_latest_version_skips_unfinished_ones(spark, tmp_path):
         if finished:
             (folder / "_COMMITTED").touch()
     assert [latest_committed(spark, str(tmp_path), below) for below in (None, 4, 2, 1)] == [2, 2, 1, None]
+
+
+def test_delivery_state_takes_in_every_attempt_once(spark, tmp_path):
+    state = str(tmp_path / "state")
+    at = lambda day: dt.datetime(2026, 1, day, 23, 59)
+    sends = lambda *rows: spark.createDataFrame(
+        [(k, CHAIN, h, 10, 0, at(day)) for k, h, day in rows],
+        "attempt_id bigint, chain_id bigint, transaction_hash string, block_number bigint, first_log_index bigint, published_at timestamp",
+    )
+    acks = lambda *rows: spark.createDataFrame(
+        [(k, CHAIN, h, k, at(day)) for k, h, day in rows],
+        "ack_id bigint, chain_id bigint, transaction_hash string, stream_seq bigint, acked_at timestamp",
+    )
+    merge = lambda a, b: {
+        r["transaction_hash"]: (r["attempts"], r["ack_count"]) for r in delivery.merge_delivery_state(state, a, b).collect()
+    }
+    assert merge(sends((1, "a", 1), (2, "b", 2)), acks((1, "c", 2))) == {"a": (1, 0), "b": (1, 0)}
+    for _ in range(2):
+        got = merge(sends((2, "b", 2), (3, "b", 2), (4, "c", 3)), acks((1, "c", 2), (2, "a", 3)))
+        assert got == {"a": (1, 1), "b": (2, 0), "c": (1, 1)}
+    assert merge(sends((1, "a", 1)), acks()) == got
