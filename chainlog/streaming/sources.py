@@ -1,9 +1,8 @@
 """Stored tables read as unbounded streams.
 
 A table is a Parquet file or a folder of Parquet files. The file stream source
-watches the table's folder, keeps only files matching the table's name, and
-hands new files to micro-batches in the order they appear, recording which
-files each batch took in the query's checkpoint. A restarted query therefore
+watches the table's path and hands new files to micro-batches in the order they
+appear, recording which files each batch took in the query's checkpoint. A restarted query therefore
 resumes after the last committed batch, with no file read twice or skipped.
 The schema is fixed from the files already present, so no inference runs per
 batch.
@@ -11,19 +10,9 @@ batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """(folder to watch, file-name filter) of a table path."""
-    path = path.rstrip("/")
-    if path.endswith(".parquet"):
-        return os.path.dirname(path) or ".", os.path.basename(path)
-    return path, None
-
-
 def table_stream(
     spark: SparkSession,
     path: str,
@@ -35,14 +24,12 @@ def table_stream(
     ``max_files_per_trigger`` bounds the files one micro-batch takes, which is
     how a long backlog is cut into batches of predictable size.
     """
-    folder, name = _split(path)
-    schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # The source takes a plain path for a folder; a pattern, here one that only this name fits, may also be a file.
+    return reader.option("basePath", folder or ".").parquet(f"{folder or '.'}/{{{name}}}")
 
 
 def stored_table_stream(

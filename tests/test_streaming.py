@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chainlog import catalog
 from chainlog.operators import decode, delivery, messages, transactions
+from chainlog.plans import decoding, streams
 from chainlog.plans.config import default_contract
 from chainlog.sources.tables import read_table
 from chainlog.streaming import counts, ingest, logs
@@ -222,3 +223,21 @@ def test_ingest_state_is_bounded_and_only_needed_batches_are_read(spark, folder,
     assert len(versions) < len(files)
     newest, before = sorted(versions)[-1], sorted(versions)[-2]
     assert versions[newest] == versions[before] + 1
+
+
+@pytest.fixture(scope="module")
+def tables_in_folders(folder, tmp_path_factory):
+    """The tables of ``folder``, with logs and node replies kept as folders of several files."""
+    root = tmp_path_factory.mktemp("tables")
+    for name in os.listdir(folder):
+        order = {"chain_logs.parquet": "ingested_at", "node_replies.parquet": "received_at"}.get(name)
+        if order:
+            _split(f"{folder}/{name}", str(root / name), order, parts=3)
+        else:
+            os.symlink(f"{folder}/{name}", root / name)
+    return str(root)
+
+
+def test_node_ingest_reads_a_table_of_several_files(spark, folder, tables_in_folders):
+    expected = _rows(streams.ingest_from_node(spark, folder))
+    assert expected and _rows(streams.ingest_from_node(spark, tables_in_folders)) == expected
