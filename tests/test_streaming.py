@@ -241,3 +241,8 @@ def tables_in_folders(folder, tmp_path_factory):
 def test_node_ingest_reads_a_table_of_several_files(spark, folder, tables_in_folders):
     expected = _rows(streams.ingest_from_node(spark, folder))
     assert expected and _rows(streams.ingest_from_node(spark, tables_in_folders)) == expected
+
+
+def test_decoding_stream_reads_a_table_of_several_files(spark, folder, tables_in_folders):
+    expected = _rows(decoding.decode_events(spark, folder))
+    assert expected and _rows(streams.stream_decode_events(spark, tables_in_folders, max_files_per_trigger=1)) == expected
