@@ -246,3 +246,8 @@ def test_node_ingest_reads_a_table_of_several_files(spark, folder, tables_in_fol
 def test_decoding_stream_reads_a_table_of_several_files(spark, folder, tables_in_folders):
     expected = _rows(decoding.decode_events(spark, folder))
     assert expected and _rows(streams.stream_decode_events(spark, tables_in_folders, max_files_per_trigger=1)) == expected
+
+
+def test_quarantine_stream_reads_a_table_of_several_files(spark, folder, tables_in_folders):
+    expected = _rows(decoding.rejected_logs(spark, folder))
+    assert expected and _rows(streams.stream_reject_quarantine(spark, tables_in_folders, max_files_per_trigger=1)) == expected
