@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlog.catalog import LOG_COLUMNS
@@ -11,21 +11,17 @@ from chainlog.operators.filters import drop_incomplete
 POSITION = ["chain_id", "block_number", "log_index"]
 
 
-def distinct_logs(logs: DataFrame) -> DataFrame:
-    """Every complete log once, with ``copies``: how often it was stored."""
-    return drop_incomplete(logs).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def archived_logs(logs: DataFrame) -> DataFrame:
+    """Every complete log once, with ``copies`` and ``contested``.
 
-
-def mark_contested(archive: DataFrame) -> DataFrame:
-    """``archive`` with ``contested``: whether another of its logs has the same chain, block and log index.
-
-    A chain holds one log per position. Contested positions are few, so the
-    archive meets only them and need not be grouped by position itself.
+    ``copies`` is how often a log was stored, and ``contested`` whether another log has
+    the same chain, block and log index: a chain holds one log per position. Both are found
+    among the logs of a position, so the logs are brought together by position, once.
     """
-    several = archive.groupBy(*POSITION).count().where("count > 1").select(*POSITION, F.lit(True).alias("contested"))
-    return archive.join(several, POSITION, "left").select(
-        *archive.columns, F.coalesce("contested", F.lit(False)).alias("contested")
-    )
+    together = drop_incomplete(logs).repartition(*POSITION)
+    distinct = together.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    here = F.count(F.lit(1)).over(Window.partitionBy(*POSITION))
+    return distinct.withColumn("contested", here > 1)
 
 
 def quarantined(logs: DataFrame, unreadable: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainlog.catalog import LOG_COLUMNS
 from chainlog.operators import archive
-from chainlog.session import materialize, new_run_dir
+from chainlog.session import new_run_dir
 from chainlog.sources import replies, rpc_json
 from chainlog.sources.logs import normalize_logs
 from chainlog.sources.tables import read_table, write_version
@@ -44,5 +44,4 @@ def build_log_archive(spark: SparkSession, folder: str, workspace: str | None =
         .union(fetch_logs(spark, folder))
     )
     write_version(archive.quarantined(logs, rpc_json.quarantined_lines(lines)), f"{workspace}/quarantine")
-    distinct = materialize(archive.distinct_logs(logs), "distinct-logs")
-    return write_version(archive.mark_contested(distinct), f"{workspace}/archive")
+    return write_version(archive.archived_logs(logs), f"{workspace}/archive")
