@@ -39,15 +39,19 @@ class VectorIndex:
 
 
 def index_vectors(rows: DataFrame, sample_rows: int = SAMPLE_ROWS, block_rows: int = BLOCK_ROWS) -> VectorIndex:
-    """Lay out all of ``rows`` (id, label, vector) by a tree fitted on ``sample_rows`` of them, chosen by the hash of their ids.
+    """Lay out all of ``rows`` (id, label, vector) by a tree fitted on ``sample_rows`` of them, chosen by their hash.
 
     Leaves come to about a block; where the sample is too small for that, or many vectors are
     equal, a leaf has several blocks. Rows that are equal in all columns are stored once.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    sample = rows.orderBy(F.xxhash64("id"), "id", "label", "vector").select("vector").limit(sample_rows).collect()
-    tree = SplitTree(np.array([r["vector"] for r in sample], np.int64), rows.count(), block_rows)
+    n_rows, order = rows.count(), F.xxhash64("id", "label", "vector")
+    # Every task hands its first rows to the driver, so they are chosen from about twice as many as are wanted.
+    share = 2 * sample_rows / max(n_rows, 1)
+    some = rows.where(order < F.lit(int((share - 0.5) * 2**64))) if share < 1 else rows
+    sample = some.orderBy(order, "id", "label", "vector").select("vector").limit(sample_rows).collect()
+    tree = SplitTree(np.array([r["vector"] for r in sample], np.int64), n_rows, block_rows)
 
     @F.arrow_udf("bigint")
     def leaf(vectors: pa.Array) -> pa.Array:
@@ -132,7 +136,8 @@ def _meet(anchors: DataFrame, index: VectorIndex, same_label: bool, n_best: int)
 
     n_groups = anchors.select("anchor.id").distinct().count() // GROUP_ANCHORS + 1
     groups = anchors.groupBy("block", F.pmod(F.xxhash64("anchor.id"), F.lit(n_groups)).alias("part")).agg(F.collect_list("anchor").alias("anchors"))
-    return groups.join(index.blocks, "block").select(F.inline(best("anchors", "rows")))
+    # An anchor comes once for each block it meets, which the planner can't foresee: it would broadcast them all.
+    return groups.hint("merge").join(index.blocks, "block").select(F.inline(best("anchors", "rows")))
 
 
 def _top(found: DataFrame, n_best: int) -> DataFrame:

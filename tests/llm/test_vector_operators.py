@@ -158,3 +158,13 @@ def test_the_tree_rules_out_only_leaves_without_a_match(made_up):
             assert set(leaves[(scores >= low) & (scores <= high)]) <= near
             visited.append(len(near))
     assert np.mean(visited) < 0.6 * tree.n_leaves
+
+
+def test_anchors_are_not_broadcast_for_each_block_they_meet(spark):
+    vectors = [(k, k % 3, [k % 11, k % 7]) for k in range(300)]
+    rows = spark.createDataFrame(vectors, "id bigint, label bigint, vector array<int>")
+    index = hard_negatives.index_vectors(rows, sample_rows=100, block_rows=20)
+    windows = F.expr("array(struct(0L AS slot, -1000L AS low, 1000L AS high)) AS windows")
+    anchor = F.struct("id", "label", "vector", windows).alias("anchor")
+    met = hard_negatives._meet(rows.select(F.lit(0).cast("bigint").alias("block"), anchor), index, True, 5)
+    assert "BroadcastHashJoin" not in met._jdf.queryExecution().executedPlan().toString()
