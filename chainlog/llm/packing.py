@@ -34,14 +34,28 @@ LENGTH_CLASSES = 128
 PRICING_STEPS = 1500
 RANKS_PER_TASK = 250_000
 KNOWN_WORDS = 250_000
-_MARKS = frozenset(".,;:!?")
+_MARKS = ".,;:!?$%*#"
+
+
+class _Known(dict):
+    """Token ids by word. A word asked for in vain is noted in ``new``, and gets a place that its ids fill later."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> bytearray:
+        self.new.append(word)
+        place = self[word] = bytearray()
+        return place
 
 
 class WordEncoder:
     """Token ids of texts, by a tokenizer that never joins what white space parts; known words are looked up.
 
     The tokenizer must ignore the case of ASCII letters, and part what it normalises to a letter at the end from
-    the mark after it. New words with other letters go to it in one text, with one of its special tokens between them.
+    the marks after it. It must keep letters up to U+00FF together and spell each of them the same in any word.
+    New words with other characters go to it in one text, with one of its special tokens between them.
     """
 
     def __init__(self, tokenizer_json: str, known_words: int = KNOWN_WORDS):
@@ -52,54 +66,70 @@ class WordEncoder:
         self._break_id, special = next(iter(self._tokenizer.get_added_tokens_decoder().items()))
         self._break = special.content
         self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
+        self._known = _Known()
         self._letters: dict[str, bool] = {"": False}
+        self._spelled = {n: self._spelling(chr(n)) for n in range(256) if chr(n).isalpha()}
         self._most = known_words
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _normal(self, text: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        return normalizer.normalize_str(text) if normalizer else text
+
+    def _spelling(self, letter: str) -> str:
+        """The letter as the model gets it."""
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(letter)))
+
     def _ends_in_letter(self, character: str) -> bool:
         """Whether the tokenizer sees a letter, and not a combining mark, at the end of this one."""
         if character not in self._letters:
-            normalizer = self._tokenizer.normalizer
-            normal = normalizer.normalize_str(character) if normalizer else character
-            self._letters[character] = character.isalpha() and normal[-1:].isalpha()
+            self._letters[character] = character.isalpha() and self._normal(character)[-1:].isalpha()
         return self._letters[character]
 
-    def _learn(self, words: list[str]) -> None:
-        known = self._known
-        stems = [w.lower() if w.isascii() else w for w in words]
-        marks = [s[-1] if s[-1:] in _MARKS and self._ends_in_letter(s[-2:-1]) else "" for s in stems]
-        stems = [s[:-1] if mark else s for s, mark in zip(stems, marks)]
-        new = []
-        for word in {*stems, *marks}:
-            if word in known:
-                continue
-            if word.isascii() and word.isalpha():  # one pre-token as it stands, which the model takes directly
-                known[word] = array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
-            elif self._break in word:
-                known[word] = self._ids(word).tobytes()
+    def _learn(self) -> None:
+        """Fill the places of all new words."""
+        known, words = self._known, self._known.new
+        wholes = [word.lower() if word.isascii() else word for word in words]
+        stems = [whole.rstrip(_MARKS) for whole in wholes]
+        stems = [stem if self._ends_in_letter(stem[-1:]) else whole for stem, whole in zip(stems, wholes)]
+        marks = [whole[len(stem) :] for stem, whole in zip(stems, wholes)]
+        read: dict[str, bytes] = {}
+        unread = []
+        for part in {*stems, *marks}:
+            ids = known.get(part)
+            if type(ids) is bytes:
+                read[part] = ids
+            elif part.isalpha() and (part.isascii() or max(part) <= "\xff"):  # one pre-token, which the model takes directly
+                tokens = self._model.tokenize(part if part.isascii() else part.translate(self._spelled))
+                read[part] = array("I", [token.id for token in tokens]).tobytes()
+            elif self._break in part:
+                read[part] = self._ids(part).tobytes()
             else:
-                new.append(word)
-        for start in range(0, len(new), 20_000):
-            some = new[start : start + 20_000]
+                unread.append(part)
+        for start in range(0, len(unread), 20_000):
+            some = unread[start : start + 20_000]
             ids = self._ids(self._break.join(some))
             breaks = 4 * np.flatnonzero(ids == self._break_id)
             raw = ids.tobytes()
-            for word, a, b in zip(some, [0, *(breaks + 4).tolist()], [*breaks.tolist(), len(raw)]):
-                known[word] = raw[a:b]
+            for part, a, b in zip(some, [0, *(breaks + 4).tolist()], [*breaks.tolist(), len(raw)]):
+                read[part] = raw[a:b]
         for word, stem, mark in zip(words, stems, marks):
-            known[word] = known[stem] + known[mark] if mark else known[stem]
+            ids = read[stem] + read[mark] if mark else read[stem]
+            known[word].extend(ids)
+            known[word] = ids
+        words.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        if len(self._known) + len(words) > self._most:
-            self._known.clear()
-        self._learn([w for w in words if w not in self._known])
-        return [b"".join(map(self._known.__getitem__, own)) for own in split]
+        known = self._known
+        if known.new or len(known) > self._most:  # words are left unread where an earlier call failed
+            known.clear()
+            known.new.clear()
+        found = [list(map(known.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
+        self._learn()
+        return [b"".join(own) for own in found]
 
 
 @lru_cache(maxsize=1)

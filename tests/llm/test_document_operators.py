@@ -106,6 +106,28 @@ def test_known_words_have_the_tokenizers_ids(tokenizer_dir):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [x.ids for x in want]
 
 
+def test_words_are_looked_up_once_and_read_by_the_model(tokenizer_dir, monkeypatch):
+    """Words of letters up to U+00FF, with any marks after them, cost no call of the whole tokenizer."""
+    from tokenizers import Tokenizer
+
+    source = Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8")
+    letters = "".join(chr(c) for c in range(0xAA, 0x100) if chr(c).isalpha())
+    texts = ["Élan, GRÖSSE... straße élan,*** Elan$$$", f"a{letters}b {letters}!?", "élan GRÖSSE, élan", ""]
+    want = Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)
+    encoder = packing.WordEncoder(source, known_words=3)
+    read, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: read.append(text) or ids(text))
+    for _ in range(2):  # the second time after words were forgotten
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [x.ids for x in want]
+    assert not any(c.isalpha() for text in read for c in text.replace(encoder._break, ""))
+
+    monkeypatch.setattr(encoder, "_ids", lambda text: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        encoder.encode(["x1 élan"])
+    monkeypatch.setattr(encoder, "_ids", ids)
+    assert encoder.encode(texts[:1]) == [np.array(want[0].ids, "<u4").tobytes()]
+
+
 def test_packing(documents, no_documents, rows, tokenizer_dir):
     from tokenizers import Tokenizer
 
